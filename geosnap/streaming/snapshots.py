@@ -213,30 +213,21 @@ def distinct_by_device_stream(spark: SparkSession, tables_dir: str, allowed_late
     """Any one reading per 500 ms publish window and name, deduplicated on the stream.
 
     Streaming ``dropDuplicates`` on (window, name) emits the first row it
-    meets and remembers the key until the watermark passes the window.
+    meets at once and remembers the key until the watermark passes the
+    window, so no flush is needed and a name appears once per window even
+    when its rows span batches. Rows behind the watermark are dropped.
     """
     out = out_dir or run_dir(spark, "distinct_by_device_stream")
     log_path = log_path or tables.table_path(tables_dir, "device_messages")
-    control = f"{out}/control"
-    ensure_folder(spark, control, "device_messages")
-
-    def run() -> list[dict]:
-        source = source_with_control(spark, log_path, "device_messages", control, max_files_per_trigger)
-        accepted = readings.accepted_readings(source, TYPED).withWatermark(
-            "publish_ts", _interval(allowed_lateness_ms)
-        )
-        windowed = accepted.withColumn("window", F.window("publish_ts", _interval(TYPED_WINDOW_MS)))
-        kept = windowed.dropDuplicates(["window", "nombre"])
-        rows = kept.select(
-            F.col("window.start").alias("window_start"), "nombre", "message_id", "latitud", "longitud",
-            "aceleracion",
-        )
-        writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/distinct")
-        return run_available_now(writer, f"{out}/checkpoints/distinct")
-
-    progress = run()
-    write_flush_row(spark, control, "device_messages")
-    progress += run()
+    source = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
+    accepted = readings.accepted_readings(source, TYPED).withWatermark("publish_ts", _interval(allowed_lateness_ms))
+    windowed = accepted.withColumn("window", F.window("publish_ts", _interval(TYPED_WINDOW_MS)))
+    kept = windowed.dropDuplicates(["window", "nombre"])
+    rows = kept.select(
+        F.col("window.start").alias("window_start"), "nombre", "message_id", "latitud", "longitud", "aceleracion"
+    )
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/distinct")
+    progress = run_available_now(writer, f"{out}/checkpoints/distinct")
     _record(spark, out, "distinct_metrics", progress)
     schema = ("window_start timestamp, nombre string, message_id bigint, latitud double, longitud double, "
               "aceleracion double")
@@ -244,7 +235,7 @@ def distinct_by_device_stream(spark: SparkSession, tables_dir: str, allowed_late
 
 
 def read_messages_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, log_path: str | None = None) -> DataFrame:
     """Replay the log as a stream with its fixed schema into an exactly-once file sink.
 
     The file sink commits each batch in its metadata log and the source saves
@@ -252,7 +243,7 @@ def read_messages_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
     repeats rows. Returns the sink read back: every stored row once.
     """
     out = out_dir or run_dir(spark, "read_messages")
-    raw = tables.stream_table(spark, tables_dir, "device_messages", max_files_per_trigger)
+    raw = tables.stream_table(spark, tables_dir, "device_messages", max_files_per_trigger, path=log_path)
     run_available_now(raw.writeStream.format("parquet").option("path", f"{out}/messages"),
                       f"{out}/checkpoints/messages")
     return spark.read.schema(tables.schema_of("device_messages")).parquet(f"{out}/messages")
