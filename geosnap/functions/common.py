@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space: space, tab, line feed and carriage return.
-JSON_WS = "[ \\t\\n\\r]*"
-
 # A string holding one finite decimal number, e.g. "19.43", "-0.5", "1e3".
 DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Text that starts with '{' and ends with '}' apart from JSON white space.
-OBJECT_TEXT = "^" + JSON_WS + "[{][\\s\\S]*[}]" + JSON_WS + "$"
-
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geosnap.functions.common import DECIMAL_TEXT, OBJECT_TEXT, col_of, is_finite, json_number_type
+from geosnap.functions.common import DECIMAL_TEXT, col_of, is_finite, json_number_type
+from geosnap.functions.parsing import json_object
 
 FEATURE_TYPE = "Feature"
 POINT_TYPE = "Point"
@@ -120,7 +121,7 @@ def snapshot_features(text: Column | str) -> Column:
     null. Returns ``array<struct<nombre, longitud, latitud, aceleracion>>``.
     """
     text = col_of(text)
-    obj = F.when(text.rlike(OBJECT_TEXT), F.try_parse_json(text))
+    obj = json_object(text)
     feats = F.try_variant_get(obj, "$.features", "array<variant>")
     accepted = feats.isNotNull() & F.forall(feats, _feature_ok)
 

@@ -26,10 +26,13 @@ Profile differences:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geosnap.functions.common import DECIMAL_TEXT, OBJECT_TEXT, is_finite, json_integer_type, json_number_type
+from geosnap.functions.common import DECIMAL_TEXT, is_finite, json_integer_type, json_number_type
+
+# JSON white space: space, tab, line feed and carriage return.
+JSON_WHITESPACE = " \t\n\r"
 
 TYPED = "typed"
 LENIENT = "lenient"
@@ -58,8 +61,11 @@ def json_object(text: Column) -> Column:
 
     Needs ``spark.sql.variant.allowDuplicateKeys=true`` (see ``geosnap.session``)
     so that a repeated key keeps its last value instead of failing the parse.
+    The text must start with '{' and end with '}' apart from JSON white space,
+    which rules out scalars, arrays and trailing garbage.
     """
-    return F.when(text.rlike(OBJECT_TEXT), F.try_parse_json(text))
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
 
 
 def json_field(obj: Column, key: str) -> Column:
@@ -67,54 +73,69 @@ def json_field(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def number_value(field: Column) -> Column:
-    """The field as a double: a JSON number or a numeric string, else null."""
-    kind = F.schema_of_variant(field)
+def number_value(field: Column, kind: Column) -> Column:
+    """The field as a double: a JSON number or a numeric string, else null.
+
+    ``kind`` is the field's ``schema_of_variant``.
+    """
     text = F.try_variant_get(field, "$", "string")
     return F.when(json_number_type(kind), F.try_variant_get(field, "$", "double")).when(
         (kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double")
     )
 
 
-def is_absent(field: Column) -> Column:
-    """True when the key is missing or holds JSON null."""
-    return field.isNull() | (F.schema_of_variant(field) == "VOID")
-
-
-def name_value(field: Column) -> Column:
+def name_value(field: Column, kind: Column) -> Column:
     """The field as a name: a JSON string as is, an integer as its digits, else null."""
-    kind = F.schema_of_variant(field)
     return F.when((kind == "STRING") | json_integer_type(kind), F.try_variant_get(field, "$", "string"))
 
 
-def reading_columns(obj: Column, fields: dict[str, Column], profile: str) -> dict[str, Column]:
-    """Reject reason and reading fields of one parsed message.
+def _c(stage: str, key: str) -> Column:
+    return F.col(f"_p{stage}_{key}")
 
-    ``obj`` is the result of :func:`json_object`; ``fields`` maps each of
-    :data:`READING_FIELDS` to its :func:`json_field`. Returns columns
-    ``reject_reason`` (null when accepted) and the four reading fields.
-    """
-    check_profile(profile)
-    typed = profile == TYPED
-    name_field = fields[NAME_FIELD]
-    name = name_value(name_field)
-    name_absent = is_absent(name_field)
 
-    numbers = {k: number_value(fields[k]) for k in NUMBER_FIELDS}
-    absent = {k: is_absent(fields[k]) for k in NUMBER_FIELDS}
-    bad_number = F.lit(False)
-    non_finite = F.lit(False)
+def with_parsed_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add the staged parse columns of ``value`` (all named ``_p*``).
+
+    Each stage is its own projection so that every variant function runs
+    once per row: the parse, the field lookups, their JSON types, then the
+    typed values and flags. The reject reason and the reading fields are then
+    plain expressions over these columns (:func:`reject_reason`,
+    :func:`reading_value`); :func:`drop_parsed_fields` removes them.
+    """
+    staged = df.withColumn("_pjson", json_object(F.col(value)))
+    staged = staged.withColumns({f"_pf_{k}": json_field(F.col("_pjson"), k) for k in READING_FIELDS})
+    staged = staged.withColumns({f"_pt_{k}": F.schema_of_variant(_c("f", k)) for k in READING_FIELDS})
+    values = {"_pv_nombre": name_value(_c("f", NAME_FIELD), _c("t", NAME_FIELD))}
     for k in NUMBER_FIELDS:
-        bad_number = bad_number | (~absent[k] & numbers[k].isNull())
-        non_finite = non_finite | (~absent[k] & numbers[k].isNotNull() & ~is_finite(numbers[k]))
+        values[f"_pv_{k}"] = number_value(_c("f", k), _c("t", k))
+    for k in READING_FIELDS:
+        values[f"_pa_{k}"] = _c("f", k).isNull() | (_c("t", k) == "VOID")
+    return staged.withColumns(values)
+
+
+def drop_parsed_fields(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_p")])
 
-    reason = F.when(obj.isNull(), F.lit(MALFORMED))
-    reason = reason.when(~name_absent & name.isNull(), F.lit(BAD_NAME))
-    if typed:
-        reason = reason.when(name_absent, F.lit(MISSING_NAME))
-    reason = reason.when(bad_number, F.lit(BAD_NUMBER)).when(non_finite, F.lit(NON_FINITE))
 
-    out = {"reject_reason": reason, NAME_FIELD: name}
+def reject_reason(profile: str) -> Column:
+    """Why the profile rejects the message (null when accepted), over :func:`with_parsed_fields`."""
+    check_profile(profile)
+    bad_number = F.lit(False)
+    non_finite = F.lit(False)
     for k in NUMBER_FIELDS:
-        out[k] = F.coalesce(numbers[k], F.lit(0.0)) if typed else numbers[k]
-    return out
+        present = ~_c("a", k)
+        bad_number = bad_number | (present & _c("v", k).isNull())
+        non_finite = non_finite | (present & _c("v", k).isNotNull() & ~is_finite(_c("v", k)))
+    reason = F.when(F.col("_pjson").isNull(), F.lit(MALFORMED))
+    reason = reason.when(~_c("a", NAME_FIELD) & _c("v", NAME_FIELD).isNull(), F.lit(BAD_NAME))
+    if profile == TYPED:
+        reason = reason.when(_c("a", NAME_FIELD), F.lit(MISSING_NAME))
+    return reason.when(bad_number, F.lit(BAD_NUMBER)).when(non_finite, F.lit(NON_FINITE))
+
+
+def reading_value(key: str, profile: str) -> Column:
+    """A reading field of the profile, over :func:`with_parsed_fields`."""
+    check_profile(profile)
+    if key in NUMBER_FIELDS and profile == TYPED:
+        return F.coalesce(_c("v", key), F.lit(0.0))
+    return _c("v", key)

@@ -19,11 +19,10 @@ def parse_messages(messages: DataFrame, profile: str = parsing.TYPED, value: str
     """
     parsing.check_profile(profile)
     configure(messages.sparkSession)
-    keys = parsing.READING_FIELDS
-    staged = messages.withColumn("_json", parsing.json_object(F.col(value)))
-    staged = staged.withColumns({f"_f_{k}": parsing.json_field(F.col("_json"), k) for k in keys})
-    cols = parsing.reading_columns(F.col("_json"), {k: F.col(f"_f_{k}") for k in keys}, profile)
-    return staged.withColumns(cols).drop("_json", *[f"_f_{k}" for k in keys])
+    staged = parsing.with_parsed_fields(messages, value)
+    cols = {"reject_reason": parsing.reject_reason(profile)}
+    cols.update({k: parsing.reading_value(k, profile) for k in parsing.READING_FIELDS})
+    return parsing.drop_parsed_fields(staged.withColumns(cols))
 
 
 def _keep_when(parsed: DataFrame, keep: F.Column, carried: list[str], produced: list[str]) -> DataFrame:
@@ -61,16 +60,9 @@ def rejects_both_profiles(messages: DataFrame) -> DataFrame:
     cannot be pushed below the parse).
     """
     configure(messages.sparkSession)
-    keys = parsing.READING_FIELDS
-    staged = messages.withColumn("_json", parsing.json_object(F.col("value")))
-    staged = staged.withColumns({f"_f_{k}": parsing.json_field(F.col("_json"), k) for k in keys})
-    fields = {k: F.col(f"_f_{k}") for k in keys}
+    staged = parsing.with_parsed_fields(messages)
     reasons = staged.select(
-        *messages.columns,
-        *[
-            parsing.reading_columns(F.col("_json"), fields, p)["reject_reason"].alias(f"_reason_{p}")
-            for p in parsing.PROFILES
-        ],
+        *messages.columns, *[parsing.reject_reason(p).alias(f"_reason_{p}") for p in parsing.PROFILES]
     )
     per_profile = F.array(
         *[F.struct(F.lit(p).alias("profile"), F.col(f"_reason_{p}").alias("reject_reason")) for p in parsing.PROFILES]

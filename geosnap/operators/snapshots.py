@@ -64,10 +64,12 @@ def collect_features(
     """
     keys = [WINDOW_START, *extra_keys]
     if order:
+        # sort_array compares the structs by their leading order fields in generated
+        # code; extracting a field of an array of structs needs no lambda either.
         item = F.struct(*[F.col(c) for c in order], feature.alias("feature"))
-        agg = F.array_sort(F.collect_list(item)).alias("_items")
+        agg = F.sort_array(F.collect_list(item)).alias("_items")
         grouped = kept.groupBy(*keys).agg(agg)
-        return grouped.select(*keys, F.transform("_items", lambda x: x["feature"]).alias("features"))
+        return grouped.select(*keys, F.col("_items.feature").alias("features"))
     return kept.groupBy(*keys).agg(F.collect_list(feature).alias("features"))
 
 

@@ -59,7 +59,7 @@ def _snapshot_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: s
                   log: bool) -> DataFrame:
     out = out_dir or run_dir(spark, f"snapshots_{profile}")
     ts, tiebreak, length, typed = PROFILE_CLOCKS[profile]
-    accepted, _ = stage_parsed(tables.device_messages(spark, tables_dir), profile, f"{out}/parsed")
+    accepted, _ = stage_parsed(_log(spark, tables_dir), profile, f"{out}/parsed")
     snaps = snapshots.snapshots(accepted, ts, tiebreak, length, typed=typed)
     sinks.write_table(snaps, f"{out}/snapshots")
     written = spark.read.schema(snaps.schema).parquet(f"{out}/snapshots")
@@ -113,7 +113,7 @@ def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _parse_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: str | None) -> DataFrame:
     out = out_dir or run_dir(spark, f"parse_readings_{profile}")
-    accepted, _ = stage_parsed(tables.device_messages(spark, tables_dir), profile, f"{out}/parsed")
+    accepted, _ = stage_parsed(_log(spark, tables_dir), profile, f"{out}/parsed")
     return accepted.select("message_id", "publish_ts", "arrival_ts", *readings.READING_COLUMNS)
 
 
@@ -130,7 +130,7 @@ def parse_readings_lenient(spark: SparkSession, tables_dir: str, out_dir: str |
 def reject_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stored row each profile rejects, written to a rejects table and returned."""
     out = out_dir or run_dir(spark, "reject_messages")
-    rejects = readings.rejects_both_profiles(tables.device_messages(spark, tables_dir)).select(
+    rejects = readings.rejects_both_profiles(_log(spark, tables_dir)).select(
         "profile", "message_id", "arrival_ts", "value", "reject_reason"
     )
     sinks.write_table(rejects, f"{out}/rejects", partition_by=["profile"])
@@ -139,8 +139,13 @@ def reject_messages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message log, spread over all cores for parsing."""
+    return tables.spread(tables.device_messages(spark, tables_dir))
+
+
 def _accepted(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
-    return readings.accepted_readings(tables.device_messages(spark, tables_dir), profile)
+    return readings.accepted_readings(_log(spark, tables_dir), profile)
 
 
 def window_device_features(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:

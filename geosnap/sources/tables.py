@@ -11,6 +11,8 @@ broker's acknowledgements.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,13 +59,25 @@ def stream_path(path: str) -> str:
     The source watches a folder or a glob. A table stored as one file is
     watched through a glob that matches exactly that file.
     """
-    import os
-
     if os.path.isfile(path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster.
+
+    Parsing JSON costs far more CPU per row than reading it. A table stored as
+    a few large unsplittable files would otherwise be parsed by a few tasks;
+    a round-robin repartition lets every core share the parse. A large table
+    already has more splits than cores and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def device_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The raw heartbeat log: message_id, publish_ts, arrival_ts, value."""
     return read_table(spark, folder, "device_messages")

@@ -59,13 +59,11 @@ def stream_snapshots(readings_stream: DataFrame, profile: str, lateness_ms: int)
     kept = windowed_first(readings_stream, ts, tiebreak, length, lateness_ms,
                           ["latitud", "longitud", "aceleracion"])
     item = F.struct(ts, tiebreak, reading_feature(typed).alias("feature"))
-    collected = kept.groupBy("window").agg(F.array_sort(F.collect_list(item)).alias("_items"))
+    collected = kept.groupBy("window").agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return collected.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        geojson.to_geojson(
-            geojson.feature_collection(F.transform("_items", lambda x: x["feature"]))
-        ).alias("geojson"),
+        geojson.to_geojson(geojson.feature_collection(F.col("_items.feature"))).alias("geojson"),
     )
 
 
@@ -267,13 +265,11 @@ def arrival_buffers_live(spark: SparkSession, tables_dir: str, out_dir: str | No
     def snapshot_batch(batch: DataFrame, batch_id: int) -> None:
         kept = keep_first(batch, ["nombre"], ["arrival_ts", "message_id"])
         item = F.struct("arrival_ts", "message_id", reading_feature(False).alias("feature"))
-        items = kept.agg(F.array_sort(F.collect_list(item)).alias("_items"))
+        items = kept.agg(F.sort_array(F.collect_list(item)).alias("_items"))
         # An empty buffer aggregates to an empty array and publishes nothing.
         snap = items.where(F.size("_items") > 0).select(
             F.current_timestamp().alias("emitted_at"),
-            geojson.to_geojson(
-                geojson.feature_collection(F.transform("_items", lambda x: x["feature"]))
-            ).alias("geojson"),
+            geojson.to_geojson(geojson.feature_collection(F.col("_items.feature"))).alias("geojson"),
         )
         sinks.write_batch(snap, batch_id, f"{out}/buffers")
 
