@@ -25,6 +25,27 @@ from geosnap.operators import dedup, lateness, readings, snapshots
 from geosnap.session import run_dir
 from geosnap.sources import sinks, tables
 
+# Reference SQL (DuckDB, tables registered as views by name).
+
+ARRIVAL_BUFFERS_SQL = """
+SELECT message_id, arrival_ts,
+       to_timestamp(0) + to_microseconds(epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 300000) + 300000) % 300000)
+           AS buffer_start,
+       to_timestamp(0) + to_microseconds(epoch_us(arrival_ts)
+           - ((epoch_us(arrival_ts) % 300000) + 300000) % 300000 + 300000) AS buffer_end
+FROM device_messages
+"""
+
+MESSAGE_COPIES_SQL = """
+SELECT message_id,
+       arg_min(publish_ts, arrival_ts) AS publish_ts,
+       min(arrival_ts) AS first_arrival_ts,
+       arg_min(value, arrival_ts) AS value,
+       count(*) AS copies
+FROM device_messages
+GROUP BY message_id
+"""
+
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 

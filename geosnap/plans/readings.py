@@ -14,6 +14,57 @@ from geosnap.sources import sinks, tables
 
 NUMBERS = ["latitud", "longitud", "aceleracion"]
 
+# Reference SQL (DuckDB, tables registered as views by name) for the queries
+# below whose result plain SQL states exactly. Window starts are computed on
+# epoch microseconds, as the Spark plans do.
+
+READING_WINDOWS_SQL = """
+SELECT seq, ts,
+       to_timestamp(0) + to_microseconds(epoch_us(ts) - ((epoch_us(ts) % 500000) + 500000) % 500000)
+           AS window_start,
+       to_timestamp(0) + to_microseconds(epoch_us(ts) - ((epoch_us(ts) % 500000) + 500000) % 500000 + 500000)
+           AS window_end
+FROM device_readings
+"""
+
+FIRST_READING_PER_WINDOW_SQL = """
+WITH w AS (
+  SELECT *, epoch_us(ts) - ((epoch_us(ts) % 500000) + 500000) % 500000 AS w_us FROM device_readings
+)
+SELECT to_timestamp(0) + to_microseconds(w_us) AS window_start, seq, ts, nombre, latitud, longitud, aceleracion
+FROM w
+QUALIFY row_number() OVER (PARTITION BY w_us, nombre ORDER BY ts, seq) = 1
+"""
+
+MARKER_RADIUS_SQL = """
+SELECT seq, aceleracion,
+       CASE WHEN aceleracion IS NULL OR isnan(aceleracion) THEN NULL
+            ELSE 10.0 + least(greatest(aceleracion / 10.0, 0.0), 80.0) END AS radius
+FROM device_readings
+"""
+
+MARKER_COLOR_SQL = """
+WITH v AS (
+  SELECT seq, aceleracion, least(greatest(aceleracion / 10.0, 0.0), 90.0) AS v
+  FROM device_readings
+), seg AS (
+  SELECT *, least(floor(v / 10.0), 8)::INTEGER AS i FROM v
+), stops AS (
+  SELECT *, (v - 10.0 * i) / 10.0 AS t,
+         [115, 129, 144, 160, 177, 188, 205, 218, 228, 255] AS r,
+         [252, 227, 199, 171, 141, 121, 90, 68, 50, 0] AS g
+  FROM seg
+)
+SELECT seq, aceleracion,
+       CASE WHEN aceleracion IS NULL OR isnan(aceleracion) THEN NULL
+            ELSE printf('#%02x%02x%02x',
+                        floor(r[i + 1] + (r[i + 2] - r[i + 1]) * t + 0.5)::INTEGER,
+                        floor(g[i + 1] + (g[i + 2] - g[i + 1]) * t + 0.5)::INTEGER,
+                        0) END AS color,
+       0.8::DOUBLE AS opacity
+FROM stops
+"""
+
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.device_readings(spark, tables_dir)

@@ -13,6 +13,56 @@ from geosnap.session import run_dir
 from geosnap.sources import sinks, tables
 
 
+# Reference SQL (DuckDB, tables registered as views by name).
+
+SHAKE_INTENSITY_SQL = """
+SELECT session_id, seq, ts,
+       (coalesce(x, 0.0) * coalesce(x, 0.0) + coalesce(y, 0.0) * coalesce(y, 0.0)
+        + coalesce(z, 0.0) * coalesce(z, 0.0)) / 3.0 AS aceleracion
+FROM sensor_events
+WHERE kind = 'motion'
+"""
+
+RUNNING_DEVICE_STATE_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sensor_events)
+SELECT session_id, seq, ts,
+       last_value(CASE WHEN kind = 'connect' THEN nombre END IGNORE NULLS) OVER w AS nombre,
+       last_value(CASE WHEN kind = 'gps' THEN latitud END IGNORE NULLS) OVER w AS latitud,
+       last_value(CASE WHEN kind = 'gps' THEN longitud END IGNORE NULLS) OVER w AS longitud,
+       last_value(CASE WHEN kind = 'motion' THEN (coalesce(x, 0.0) * coalesce(x, 0.0)
+                  + coalesce(y, 0.0) * coalesce(y, 0.0) + coalesce(z, 0.0) * coalesce(z, 0.0)) / 3.0 END
+                  IGNORE NULLS) OVER w AS aceleracion
+FROM e
+WINDOW w AS (PARTITION BY session_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+HEARTBEAT_TICKS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM sensor_events WHERE kind IN ('motion', 'gps', 'connect', 'end')),
+s AS (
+  SELECT session_id, epoch_us(ts) AS lo,
+         epoch_us(lead(ts) OVER (PARTITION BY session_id ORDER BY ts, seq)) AS hi,
+         min(CASE WHEN kind = 'connect' THEN epoch_us(ts) END) OVER (PARTITION BY session_id) AS c,
+         last_value(CASE WHEN kind = 'connect' THEN nombre END IGNORE NULLS) OVER w AS nombre,
+         last_value(CASE WHEN kind = 'gps' THEN latitud END IGNORE NULLS) OVER w AS latitud,
+         last_value(CASE WHEN kind = 'gps' THEN longitud END IGNORE NULLS) OVER w AS longitud,
+         last_value(CASE WHEN kind = 'motion' THEN (coalesce(x, 0.0) * coalesce(x, 0.0)
+                    + coalesce(y, 0.0) * coalesce(y, 0.0) + coalesce(z, 0.0) * coalesce(z, 0.0)) / 3.0 END
+                    IGNORE NULLS) OVER w AS aceleracion
+  FROM e
+  WINDOW w AS (PARTITION BY session_id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+k AS (
+  SELECT *, greatest(1, ceil((lo - c) / 50000.0))::BIGINT AS k_lo,
+         (ceil((hi - c) / 50000.0) - 1)::BIGINT AS k_hi
+  FROM s WHERE c IS NOT NULL AND hi IS NOT NULL
+)
+SELECT session_id, to_timestamp(0) + to_microseconds(c + kk * 50000) AS ts,
+       nombre, latitud, longitud, aceleracion
+FROM k, unnest(range(k_lo, k_hi + 1)) AS r(kk)
+WHERE k_lo <= k_hi
+"""
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.sensor_events(spark, tables_dir)
 
