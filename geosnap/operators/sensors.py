@@ -5,16 +5,23 @@ name after the user presses send (``connect``), the position from the one GPS
 fix (``gps``) and the shake score of the latest motion callback (``motion``).
 Every 50 ms after sending starts, it emits that state, changed or not.
 
-Here that becomes two analytic-window passes over the event table,
-partitioned by session and ordered by ``(ts, seq)``:
-
-* ``hold_last_values``: each field keeps its last non-null value so far;
-* ``resample_heartbeat``: each state is valid from its event up to the next
-  event; the ticks ``connect + k * P`` falling in that span are listed with
-  ``sequence`` and exploded, so the work is proportional to the output.
-
-Repeated rows (same ``seq``) sit next to each other in that order and are
-dropped with ``lag`` in the same pass, so no extra shuffle is needed for it.
+Here that becomes a scan over the event table ordered by ``(ts, seq)`` within
+each session, in two levels so that no session, however long or busy, has to
+fit one task:
+
+1. events are cut into (session, time chunk) groups; an aggregate gives each
+   chunk's last non-null value per field, its first event and its connects
+   (combined map-side, so a hot session costs one row per chunk and task);
+2. a window over that small chunk table carries the state into each chunk
+   (the last non-null value of earlier chunks) and finds where the next chunk
+   starts;
+3. a window inside each chunk finishes the running state and the span of
+   each event (up to the next event).
+
+``resample_heartbeat`` then lists the ticks ``connect + k * P`` inside each
+event's span with ``sequence`` and explodes them, so the work is
+proportional to the output. Repeated rows (same ``seq``) share a chunk and sit
+next to each other, and are dropped with ``lag`` in the same pass.
 """
 
 from __future__ import annotations
@@ -25,41 +32,82 @@ from pyspark.sql import functions as F
 from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensity
 
 STATE_COLUMNS = ["nombre", "latitud", "longitud", "aceleracion"]
+DEFAULT_CHUNK_MS = 60_000
+
 
+def _updates(events: DataFrame, chunk_ms: int) -> DataFrame:
+    """Per event: the value it sets for each state field (null if none) and its chunk."""
+    kind = F.col("kind")
+    return events.select(
+        "session_id",
+        "seq",
+        "ts",
+        "kind",
+        F.when(kind == CONNECT, F.col("nombre")).alias("_u_nombre"),
+        F.when(kind == GPS, F.col("latitud")).alias("_u_latitud"),
+        F.when(kind == GPS, F.col("longitud")).alias("_u_longitud"),
+        F.when(kind == MOTION, shake_intensity("x", "y", "z")).alias("_u_aceleracion"),
+        F.floor(F.unix_micros("ts") / F.lit(chunk_ms * 1000)).cast("bigint").alias("_chunk"),
+    )
+
+
+def _chunk_table(updates: DataFrame) -> DataFrame:
+    """One row per (session, chunk): state carried in, next chunk's first time, first connect."""
+    order = F.struct("ts", "seq")
+    per_chunk = updates.groupBy("session_id", "_chunk").agg(
+        *[F.max_by(F.col(f"_u_{f}"), F.when(F.col(f"_u_{f}").isNotNull(), order)).alias(f"_last_{f}")
+          for f in STATE_COLUMNS],
+        F.min("ts").alias("_first_ts"),
+        F.min(F.when(F.col("kind") == CONNECT, F.col("ts"))).alias("_connect_ts"),
+    )
+    by_session = Window.partitionBy("session_id").orderBy("_chunk")
+    before = by_session.rowsBetween(Window.unboundedPreceding, -1)
+    return per_chunk.select(
+        "session_id",
+        "_chunk",
+        *[F.last(f"_last_{f}", ignorenulls=True).over(before).alias(f"_in_{f}") for f in STATE_COLUMNS],
+        F.lead("_first_ts").over(by_session).alias("_next_chunk_ts"),
+        F.min("_connect_ts").over(Window.partitionBy("session_id")).alias("_connect_ts"),
+    )
 
-def _session_order() -> Window:
-    return Window.partitionBy("session_id").orderBy("ts", "seq")
 
+def session_states(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Each distinct event with the state after it, its span end and its session's first connect.
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Drop stored copies of an event (rows equal in ``seq``) without a shuffle of their own."""
-    w = _session_order()
-    return events.withColumn("_prev_seq", F.lag("seq").over(w)).where(
+    Columns: session_id, seq, ts, kind, nombre, latitud, longitud, aceleracion,
+    next_ts (the next event's time, null for the last), connect_ts.
+    """
+    if chunk_ms <= 0:
+        raise ValueError("chunk length must be positive")
+    updates = _updates(events, chunk_ms)
+    joined = updates.join(_chunk_table(updates), ["session_id", "_chunk"])
+    in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("ts", "seq")
+    distinct = joined.withColumn("_prev_seq", F.lag("seq").over(in_chunk)).where(
         F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
-    ).drop("_prev_seq")
+    )
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return distinct.select(
+        "session_id",
+        "seq",
+        "ts",
+        "kind",
+        *[F.coalesce(F.last(f"_u_{f}", ignorenulls=True).over(running), F.col(f"_in_{f}")).alias(f)
+          for f in STATE_COLUMNS],
+        F.coalesce(F.lead("ts").over(in_chunk), F.col("_next_chunk_ts")).alias("next_ts"),
+        F.col("_connect_ts").alias("connect_ts"),
+    )
 
 
-def hold_last_values(events: DataFrame) -> DataFrame:
+def hold_last_values(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """One row per distinct event with the device state after it.
 
     Columns: session_id, seq, ts, kind, nombre, latitud, longitud, aceleracion.
     """
-    w = _session_order()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    kind = F.col("kind")
-    updates = {
-        "nombre": F.when(kind == CONNECT, F.col("nombre")),
-        "latitud": F.when(kind == GPS, F.col("latitud")),
-        "longitud": F.when(kind == GPS, F.col("longitud")),
-        "aceleracion": F.when(kind == MOTION, shake_intensity("x", "y", "z")),
-    }
-    events = distinct_events(events.select("session_id", "seq", "ts", "kind", "nombre", "latitud", "longitud",
-                                           "x", "y", "z"))
-    states = events.withColumns({k: F.last(v, ignorenulls=True).over(running) for k, v in updates.items()})
-    return states.select("session_id", "seq", "ts", "kind", *STATE_COLUMNS)
-
-
-def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only: bool = True) -> DataFrame:
+    return session_states(events, chunk_ms).select("session_id", "seq", "ts", "kind", *STATE_COLUMNS)
+
+
+def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only: bool = True,
+                       chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """The state of every connected session at each tick ``first connect + k * period``.
 
     Ticks run from the first connect plus one period and stay strictly before
@@ -71,15 +119,13 @@ def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only:
         raise ValueError("period must be positive")
     if known_kinds_only:
         events = events.where(F.col("kind").isin(*KINDS))
-    states = hold_last_values(events)
-    w = _session_order()
-    whole = Window.partitionBy("session_id")
+    states = session_states(events, chunk_ms)
     period = F.lit(period_ms * 1000)
     spans = states.select(
         "session_id",
         F.unix_micros("ts").alias("_lo"),
-        F.unix_micros(F.lead("ts").over(w)).alias("_hi"),
-        F.min(F.when(F.col("kind") == CONNECT, F.unix_micros("ts"))).over(whole).alias("_c"),
+        F.unix_micros("next_ts").alias("_hi"),
+        F.unix_micros("connect_ts").alias("_c"),
         *STATE_COLUMNS,
     ).where(F.col("_c").isNotNull() & F.col("_hi").isNotNull())
     # Ticks c + k*P with lo <= c + k*P < hi and k >= 1.
@@ -92,15 +138,3 @@ def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only:
         F.timestamp_micros(F.col("_c") + F.col("_k") * period).alias("ts"),
         *STATE_COLUMNS,
     )
-
-
-def session_end_states(events: DataFrame) -> DataFrame:
-    """Per session, its (ts, seq)-largest event and the state after it."""
-    states = hold_last_values(events)
-    last = states.groupBy("session_id").agg(F.max(F.struct("ts", "seq", *STATE_COLUMNS)).alias("_l"))
-    return last.select(
-        "session_id",
-        F.col("_l.seq").alias("last_seq"),
-        F.col("_l.ts").alias("last_ts"),
-        *[F.col(f"_l.{c}").alias(c) for c in STATE_COLUMNS],
-    )

@@ -188,3 +188,36 @@ def test_first_per_device_keeps_nulls_and_whole_rows(spark, odd):
         k: (v["seq"], v["latitud"], v["longitud"], v["aceleracion"]) for k, v in first.items()
     }
     assert len(got) == len(first)
+
+
+def _brute_late(folder, lateness_ms=0):
+    rows = []
+    for m in _messages_rows(folder):
+        if brute.parse_heartbeat(m["value"], "typed") is not None:
+            rows.append(m)
+    rows.sort(key=lambda m: (brute.micros(m["arrival_ts"]), m["message_id"]))
+    out, best, i = [], None, 0
+    while i < len(rows):
+        j = i
+        key = (brute.micros(rows[i]["arrival_ts"]), rows[i]["message_id"])
+        while j < len(rows) and (brute.micros(rows[j]["arrival_ts"]), rows[j]["message_id"]) == key:
+            j += 1
+        for m in rows[i:j]:
+            end = brute.floor_window(m["publish_ts"], 500) + 500_000
+            if best is not None and best >= end + lateness_ms * 1000:
+                out.append((m["message_id"], brute.micros(m["arrival_ts"]), end, (best - end) / 1000.0))
+        for m in rows[i:j]:
+            p = brute.micros(m["publish_ts"])
+            best = p if best is None else max(best, p)
+        i = j
+    return sorted(out)
+
+
+@pytest.mark.parametrize("lateness_ms", [0, 2000])
+def test_late_messages_match_brute_force(spark, odd, lateness_ms):
+    got = messages.late_messages(spark, odd, allowed_lateness_ms=lateness_ms).select(
+        "message_id", F.unix_micros("arrival_ts"), F.unix_micros("window_end"), "lag"
+    )
+    expected = _brute_late(odd, lateness_ms)
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    assert len(expected) > 0
