@@ -85,30 +85,58 @@ def _number_or_null(v: Column) -> Column:
     return v.isNull() | (kind == "VOID") | json_number_type(kind)
 
 
-def _feature_ok(e: Column) -> Column:
+def _checked_feature(e: Column) -> Column:
+    """One feature's fields and whether they have the accepted types.
+
+    A path lookup through a non-object gives null, so finding two
+    coordinates already proves that the feature and its geometry are objects.
+    Each lookup happens once; the result is a struct of plain columns.
+    """
     coords = F.try_variant_get(e, "$.geometry.coordinates", "array<variant>")
+    lon, lat = coords.getItem(0), coords.getItem(1)
     props = F.try_variant_get(e, "$.properties", "variant")
     name = F.try_variant_get(props, "$.nombre", "variant")
     name_kind = F.schema_of_variant(name)
     acc = F.try_variant_get(props, "$.aceleracion", "variant")
     acc_kind = F.schema_of_variant(acc)
     acc_text = F.try_variant_get(acc, "$", "string")
-    acc_ok = (
-        acc.isNull()
-        | (acc_kind == "VOID")
-        | json_number_type(acc_kind)
-        | ((acc_kind == "STRING") & acc_text.rlike(DECIMAL_TEXT) & is_finite(acc_text.try_cast("double")))
+    acc_text_num = acc_text.try_cast("double")
+    acc_num = F.when(json_number_type(acc_kind), F.try_variant_get(acc, "$", "double")).when(
+        (acc_kind == "STRING") & acc_text.rlike(DECIMAL_TEXT), acc_text_num
+    )
+    acc_ok = acc.isNull() | (acc_kind == "VOID") | json_number_type(acc_kind) | (
+        (acc_kind == "STRING") & acc_text.rlike(DECIMAL_TEXT) & is_finite(acc_text_num)
     )
-    return F.coalesce(
-        _is_object(e)
-        & coords.isNotNull()
-        & (F.size(coords) == 2)
-        & F.forall(coords, _number_or_null)
+    ok = (
+        (F.size(coords) == 2)
+        & _number_or_null(lon)
+        & _number_or_null(lat)
         & _is_object(props)
         & (name.isNull() | name_kind.isin("STRING", "VOID"))
-        & acc_ok,
-        F.lit(False),
+        & acc_ok
     )
+    return F.struct(
+        F.coalesce(ok, F.lit(False)).alias("ok"),
+        F.try_variant_get(name, "$", "string").alias("nombre"),
+        F.try_variant_get(lon, "$", "double").alias("longitud"),
+        F.try_variant_get(lat, "$", "double").alias("latitud"),
+        acc_num.alias("aceleracion"),
+    )
+
+
+def checked_features(text: Column | str) -> Column:
+    """Every feature of a snapshot text with its ``ok`` flag, or null when ``features`` is no array.
+
+    Returns ``array<struct<ok, nombre, longitud, latitud, aceleracion>>``.
+    """
+    feats = F.try_variant_get(json_object(col_of(text)), "$.features", "array<variant>")
+    return F.transform(feats, _checked_feature)
+
+
+def accepted_features(checked: Column | str) -> Column:
+    """The checked features when all of them are ok, else null (the text is rejected)."""
+    c = col_of(checked)
+    return F.when(c.isNotNull() & ~F.array_contains(c.getField("ok"), False), c)
 
 
 def snapshot_features(text: Column | str) -> Column:
@@ -118,24 +146,9 @@ def snapshot_features(text: Column | str) -> Column:
     objects, each with ``geometry.coordinates`` an array of two numbers or
     nulls and ``properties`` an object; ``nombre`` a string or null and
     ``aceleracion`` a number, a numeric string or null. A missing property is
-    null. Returns ``array<struct<nombre, longitud, latitud, aceleracion>>``.
+    null. Returns ``array<struct<ok, nombre, longitud, latitud, aceleracion>>``
+    (``ok`` is true for every feature of an accepted text). On a DataFrame,
+    prefer ``geosnap.operators.feed.with_features``, which computes the checked
+    array once in its own projection.
     """
-    text = col_of(text)
-    obj = json_object(text)
-    feats = F.try_variant_get(obj, "$.features", "array<variant>")
-    accepted = feats.isNotNull() & F.forall(feats, _feature_ok)
-
-    def extract(e: Column) -> Column:
-        coords = F.try_variant_get(e, "$.geometry.coordinates", "array<variant>")
-        acc = F.try_variant_get(e, "$.properties.aceleracion", "variant")
-        acc_num = F.when(
-            json_number_type(F.schema_of_variant(acc)), F.try_variant_get(acc, "$", "double")
-        ).otherwise(F.try_variant_get(acc, "$", "string").try_cast("double"))
-        return F.struct(
-            F.try_variant_get(e, "$.properties.nombre", "string").alias("nombre"),
-            F.try_variant_get(coords.getItem(0), "$", "double").alias("longitud"),
-            F.try_variant_get(coords.getItem(1), "$", "double").alias("latitud"),
-            acc_num.alias("aceleracion"),
-        )
-
-    return F.when(accepted, F.transform(feats, extract))
+    return accepted_features(checked_features(text))

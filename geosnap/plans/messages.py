@@ -166,7 +166,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
-    return readings.accepted_readings(_log(spark, tables_dir), profile)
+    """Accepted readings of the profile with only the clock it windows by (less to shuffle)."""
+    ts, tiebreak, _, _ = PROFILE_CLOCKS[profile]
+    acc = readings.accepted_readings(_log(spark, tables_dir), profile)
+    return acc.select(tiebreak, ts, *readings.READING_COLUMNS)
 
 
 def window_device_features(spark: SparkSession, tables_dir: str, profile: str) -> DataFrame:
@@ -200,10 +203,13 @@ def snapshots_typed_any(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sharded_snapshots(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
-    """Typed snapshots split into ``shards`` collections per window by device name."""
+    """Typed snapshots split into ``shards`` collections per window by device name.
+
+    Columns: window_start, shard, geojson.
+    """
     return snapshots.sharded_snapshots(
         _accepted(spark, tables_dir, TYPED), "publish_ts", "message_id", TYPED_WINDOW_MS, shards
-    )
+    ).select("window_start", "shard", "geojson")
 
 
 def arrival_buffers(spark: SparkSession, tables_dir: str, length_ms: int = LENIENT_BUFFER_MS,
@@ -236,7 +242,8 @@ def arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0) -> DataFrame:
     """Typed messages that reach the stream after their 500 ms window closed."""
-    return lateness.late_rows(_accepted(spark, tables_dir, TYPED), allowed_lateness_ms, TYPED_WINDOW_MS)
+    acc = readings.accepted_readings(_log(spark, tables_dir), TYPED).select("message_id", "publish_ts", "arrival_ts")
+    return lateness.late_rows(acc, allowed_lateness_ms, TYPED_WINDOW_MS)
 
 
 def messages_to_markers(spark: SparkSession, tables_dir: str, profile: str = TYPED) -> DataFrame:
