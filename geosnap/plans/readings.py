@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.functions import geojson
-from geosnap.functions.markers import marker_color, marker_columns, marker_label, marker_radius, OPACITY
+from geosnap.functions.markers import OPACITY, marker_color, marker_columns, marker_label, marker_radius
 from geosnap.functions.windows import TYPED_WINDOW_MS, window_end, window_start
 from geosnap.operators import snapshots
 from geosnap.session import run_dir
@@ -70,7 +70,7 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.device_readings(spark, tables_dir)
 
 
-def heartbeat_value(df: DataFrame) -> F.Column:
+def heartbeat_value() -> F.Column:
     """The JSON heartbeat a phone sends for a reading; null fields are left out."""
     return geojson.to_geojson(F.struct("nombre", *NUMBERS))
 
@@ -82,7 +82,7 @@ def encode_heartbeats(df: DataFrame, keys: list[str], log_dir: str, rejects_dir:
     ``rejects_dir`` unchanged. Returns the appended messages.
     """
     ok = geojson.encodable(*NUMBERS)
-    messages = df.where(ok).select(*keys, heartbeat_value(df).alias("value"))
+    messages = df.where(ok).select(*keys, heartbeat_value().alias("value"))
     sinks.write_table(df.where(~ok), rejects_dir, mode="append")
     sinks.write_table(messages, log_dir, mode="append")
     return messages

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from geosnap.functions import geojson
 from geosnap.plans.readings import NUMBERS, heartbeat_value
@@ -29,7 +28,7 @@ def ingest_readings_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch.where(~ok), batch_id, f"{out}/rejects")
-        sinks.write_batch(batch.where(ok).select("seq", "ts", heartbeat_value(batch).alias("value")), batch_id,
+        sinks.write_batch(batch.where(ok).select("seq", "ts", heartbeat_value().alias("value")), batch_id,
                           f"{out}/message_log")
 
     run_available_now(stream.writeStream.foreachBatch(ingest), f"{out}/checkpoints/ingest")
