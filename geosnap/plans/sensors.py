@@ -109,3 +109,39 @@ def heartbeat_messages(spark: SparkSession, tables_dir: str, out_dir: str | None
     beats = sensors.resample_heartbeat(_events(spark, tables_dir), HEARTBEAT_PERIOD_MS)
     encode_heartbeats(beats, ["session_id", "ts"], f"{out}/message_log", f"{out}/rejects")
     return spark.read.schema("session_id string, ts timestamp, value string").parquet(f"{out}/message_log")
+
+
+def session_summary(spark: SparkSession, tables_dir: str, period_ms: int = HEARTBEAT_PERIOD_MS) -> DataFrame:
+    """One health row per phone session (page load).
+
+    Columns: session_id, nombre (of the first connect), first_ts, connect_ts,
+    last_ts, events (distinct events), heartbeats (ticks the page sent:
+    first connect + k * period, k >= 1, strictly before the last event),
+    has_position, has_motion, ended. A single aggregate, combined map-side,
+    so a long session costs one partial row per task.
+    """
+    ev = _events(spark, tables_dir).where(F.col("kind").isin("motion", "gps", "connect", "end"))
+    kind = F.col("kind")
+    agg = ev.groupBy("session_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.min(F.when(kind == "connect", F.struct("ts", "seq", "nombre"))).alias("_connect"),
+        F.max("ts").alias("last_ts"),
+        F.count_distinct("seq").alias("events"),
+        F.max((kind == "gps") & F.col("latitud").isNotNull()).alias("has_position"),
+        F.max(kind == "motion").alias("has_motion"),
+        F.max(kind == "end").alias("ended"),
+    )
+    span = F.unix_micros("last_ts") - F.unix_micros("_connect.ts")
+    ticks = F.greatest(F.ceil(span / F.lit(period_ms * 1000)) - F.lit(1), F.lit(0))
+    return agg.select(
+        "session_id",
+        F.col("_connect.nombre").alias("nombre"),
+        "first_ts",
+        F.col("_connect.ts").alias("connect_ts"),
+        "last_ts",
+        "events",
+        F.coalesce(ticks, F.lit(0)).cast("bigint").alias("heartbeats"),
+        "has_position",
+        "has_motion",
+        "ended",
+    )

@@ -99,3 +99,20 @@ def test_heartbeat_snapshots_collapse_shared_names(spark, odd):
         .collect()
     }
     assert got == expected
+
+
+def test_session_summary_counts_match_heartbeats(spark, odd, scratch):
+    summary = {r.session_id: r for r in sensor_jobs.session_summary(spark, odd).collect()}
+    beats = {}
+    for s, *_ in brute.heartbeats(_events(odd)):
+        beats[s] = beats.get(s, 0) + 1
+    events = {}
+    for e in _events(odd):
+        if e["kind"] in {"motion", "gps", "connect", "end"}:
+            events.setdefault(e["session_id"], set()).add(e["seq"])
+    assert set(summary) == set(events)
+    for sid, r in summary.items():
+        assert r.heartbeats == beats.get(sid, 0), sid
+        assert r.events == len(events[sid])
+        kinds = {e["kind"] for e in _events(odd) if e["session_id"] == sid}
+        assert r.ended == ("end" in kinds) and r.has_motion == ("motion" in kinds)
