@@ -8,9 +8,10 @@ how a job survives a restart.
 
 Spark's watermark moves only with data, so the newest windows of a finite
 replay stay open. :func:`write_flush_row` appends one far-future row to a
-control folder that the job reads alongside its input; the row moves the
-watermark past every real window and is itself never emitted, because its
-own window stays open.
+control folder that the job reads alongside its input. Read in the same
+micro-batch as the data, it makes no real row late; the watermark then
+passes every real window, and the no-data batch Spark runs next emits them.
+The row itself is never emitted, because its own window stays open.
 """
 
 from __future__ import annotations

@@ -257,8 +257,9 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The 50 ms heartbeat readings produced continuously from the event stream.
 
-    Runs until the input is read, then flushes with a far-future event so that
-    every final tick is emitted; returns the appended readings table.
+    A far-future event in the control folder is read with the input, so the
+    watermark passes every real tick and each is emitted; returns the
+    appended readings table.
     """
     out = out_dir or run_dir(spark, "heartbeat_readings_stream")
     path = events_path or tables.table_path(tables_dir, "sensor_events")
@@ -271,7 +272,6 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
         writer = beats.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/readings"))
         return run_available_now(writer, f"{out}/checkpoints/readings")
 
-    run()
     write_flush_row(spark, control, "sensor_events")
     run()
     schema = ("session_id string, ts timestamp, nombre string, latitud double, longitud double, "

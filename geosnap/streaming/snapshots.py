@@ -99,8 +99,10 @@ def run_snapshot_stream(
     """Run the snapshot job of ``profile`` over the log at ``log_path``; return the snapshots table.
 
     Two queries read the log: one quarantines rejected messages, one builds
-    the snapshots. With ``flush`` a far-future row is appended to the control
-    folder afterwards and the job is resumed so that every real window closes.
+    the snapshots. With ``flush`` (a finite replay) a far-future row is put in
+    the control folder first: it is read in the same micro-batch as the data,
+    so it makes no real row late, and the no-data batch Spark runs after it
+    closes every real window.
     """
     control = f"{out}/control"
     ensure_folder(spark, control, "device_messages")
@@ -117,10 +119,9 @@ def run_snapshot_stream(
         writer = snaps.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile == LENIENT))
         return run_available_now(writer, f"{out}/checkpoints/snapshots")
 
-    progress = snapshot_run()
     if flush:
         write_flush_row(spark, control, "device_messages")
-        progress += snapshot_run()
+    progress = snapshot_run()
     _record(spark, out, "snapshots_metrics", progress)
     schema = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
@@ -170,9 +171,8 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
         return run_available_now(writer, f"{out}/checkpoints/windows")
 
-    progress = run()
     write_flush_row(spark, control, "device_messages")
-    progress += run()
+    progress = run()
     _record(spark, out, "windows_metrics", progress)
     return spark.read.schema("window_start timestamp, readings bigint").parquet(f"{out}/windows")
 
@@ -197,9 +197,8 @@ def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_latene
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/first")
         return run_available_now(writer, f"{out}/checkpoints/first")
 
-    progress = run()
     write_flush_row(spark, control, "device_readings")
-    progress += run()
+    progress = run()
     _record(spark, out, "first_metrics", progress)
     schema = ("window_start timestamp, seq bigint, ts timestamp, nombre string, latitud double, "
               "longitud double, aceleracion double")
