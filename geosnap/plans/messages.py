@@ -243,9 +243,13 @@ def arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0) -> DataFrame:
-    """Typed messages that reach the stream after their 500 ms window closed."""
+    """Typed messages that reach the stream after their 500 ms window closed.
+
+    The accepted keys are checkpointed (in the shared checkpoint folder) so the
+    log is parsed once, although the scan reads them three times.
+    """
     acc = readings.accepted_readings(_log(spark, tables_dir), TYPED).select("message_id", "publish_ts", "arrival_ts")
-    return lateness.late_rows(acc, allowed_lateness_ms, TYPED_WINDOW_MS)
+    return lateness.late_rows(acc.checkpoint(eager=True), allowed_lateness_ms, TYPED_WINDOW_MS)
 
 
 def messages_to_markers(spark: SparkSession, tables_dir: str, profile: str = TYPED) -> DataFrame:
