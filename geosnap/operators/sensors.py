@@ -33,6 +33,7 @@ from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensi
 
 STATE_COLUMNS = ["nombre", "latitud", "longitud", "aceleracion"]
 DEFAULT_CHUNK_MS = 60_000
+TICKS_PER_PIECE = 4096
 
 
 def _updates(events: DataFrame, chunk_ms: int) -> DataFrame:
@@ -132,7 +133,14 @@ def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only:
     k_lo = F.greatest(F.lit(1), F.ceil((F.col("_lo") - F.col("_c")) / period).cast("bigint"))
     k_hi = (F.ceil((F.col("_hi") - F.col("_c")) / period) - F.lit(1)).cast("bigint")
     ticks = spans.withColumn("_k_lo", k_lo).withColumn("_k_hi", k_hi).where(F.col("_k_lo") <= F.col("_k_hi"))
-    exploded = ticks.select("*", F.explode(F.sequence("_k_lo", "_k_hi")).alias("_k"))
+    # Two-level expansion: a long idle span is first cut into pieces of at most
+    # TICKS_PER_PIECE ticks, so no single array grows with the length of a gap.
+    piece = F.lit(TICKS_PER_PIECE)
+    n_pieces = F.floor((F.col("_k_hi") - F.col("_k_lo")) / piece).cast("bigint")
+    pieces = ticks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces)).alias("_p"))
+    lo = F.col("_k_lo") + F.col("_p") * piece
+    hi = F.least(F.col("_k_hi"), lo + piece - F.lit(1))
+    exploded = pieces.select("*", F.explode(F.sequence(lo, hi)).alias("_k"))
     return exploded.select(
         "session_id",
         F.timestamp_micros(F.col("_c") + F.col("_k") * period).alias("ts"),

@@ -116,3 +116,18 @@ def test_session_summary_counts_match_heartbeats(spark, odd, scratch):
         assert r.events == len(events[sid])
         kinds = {e["kind"] for e in _events(odd) if e["session_id"] == sid}
         assert r.ended == ("end" in kinds) and r.has_motion == ("motion" in kinds)
+
+
+def test_long_idle_span_gives_every_tick(spark):
+    # Made-up session: connect, one motion event, then ten minutes of silence before the end.
+    rows = [
+        ("s9", 1, at(0), "connect", "idle", None, None, None, None, None),
+        ("s9", 2, at(10), "motion", None, None, None, 3.0, 3.0, 3.0),
+        ("s9", 3, at(600_000), "end", None, None, None, None, None, None),
+    ]
+    got = sensors.resample_heartbeat(spark.createDataFrame(rows, SCHEMA), 50)
+    expected = brute.heartbeats([dict(zip(["session_id", "seq", "ts", "kind", "nombre", "latitud", "longitud",
+                                           "x", "y", "z"], r)) for r in rows])
+    ticks = sorted(r.t for r in got.select(F.unix_micros("ts").alias("t")).collect())
+    assert ticks == sorted(t for _, t, *_ in expected)
+    assert len(ticks) == 600_000 // 50 - 1
