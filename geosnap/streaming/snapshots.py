@@ -26,6 +26,8 @@ from geosnap.operators.snapshots import reading_feature
 from geosnap.session import run_dir
 from geosnap.sources import sinks, tables
 from geosnap.streaming.common import (
+    FLUSH_NAME,
+    FLUSH_TIME,
     dropped_by_watermark,
     ensure_folder,
     run_available_now,
@@ -87,6 +89,35 @@ def _record(spark: SparkSession, out: str, name: str, progress: list[dict]) -> N
     spark.createDataFrame(row, schema).write.mode("append").parquet(f"{out}/metrics")
 
 
+ACCEPTED_COLUMNS = ["message_id", "publish_ts", "arrival_ts", "nombre", "latitud", "longitud", "aceleracion"]
+ACCEPTED_SCHEMA = (
+    "message_id bigint, publish_ts timestamp, arrival_ts timestamp, nombre string, latitud double, "
+    "longitud double, aceleracion double"
+)
+PARSED_SCHEMA = (
+    "message_id bigint, publish_ts timestamp, arrival_ts timestamp, value string, reject_reason string, "
+    "nombre string, latitud double, longitud double, aceleracion double, status string"
+)
+
+
+def parse_stream(spark: SparkSession, log_path: str, out: str, profile: str,
+                 max_files_per_trigger: int | None = None) -> list[dict]:
+    """Parse the log stream once into ``<out>/parsed``, partitioned by ``status``.
+
+    A stateless query with an exactly-once file sink: ``status=accepted``
+    holds the readings (text dropped), ``status=rejected`` is the quarantine
+    (text and reason kept).
+    """
+    raw = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
+    parsed = readings.parse_messages(raw, profile)
+    status = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    staged = parsed.withColumn("status", status).withColumn(
+        "value", F.when(F.col("status") == "rejected", F.col("value"))
+    )
+    writer = staged.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/parsed")
+    return run_available_now(writer, f"{out}/checkpoints/parse")
+
+
 def run_snapshot_stream(
     spark: SparkSession,
     log_path: str,
@@ -98,30 +129,29 @@ def run_snapshot_stream(
 ) -> DataFrame:
     """Run the snapshot job of ``profile`` over the log at ``log_path``; return the snapshots table.
 
-    Two queries read the log: one quarantines rejected messages, one builds
-    the snapshots. With ``flush`` (a finite replay) a far-future row is put in
-    the control folder first: it is read in the same micro-batch as the data,
-    so it makes no real row late, and the no-data batch Spark runs after it
-    closes every real window.
+    Two chained queries, each restartable from its own checkpoint: the first
+    parses every message once into the status-partitioned ``parsed`` table
+    (its rejected part is the quarantine); the second streams the accepted
+    readings from that table's commit log, closes windows on the watermark
+    and writes the snapshots, the published messages and, for the lenient
+    profile, the snapshot log. With ``flush`` (a finite replay) a far-future
+    reading is put in the control folder first: it is read in the same
+    micro-batch as the data, so it makes no real row late, and the no-data
+    batch Spark runs after it closes every real window.
     """
     control = f"{out}/control"
-    ensure_folder(spark, control, "device_messages")
-
-    raw = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
-    rejects = readings.rejected_messages(raw, profile)
-    run_available_now(rejects.writeStream.format("parquet").option("path", f"{out}/rejects"),
-                      f"{out}/checkpoints/rejects")
-
-    def snapshot_run() -> list[dict]:
-        source = source_with_control(spark, log_path, "device_messages", control, max_files_per_trigger)
-        accepted = readings.accepted_readings(source, profile)
-        snaps = stream_snapshots(accepted, profile, lateness_ms)
-        writer = snaps.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile == LENIENT))
-        return run_available_now(writer, f"{out}/checkpoints/snapshots")
-
+    spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("append").parquet(control)
+    parse_stream(spark, log_path, out, profile, max_files_per_trigger)
     if flush:
-        write_flush_row(spark, control, "device_messages")
-    progress = snapshot_run()
+        flush_row = [(2**62, FLUSH_TIME, FLUSH_TIME, FLUSH_NAME, None, None, None)]
+        spark.createDataFrame(flush_row, ACCEPTED_SCHEMA).write.mode("append").parquet(control)
+
+    parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
+    accepted = parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
+    control_rows = spark.readStream.schema(ACCEPTED_SCHEMA).parquet(control)
+    snaps = stream_snapshots(accepted.unionByName(control_rows), profile, lateness_ms)
+    writer = snaps.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile == LENIENT))
+    progress = run_available_now(writer, f"{out}/checkpoints/snapshots")
     _record(spark, out, "snapshots_metrics", progress)
     schema = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
