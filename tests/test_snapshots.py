@@ -221,3 +221,52 @@ def test_late_messages_match_brute_force(spark, odd, lateness_ms):
     expected = _brute_late(odd, lateness_ms)
     assert sorted(tuple(r) for r in got.collect()) == expected
     assert len(expected) > 0
+
+
+def test_non_empty_windows_count_accepted_rows(spark, odd):
+    counts = {}
+    for m in _messages_rows(odd):
+        if brute.parse_heartbeat(m["value"], "lenient") is not None:
+            w = brute.floor_window(m["arrival_ts"], 300)
+            counts[w] = counts.get(w, 0) + 1
+    got = messages.non_empty_windows(spark, odd).select(
+        F.unix_micros("window_start").alias("w"), F.unix_micros("window_end").alias("e"), "readings"
+    ).collect()
+    assert {r.w: r.readings for r in got} == counts
+    assert all(r.e - r.w == 300_000 and r.readings > 0 for r in got)
+
+
+def test_backfill_merges_only_the_range(spark, odd, scratch):
+    rows = _messages_rows(odd)
+    arrivals = sorted(m["arrival_ts"] for m in rows)
+    publishes = sorted(m["publish_ts"] for m in rows)
+    cutoff = arrivals[len(arrivals) // 3]
+    start = publishes[len(publishes) // 4] + dt.timedelta(microseconds=123)
+    end = publishes[3 * len(publishes) // 4]
+
+    def typed_rows(keep):
+        out = []
+        for m in rows:
+            p = brute.parse_heartbeat(m["value"], "typed")
+            if p is not None and keep(m):
+                out.append({"publish_ts": m["publish_ts"], "message_id": m["message_id"], "nombre": p[0],
+                            "latitud": p[1], "longitud": p[2], "aceleracion": p[3]})
+        return out
+
+    old = brute.snapshots(typed_rows(lambda m: m["arrival_ts"] < cutoff), "publish_ts", "message_id", 500, True)
+    new = brute.snapshots(typed_rows(lambda m: True), "publish_ts", "message_id", 500, True)
+    lo, hi = brute.micros(start), brute.micros(end)
+    expected = {w: f for w, f in old.items() if not lo <= w < hi}
+    expected.update({w: f for w, f in new.items() if lo <= w < hi})
+    got = _spark_snapshots(messages.backfill_snapshots(spark, odd, cutoff, start, end, out_dir=scratch))
+    assert got == expected
+
+
+def test_any_snapshot_names_match_the_window_names(spark, odd):
+    names = {}
+    for r in messages.distinct_by_device(spark, odd).select(F.unix_micros("window_start").alias("w"),
+                                                            "nombre").collect():
+        names.setdefault(r.w, []).append(r.nombre)
+    got = {w: sorted(f["properties"]["nombre"] for f in feats)
+           for w, feats in _spark_snapshots(messages.snapshots_typed_any(spark, odd)).items()}
+    assert got == {w: sorted(v) for w, v in names.items()}
