@@ -48,10 +48,36 @@ def any_per_window(df: DataFrame, ts: str, length_ms: int, key: str = "nombre",
     return keep_any(windowed, [WINDOW_START, key])
 
 
-def rank_in_window(kept: DataFrame, order: Sequence[str], pos: str = "pos") -> DataFrame:
-    """Add the 0-based rank of each kept row inside its window, by ``order``."""
-    w = Window.partitionBy(WINDOW_START).orderBy(*order)
-    return kept.withColumn(pos, (F.row_number().over(w) - F.lit(1)).cast("bigint"))
+DEFAULT_SUB_BUCKET_MS = 10
+
+
+def rank_in_window(kept: DataFrame, order: Sequence[str], pos: str = "pos",
+                   sub_bucket_ms: int = DEFAULT_SUB_BUCKET_MS) -> DataFrame:
+    """Add the 0-based rank of each kept row inside its window, by ``order``.
+
+    ``order[0]`` must be the time the windows are cut from. The rank is built
+    in two levels, so a window with very many devices is never ranked by one
+    task: rows are cut into time sub-buckets inside their window, the rows of
+    each sub-bucket are counted (combined map-side), a prefix sum over the
+    small table of counts gives each sub-bucket's offset, and ``row_number``
+    runs per (window, sub-bucket). Rows of an earlier sub-bucket have an
+    earlier time, so offset plus local rank is the exact rank.
+    """
+    if sub_bucket_ms <= 0:
+        raise ValueError("sub-bucket length must be positive")
+    ts = order[0]
+    sub = F.floor(
+        (F.unix_micros(ts) - F.unix_micros(WINDOW_START)) / F.lit(sub_bucket_ms * 1000)
+    ).cast("bigint")
+    bucketed = kept.withColumn("_sub", sub)
+    counts = bucketed.groupBy(WINDOW_START, "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(WINDOW_START).orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(WINDOW_START, "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(WINDOW_START, "_sub").orderBy(*order)
+    ranked = bucketed.join(offsets, [WINDOW_START, "_sub"]).withColumn(
+        pos, (F.col("_offset") + F.row_number().over(local) - F.lit(1)).cast("bigint")
+    )
+    return ranked.drop("_sub", "_offset")
 
 
 def collect_features(

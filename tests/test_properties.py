@@ -110,3 +110,13 @@ def test_ingest_then_parse_round_trip(spark, odd, scratch):
     ).select("seq", "nombre", "latitud", "longitud", "aceleracion")
     assert back.count() == logged.count()
     assert back.exceptAll(stored).count() == 0 and stored.exceptAll(back).count() == 0
+
+
+def test_rank_in_a_crowded_window_is_global(spark):
+    # Made-up burst: 5000 devices report within one 500 ms window, many sharing a time.
+    rows = [(i, T0 + dt.timedelta(microseconds=(i * 7919) % 500_000 // 3 * 3), f"dev{i}", None, None, None)
+            for i in range(5000)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(8)
+    got = snap_ops.window_device_rows(df, "ts", "seq", 500).select("seq", "pos").collect()
+    expected = {seq: pos for pos, (seq, *_rest) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))}
+    assert {r.seq: r.pos for r in got} == expected
