@@ -8,10 +8,10 @@ how a job survives a restart.
 
 Spark's watermark moves only with data, so the newest windows of a finite
 replay stay open. :func:`write_flush_row` appends one far-future row to a
-control folder that the job reads alongside its input. Read in the same
-micro-batch as the data, it makes no real row late; the watermark then
-passes every real window, and the no-data batch Spark runs next emits them.
-The row itself is never emitted, because its own window stays open.
+control folder that the job reads alongside its input (:func:`run_flushed`
+decides when): the watermark then passes every real window, and the no-data
+batch Spark runs next emits them. The row itself is never emitted, because
+its own window stays open.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from geosnap.sources import tables
@@ -30,12 +32,37 @@ FLUSH_TIME = _dt.datetime(2200, 1, 1, tzinfo=_dt.timezone.utc)
 FLUSH_NAME = "__flush__"
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> list[dict]:
-    """Run a query over everything available now, from ``checkpoint``; return its progress."""
+# Late rows are judged against the watermark of the current micro-batch, that is
+# against everything read in earlier batches. Spark does this when a query has a
+# single stateful operator and multiple operators are not allowed; with several
+# operators it judges against the previous batch's watermark instead.
+STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
+def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
+                      conf: dict[str, str] | None = None) -> list[dict]:
+    """Run a query over everything available now, from ``checkpoint``; return its progress.
+
+    ``conf`` holds settings for this query only: they are applied while it
+    starts (a query keeps the settings it started with) and then restored.
+    """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    query: StreamingQuery = w.start()
+    spark = SparkSession.getActiveSession()
+    saved = {}
+    if conf and spark is not None:
+        for key, value in conf.items():
+            saved[key] = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+    try:
+        query: StreamingQuery = w.start()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -78,3 +105,42 @@ def write_flush_row(spark: SparkSession, control_dir: str, table: str) -> None:
 def ensure_folder(spark: SparkSession, path: str, table: str) -> None:
     """Create an empty table folder so a stream can watch it before any file arrives."""
     spark.createDataFrame([], tables.schema_of(table)).write.mode("append").parquet(path)
+
+
+def run_flushed(spark: SparkSession, run, control_dir: str, table: str, rate_limited: bool) -> list[dict]:
+    """Run a windowed job over a finite input so that every real window closes.
+
+    Without a rate limit the whole input is one micro-batch, so the flush row
+    is written first and read with the data (one run). With a rate limit the
+    input spans several batches; the flush row must not arrive before them,
+    so the job runs, the row is written, and the job resumes from its
+    checkpoint.
+    """
+    if not rate_limited:
+        write_flush_row(spark, control_dir, table)
+        return run()
+    progress = run()
+    write_flush_row(spark, control_dir, table)
+    return progress + run()
+
+
+def open_state_rows(spark: SparkSession, checkpoint: str, count_field: str = "count") -> int:
+    """Input rows held in the open (not yet emitted) groups of a query's aggregation state.
+
+    Reads the state with Spark's state data source. The aggregation must carry
+    one ``count`` aggregate; its buffer appears in the state as ``count_field``.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        fields = state.schema["value"].dataType.names
+    except AnalysisException:
+        return 0
+    if count_field not in fields:
+        return 0
+    total = state.agg(F.sum(F.col("value").getField(count_field))).first()[0]
+    return int(total or 0)
+
+
+def late_rows(rows_read: int, rows_emitted: int, rows_open: int) -> int:
+    """Rows dropped as late: every row read is either in an emitted group, in open state, or dropped."""
+    return rows_read - rows_emitted - rows_open

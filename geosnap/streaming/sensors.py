@@ -29,7 +29,7 @@ from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensi
 from geosnap.functions.windows import HEARTBEAT_PERIOD_MS
 from geosnap.session import run_dir, ship_package
 from geosnap.sources import sinks, tables
-from geosnap.streaming.common import ensure_folder, run_available_now, source_with_control, write_flush_row
+from geosnap.streaming.common import ensure_folder, run_available_now, run_flushed, source_with_control
 
 STATE_FIELDS = ["nombre", "latitud", "longitud", "aceleracion"]
 
@@ -257,8 +257,8 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The 50 ms heartbeat readings produced continuously from the event stream.
 
-    A far-future event in the control folder is read with the input, so the
-    watermark passes every real tick and each is emitted; returns the
+    A far-future event in a control folder moves the watermark past every
+    real tick once the input is read, so each is emitted; returns the
     appended readings table.
     """
     out = out_dir or run_dir(spark, "heartbeat_readings_stream")
@@ -272,8 +272,7 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
         writer = beats.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/readings"))
         return run_available_now(writer, f"{out}/checkpoints/readings")
 
-    write_flush_row(spark, control, "sensor_events")
-    run()
+    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None)
     schema = ("session_id string, ts timestamp, nombre string, latitud double, longitud double, "
               "aceleracion double, batch_id bigint")
     return spark.read.schema(schema).parquet(f"{out}/readings").drop(sinks.BATCH_ID)

@@ -5,11 +5,14 @@ earlier micro-batches minus the allowed lateness. A window is emitted once,
 in append mode, when the watermark passes its end; rows that arrive for a
 closed window are dropped and counted by Spark (``numRowsDroppedByWatermark``).
 
-The snapshot plan is two chained stateful aggregations: first reading per
-window and name (``min`` over a struct, partial per partition), then the
-window's features collected into one array. Each closed window is written
-to the snapshots table and published from ``foreachBatch``, keyed by batch
-id, so a replayed batch replaces its own output instead of duplicating it.
+The snapshot plan has one stateful aggregation: the first reading per window
+and name (``min`` over a struct, combined per partition). A window's keys
+all close in the same micro-batch, so ``foreachBatch`` collects each closed
+window into its FeatureCollection and writes the snapshots table, the
+published messages and the log, keyed by batch id: a replayed batch replaces
+its own output instead of duplicating it. With one stateful operator per
+query, late rows are judged against everything read in earlier batches
+(``STRICT_LATENESS``).
 """
 
 from __future__ import annotations
@@ -28,11 +31,14 @@ from geosnap.sources import sinks, tables
 from geosnap.streaming.common import (
     FLUSH_NAME,
     FLUSH_TIME,
+    STRICT_LATENESS,
     dropped_by_watermark,
     ensure_folder,
     run_available_now,
+    late_rows,
+    open_state_rows,
+    run_flushed,
     source_with_control,
-    write_flush_row,
 )
 
 # Per profile: event-time column, tie-break, window length, typed form.
@@ -51,16 +57,22 @@ def windowed_first(stream: DataFrame, ts: str, tiebreak: str, length_ms: int, la
     """Per event-time window and name, the whole row with the smallest (ts, tiebreak)."""
     marked = stream.withWatermark(ts, _interval(lateness_ms))
     first = marked.groupBy(F.window(ts, _interval(length_ms)).alias("window"), "nombre").agg(
-        F.min(F.struct(ts, tiebreak, *payload)).alias("_first")
+        F.min(F.struct(ts, tiebreak, *payload)).alias("_first"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return first.select(
+        "window", "nombre", *[F.col(f"_first.{c}").alias(c) for c in (ts, tiebreak, *payload)], "_rows"
     )
-    return first.select("window", "nombre", *[F.col(f"_first.{c}").alias(c) for c in (ts, tiebreak, *payload)])
 
 
-def stream_snapshots(readings_stream: DataFrame, profile: str, lateness_ms: int) -> DataFrame:
-    """Streaming snapshots: window_start, window_end, geojson, emitted once per closed window."""
-    ts, tiebreak, length, typed = STREAM_CLOCKS[profile]
-    kept = windowed_first(readings_stream, ts, tiebreak, length, lateness_ms,
-                          ["latitud", "longitud", "aceleracion"])
+def closed_window_snapshots(kept: DataFrame, profile: str) -> DataFrame:
+    """Snapshots of the windows closed in one micro-batch (a batch DataFrame).
+
+    The streaming operator emits every (window, name) key of a window in the
+    batch in which the watermark passes the window's end, so each batch holds
+    whole windows: collecting them here needs no second stateful operator.
+    """
+    ts, tiebreak, _, typed = STREAM_CLOCKS[profile]
     item = F.struct(ts, tiebreak, reading_feature(typed).alias("feature"))
     collected = kept.groupBy("window").agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return collected.select(
@@ -70,8 +82,13 @@ def stream_snapshots(readings_stream: DataFrame, profile: str, lateness_ms: int)
     )
 
 
-def _snapshot_sink(out: str, log: bool):
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _snapshot_sink(out: str, profile: str):
+    log = profile == LENIENT
+
+    def write(kept: DataFrame, batch_id: int) -> None:
+        batch = closed_window_snapshots(kept, profile)
+        sinks.write_batch(kept.groupBy("window").agg(F.sum("_rows").alias("rows")).select(
+            F.col("window.start").alias("window_start"), "rows"), batch_id, f"{out}/window_rows")
         sinks.write_batch(batch, batch_id, f"{out}/snapshots")
         sinks.write_batch(batch.select("window_start", F.col("geojson").alias("value")), batch_id,
                           f"{out}/published")
@@ -82,13 +99,26 @@ def _snapshot_sink(out: str, log: bool):
     return write
 
 
-def _record(spark: SparkSession, out: str, name: str, progress: list[dict]) -> None:
-    """Append the run's batch count and late-row count to a small metrics table."""
-    row = [(name, len(progress), dropped_by_watermark(progress))]
-    schema = "job string, batches bigint, dropped_late_rows bigint"
+def _record(spark: SparkSession, out: str, name: str, progress: list[dict], late: int | None = None) -> None:
+    """Append the run's batch count and late-row counts to a small metrics table.
+
+    ``late_rows_total`` is exact and counts the job's whole life so far: rows
+    read minus rows in emitted windows minus rows still in open windows.
+    ``dropped_by_spark`` is Spark's own operator counter for this run, which
+    counts combined groups rather than input rows.
+    """
+    row = [(name, len(progress), late, dropped_by_watermark(progress))]
+    schema = "job string, batches bigint, late_rows_total bigint, dropped_by_spark bigint"
     spark.createDataFrame(row, schema).write.mode("append").parquet(f"{out}/metrics")
 
 
+def _emitted_rows(spark: SparkSession, path: str, column: str) -> int:
+    try:
+        return int(spark.read.parquet(path).agg(F.sum(column)).first()[0] or 0)
+    except AnalysisException:
+        return 0
+
+
 ACCEPTED_COLUMNS = ["message_id", "publish_ts", "arrival_ts", "nombre", "latitud", "longitud", "aceleracion"]
 ACCEPTED_SCHEMA = (
     "message_id bigint, publish_ts timestamp, arrival_ts timestamp, nombre string, latitud double, "
@@ -149,10 +179,18 @@ def run_snapshot_stream(
     parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
     accepted = parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
     control_rows = spark.readStream.schema(ACCEPTED_SCHEMA).parquet(control)
-    snaps = stream_snapshots(accepted.unionByName(control_rows), profile, lateness_ms)
-    writer = snaps.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile == LENIENT))
-    progress = run_available_now(writer, f"{out}/checkpoints/snapshots")
-    _record(spark, out, "snapshots_metrics", progress)
+    ts, tiebreak, length, _ = STREAM_CLOCKS[profile]
+    kept = windowed_first(accepted.unionByName(control_rows), ts, tiebreak, length, lateness_ms,
+                          ["latitud", "longitud", "aceleracion"])
+    writer = kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile))
+    progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS)
+    rows_read = (
+        spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/parsed").where(F.col("status") == "accepted").count()
+        + spark.read.schema(ACCEPTED_SCHEMA).parquet(control).count()
+    )
+    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/window_rows", "rows"),
+                     open_state_rows(spark, f"{out}/checkpoints/snapshots"))
+    _record(spark, out, "snapshots_metrics", progress, late)
     schema = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
     return spark.read.schema(schema).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
 
@@ -193,17 +231,23 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
             "publish_ts", _interval(allowed_lateness_ms)
         )
         counts = accepted.groupBy(F.window("publish_ts", _interval(TYPED_WINDOW_MS)).alias("window")).agg(
-            F.count(F.lit(1)).alias("readings")
-        )
+            F.count(F.lit(1)).alias("_rows")
+        ).withColumnRenamed("_rows", "readings")
         rows = counts.select(
             F.col("window.start").alias("window_start"), "readings"
         )
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
-        return run_available_now(writer, f"{out}/checkpoints/windows")
+        return run_available_now(writer, f"{out}/checkpoints/windows", conf=STRICT_LATENESS)
 
-    write_flush_row(spark, control, "device_messages")
-    progress = run()
-    _record(spark, out, "windows_metrics", progress)
+    progress = run_flushed(spark, run, control, "device_messages", max_files_per_trigger is not None)
+    log = tables.stream_path(log_path)
+    rows_read = (
+        readings.accepted_readings(spark.read.schema(tables.schema_of("device_messages")).parquet(log), TYPED).count()
+        + spark.read.schema(tables.schema_of("device_messages")).parquet(control).count()
+    )
+    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/windows", "readings"),
+                     open_state_rows(spark, f"{out}/checkpoints/windows"))
+    _record(spark, out, "windows_metrics", progress, late)
     return spark.read.schema("window_start timestamp, readings bigint").parquet(f"{out}/windows")
 
 
@@ -222,14 +266,18 @@ def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_latene
                               ["latitud", "longitud", "aceleracion"])
         rows = kept.select(
             F.col("window.start").alias("window_start"), "seq", "ts", "nombre", "latitud", "longitud",
-            "aceleracion",
+            "aceleracion", "_rows",
         )
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/first")
-        return run_available_now(writer, f"{out}/checkpoints/first")
-
-    write_flush_row(spark, control, "device_readings")
-    progress = run()
-    _record(spark, out, "first_metrics", progress)
+        return run_available_now(writer, f"{out}/checkpoints/first", conf=STRICT_LATENESS)
+
+    progress = run_flushed(spark, run, control, "device_readings", max_files_per_trigger is not None)
+    schema = tables.schema_of("device_readings")
+    rows_read = (spark.read.schema(schema).parquet(tables.stream_path(path)).count()
+                 + spark.read.schema(schema).parquet(control).count())
+    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/first", "_rows"),
+                     open_state_rows(spark, f"{out}/checkpoints/first"))
+    _record(spark, out, "first_metrics", progress, late)
     schema = ("window_start timestamp, seq bigint, ts timestamp, nombre string, latitud double, "
               "longitud double, aceleracion double")
     return spark.read.schema(schema).parquet(f"{out}/first")
@@ -255,7 +303,7 @@ def distinct_by_device_stream(spark: SparkSession, tables_dir: str, allowed_late
         F.col("window.start").alias("window_start"), "nombre", "message_id", "latitud", "longitud", "aceleracion"
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/distinct")
-    progress = run_available_now(writer, f"{out}/checkpoints/distinct")
+    progress = run_available_now(writer, f"{out}/checkpoints/distinct", conf=STRICT_LATENESS)
     _record(spark, out, "distinct_metrics", progress)
     schema = ("window_start timestamp, nombre string, message_id bigint, latitud double, longitud double, "
               "aceleracion double")

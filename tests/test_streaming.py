@@ -48,7 +48,7 @@ def test_late_rows_and_restart(spark, scratch):
     _append(spark, inbox, [(9, 200, "tarde"), (10, 1550, "")])
     second = _window_names(run_snapshot_stream(spark, inbox, out, "typed", 0, flush=False))
     assert second == first
-    metrics = spark.read.parquet(f"{out}/metrics").agg(F.sum("dropped_late_rows")).first()[0]
+    metrics = spark.read.parquet(f"{out}/metrics").agg(F.max("late_rows_total")).first()[0]
     assert metrics == 1
     # Step 3: a far-future row closes the window at 1500; its own window stays open.
     _append(spark, inbox, [(11, 10000, "__flush__")])
@@ -139,3 +139,44 @@ def test_current_markers_ignore_older_late_snapshots(spark, odd, scratch):
     whole.exceptAll(top).write.mode("append").parquet(inbox)
     after = streaming.current_markers_stream(spark, odd, out_dir=out, feed_path=inbox).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
+
+
+def _arrival_batches(spark, folder, inbox, parts):
+    """Write the log as ``parts`` files in arrival order; return the rows of each file."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    rows = sorted(pq.read_table(os.path.join(folder, "device_messages.parquet")).to_pylist(),
+                  key=lambda m: (m["arrival_ts"], m["message_id"]))
+    size = -(-len(rows) // parts)
+    batches = [rows[i:i + size] for i in range(0, len(rows), size)]
+    for i, chunk in enumerate(batches):
+        data = [(m["message_id"], m["publish_ts"], m["arrival_ts"], m["value"]) for m in chunk]
+        spark.createDataFrame(data, MSG_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+    return batches
+
+
+def test_windows_close_once_across_batches(spark, odd, scratch):
+    import brute
+
+    inbox = f"{scratch}/inbox"
+    batches = _arrival_batches(spark, odd, inbox, 5)
+    counts, watermark = {}, None
+    for chunk in batches:
+        accepted = [m for m in chunk if brute.parse_heartbeat(m["value"], "typed") is not None]
+        for m in accepted:
+            w = brute.floor_window(m["publish_ts"], 500)
+            if watermark is not None and w + 500_000 <= watermark:
+                continue  # behind the watermark of earlier batches: dropped
+            counts[w] = counts.get(w, 0) + 1
+        if accepted:
+            top = max(brute.micros(m["publish_ts"]) for m in accepted)
+            watermark = top if watermark is None else max(watermark, top)
+    got = streaming.finalize_windows(spark, odd, out_dir=f"{scratch}/out", log_path=inbox, max_files_per_trigger=1)
+    assert {r.us: r.readings for r in got.select(F.unix_micros("window_start").alias("us"), "readings").collect()} \
+        == counts
+    dropped = spark.read.parquet(f"{scratch}/out/metrics").agg(F.max("late_rows_total")).first()[0]
+    kept = sum(counts.values())
+    total = sum(1 for chunk in batches for m in chunk if brute.parse_heartbeat(m["value"], "typed") is not None)
+    assert dropped == total - kept > 0
