@@ -36,12 +36,3 @@ def window_start(ts: Column | str, length_ms: int, offset_ms: int = 0) -> Column
 def window_end(start: Column | str, length_ms: int) -> Column:
     """End (excluded) of the window starting at ``start``."""
     return F.timestamp_micros(F.unix_micros(col_of(start)) + F.lit(length_ms * 1000))
-
-
-def with_window(df, ts: str, length_ms: int, offset_ms: int = 0, start: str = "window_start",
-                end: str | None = "window_end"):
-    """Add the window start (and optionally end) columns of ``ts`` to ``df``."""
-    out = df.withColumn(start, window_start(ts, length_ms, offset_ms))
-    if end:
-        out = out.withColumn(end, window_end(start, length_ms))
-    return out

@@ -27,12 +27,6 @@ WINDOW_START = "window_start"
 WINDOW_END = "window_end"
 
 
-def assign_windows(df: DataFrame, ts: str, length_ms: int, offset_ms: int = 0) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` for fixed windows of ``ts``."""
-    return df.withColumn(WINDOW_START, window_start(ts, length_ms, offset_ms)).withColumn(
-        WINDOW_END, window_end(WINDOW_START, length_ms)
-    )
-
 
 def first_per_window(
     df: DataFrame, ts: str, tiebreak: str, length_ms: int, key: str = "nombre", offset_ms: int = 0

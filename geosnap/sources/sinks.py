@@ -34,11 +34,6 @@ def write_table(
     return path
 
 
-def read_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read back a folder written by :func:`write_table`."""
-    return spark.read.format(fmt).load(path)
-
-
 def publish(messages: DataFrame, folder: str, key: str = "window_start", value: str = "value") -> str:
     """Publish one message per row (``key``, ``value`` text) to ``folder``.
 
