@@ -154,3 +154,36 @@ def sharded_snapshots(
     kept = first_per_window(readings, ts, tiebreak, length_ms).withColumn("shard", shard_of("nombre", shards))
     collected = collect_features(kept, reading_feature(typed), [ts, tiebreak], extra_keys=["shard"])
     return snapshot_rows(collected, length_ms, extra_keys=["shard"])
+
+
+def presence_gaps(present: DataFrame, key: str, length_ms: int, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Runs of windows in which a key was absent between two windows where it was present.
+
+    ``present`` holds one row per (``window_start``, key). Returns key,
+    gap_start (the first missing window), gap_end (the window where the key
+    reappears) and missing_windows. The scan along each key's windows runs in
+    two levels, by (key, time chunk): a window over the small chunk table
+    gives each chunk the key's last window before it, and ``lag`` inside each
+    chunk finishes the scan, so a key present in every window never fills one
+    task.
+    """
+    step = length_ms * 1000
+    chunked = present.select(
+        key, WINDOW_START, F.floor(F.unix_micros(WINDOW_START) / F.lit(chunk_ms * 1000)).cast("bigint").alias("_chunk")
+    )
+    per_chunk = chunked.groupBy(key, "_chunk").agg(F.max(WINDOW_START).alias("_last"))
+    carried = per_chunk.select(
+        key, "_chunk", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_before_chunk")
+    )
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(WINDOW_START)
+    scanned = chunked.join(carried, [key, "_chunk"]).withColumn(
+        "_prev", F.coalesce(F.lag(WINDOW_START).over(in_chunk), F.col("_before_chunk"))
+    )
+    distance = F.unix_micros(WINDOW_START) - F.unix_micros("_prev")
+    gaps = scanned.where(distance > F.lit(step))
+    return gaps.select(
+        key,
+        F.timestamp_micros(F.unix_micros("_prev") + F.lit(step)).alias("gap_start"),
+        F.col(WINDOW_START).alias("gap_end"),
+        (distance / F.lit(step) - F.lit(1)).cast("bigint").alias("missing_windows"),
+    )

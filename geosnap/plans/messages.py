@@ -214,6 +214,18 @@ def sharded_snapshots(spark: SparkSession, tables_dir: str, shards: int = 16) ->
     ).select("window_start", "shard", "geojson")
 
 
+def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the map lost a device: runs of 500 ms windows without it between two with it.
+
+    From the typed snapshots (accepted messages, publish-time windows): per
+    device name, each gap's first missing window, the window where the device
+    reappears, and the number of windows it was missing. Names compare exactly.
+    """
+    acc = _accepted(spark, tables_dir, TYPED)
+    present = acc.select(window_start("publish_ts", TYPED_WINDOW_MS).alias("window_start"), "nombre").distinct()
+    return snapshots.presence_gaps(present, "nombre", TYPED_WINDOW_MS)
+
+
 def arrival_buffers(spark: SparkSession, tables_dir: str, length_ms: int = LENIENT_BUFFER_MS,
                     offset_ms: int = 0) -> DataFrame:
     """Every stored message with the arrival buffer it falls in."""

@@ -270,3 +270,30 @@ def test_any_snapshot_names_match_the_window_names(spark, odd):
     got = {w: sorted(f["properties"]["nombre"] for f in feats)
            for w, feats in _spark_snapshots(messages.snapshots_typed_any(spark, odd)).items()}
     assert got == {w: sorted(v) for w, v in names.items()}
+
+
+def test_snapshot_gaps_match_brute_force(spark, odd):
+    present = {}
+    for m in _messages_rows(odd):
+        p = brute.parse_heartbeat(m["value"], "typed")
+        if p is not None:
+            present.setdefault(p[0], set()).add(brute.floor_window(m["publish_ts"], 500))
+    expected = []
+    for name, windows in present.items():
+        ordered = sorted(windows)
+        for a, b in zip(ordered, ordered[1:]):
+            if b - a > 500_000:
+                expected.append((name, a + 500_000, b, (b - a) // 500_000 - 1))
+    got = messages.snapshot_gaps(spark, odd).select(
+        "nombre", F.unix_micros("gap_start"), F.unix_micros("gap_end"), "missing_windows"
+    )
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    assert expected
+
+
+def test_gaps_across_many_chunk_boundaries(spark, odd):
+    pairs = messages.window_device_features_typed(spark, odd).select("window_start", "nombre")
+    coarse = snap_ops.presence_gaps(pairs, "nombre", 500)
+    fine = snap_ops.presence_gaps(pairs, "nombre", 500, chunk_ms=5_000)
+    assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
+    assert fine.count() > 0
