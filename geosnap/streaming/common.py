@@ -107,15 +107,21 @@ def ensure_folder(spark: SparkSession, path: str, table: str) -> None:
     spark.createDataFrame([], tables.schema_of(table)).write.mode("append").parquet(path)
 
 
-def run_flushed(spark: SparkSession, run, control_dir: str, table: str, rate_limited: bool) -> list[dict]:
+def run_flushed(spark: SparkSession, run, control_dir: str, table: str, rate_limited: bool,
+                flush: bool = True) -> list[dict]:
     """Run a windowed job over a finite input so that every real window closes.
 
+    With ``flush`` False the job just runs (a scheduled incremental run: the
+    newest windows stay open until later data moves the watermark).
+
     Without a rate limit the whole input is one micro-batch, so the flush row
     is written first and read with the data (one run). With a rate limit the
     input spans several batches; the flush row must not arrive before them,
     so the job runs, the row is written, and the job resumes from its
     checkpoint.
     """
+    if not flush:
+        return run()
     if not rate_limited:
         write_flush_row(spark, control_dir, table)
         return run()

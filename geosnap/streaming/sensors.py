@@ -254,7 +254,7 @@ def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, al
 
 def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 600_000,
                               out_dir: str | None = None, events_path: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, flush: bool = True) -> DataFrame:
     """The 50 ms heartbeat readings produced continuously from the event stream.
 
     A far-future event in a control folder moves the watermark past every
@@ -272,7 +272,7 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
         writer = beats.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/readings"))
         return run_available_now(writer, f"{out}/checkpoints/readings")
 
-    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None)
+    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None, flush)
     schema = ("session_id string, ts timestamp, nombre string, latitud double, longitud double, "
               "aceleracion double, batch_id bigint")
     return spark.read.schema(schema).parquet(f"{out}/readings").drop(sinks.BATCH_ID)

@@ -180,3 +180,16 @@ def test_windows_close_once_across_batches(spark, odd, scratch):
     kept = sum(counts.values())
     total = sum(1 for chunk in batches for m in chunk if brute.parse_heartbeat(m["value"], "typed") is not None)
     assert dropped == total - kept > 0
+
+
+def test_scheduled_runs_resume_then_flush(spark, odd, scratch):
+    inbox, out = f"{scratch}/inbox", f"{scratch}/out"
+    batches = _arrival_batches(spark, odd, f"{scratch}/all", 2)
+    first = [(m["message_id"], m["publish_ts"], m["arrival_ts"], m["value"]) for m in batches[0]]
+    spark.createDataFrame(first, MSG_SCHEMA).write.mode("append").parquet(inbox)
+    run_snapshot_stream(spark, inbox, out, "typed", 3_600_000, flush=False)
+    second = [(m["message_id"], m["publish_ts"], m["arrival_ts"], m["value"]) for m in batches[1]]
+    spark.createDataFrame(second, MSG_SCHEMA).write.mode("append").parquet(inbox)
+    run_snapshot_stream(spark, inbox, out, "typed", 3_600_000, flush=False)
+    final = run_snapshot_stream(spark, inbox, out, "typed", 3_600_000, flush=True)
+    assert _snap_map(final) == _snap_map(messages.snapshots_typed(spark, odd, out_dir=f"{scratch}/batch"))
