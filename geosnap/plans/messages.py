@@ -24,7 +24,7 @@ from geosnap.functions.windows import LENIENT_BUFFER_MS, TYPED_WINDOW_MS, window
 from geosnap.functions.markers import marker_columns
 from geosnap.operators import dedup, lateness, readings, snapshots
 from geosnap.operators.backfill import backfill_window_range, merge_by_window, publish_range_filter
-from geosnap.session import run_dir
+from geosnap.session import run_dir, shared_dir
 from geosnap.sources import sinks, tables
 
 # Reference SQL (DuckDB, tables registered as views by name).
@@ -260,6 +260,7 @@ def late_messages(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int
     The accepted keys are checkpointed (in the shared checkpoint folder) so the
     log is parsed once, although the scan reads them three times.
     """
+    shared_dir(spark)
     acc = readings.accepted_readings(_log(spark, tables_dir), TYPED).select("message_id", "publish_ts", "arrival_ts")
     return lateness.late_rows(acc.checkpoint(eager=True), allowed_lateness_ms, TYPED_WINDOW_MS)
 

@@ -55,17 +55,23 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    When the session names none, geosnap uses a ``geosnap`` folder inside the
+    session's warehouse folder (where Spark keeps its own tables, shared on a
+    cluster) and makes it the checkpoint folder too, so ``checkpoint()``
+    works. It never falls back to a machine-local temporary folder.
+    """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "geosnap jobs write to the shared folder named by spark.checkpoint.dir; "
-            "set it on the session (or call sparkContext.setCheckpointDir)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = f"{warehouse.rstrip('/')}/geosnap-shared"
+        spark.conf.set(CHECKPOINT_DIR_CONF, path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

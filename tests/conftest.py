@@ -30,7 +30,6 @@ def data_dir(name: str) -> str:
 def spark():
     from geosnap.session import build_session
 
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = build_session(
         "local[4]",
@@ -38,11 +37,15 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
-            "spark.checkpoint.dir": scratch,
             "spark.sql.session.timeZone": "UTC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Only where the environment names no shared folder: a fresh one for this test run.
+        scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
 
