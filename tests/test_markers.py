@@ -76,3 +76,19 @@ def test_radius_is_linear_between_stops(spark, a):
     df = spark.createDataFrame([(a,)], "aceleracion double")
     r = df.select(marker_radius("aceleracion").alias("r")).first().r
     assert math.isclose(r, 10 + min(max(a / 10, 0), 80))
+
+
+@pytest.mark.parametrize("typed", [True, False])
+def test_encoded_features_match_brute_force(spark, odd, typed):
+    import json
+
+    rows = pq.read_table(os.path.join(odd, "device_readings.parquet")).to_pylist()
+    job = readings.encode_geojson_typed if typed else readings.encode_geojson_lenient
+    got = sorted((r.seq, json.dumps(json.loads(r.geojson), sort_keys=True)) for r in job(spark, odd).collect())
+    expected = sorted(
+        (r["seq"], json.dumps(brute.feature(r["longitud"], r["latitud"], r["nombre"], r["aceleracion"], typed),
+                              sort_keys=True))
+        for r in rows
+        if all(v is None or math.isfinite(v) for v in (r["latitud"], r["longitud"], r["aceleracion"]))
+    )
+    assert got == expected
