@@ -68,7 +68,7 @@ def test_marker_label_one_row_per_exact_name(spark, odd):
                                                 columns=["nombre"]).to_pylist()}
     got = readings.marker_label_job(spark, odd).collect()
     assert sorted(r.nombre for r in got) == sorted(names)
-    assert all(r.label == r.nombre.upper() for r in got if r.nombre.isascii())
+    assert all(r.label == r.nombre.upper() for r in got)
 
 
 @pytest.mark.parametrize("a", [1e-300, 799.9999999, 899.99999, 123.456])
