@@ -193,3 +193,25 @@ def test_scheduled_runs_resume_then_flush(spark, odd, scratch):
     run_snapshot_stream(spark, inbox, out, "typed", 3_600_000, flush=False)
     final = run_snapshot_stream(spark, inbox, out, "typed", 3_600_000, flush=True)
     assert _snap_map(final) == _snap_map(messages.snapshots_typed(spark, odd, out_dir=f"{scratch}/batch"))
+
+
+def test_heartbeats_across_batches_equal_batch(spark, odd, scratch):
+    import os
+
+    import pyarrow.parquet as pq
+
+    events = pq.read_table(os.path.join(odd, "sensor_events.parquet")).to_pylist()
+    schema = ("session_id string, seq bigint, ts timestamp, kind string, nombre string, latitud double, "
+              "longitud double, x double, y double, z double")
+    cols = ["session_id", "seq", "ts", "kind", "nombre", "latitud", "longitud", "x", "y", "z"]
+    inbox = f"{scratch}/events"
+    size = -(-len(events) // 4)
+    for i in range(0, len(events), size):  # stored order, late-stored rows included
+        chunk = [tuple(e[c] for c in cols) for e in events[i:i + size]]
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(inbox)
+    streamed = streaming.heartbeat_readings_stream(spark, odd, allowed_lateness_ms=3_600_000,
+                                                   out_dir=f"{scratch}/out", events_path=inbox,
+                                                   max_files_per_trigger=1)
+    batch = sensors.heartbeat_readings(spark, odd, out_dir=f"{scratch}/batch")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
