@@ -20,8 +20,8 @@ fit one task:
 
 ``resample_heartbeat`` then lists the ticks ``connect + k * P`` inside each
 event's span with ``sequence`` and explodes them, so the work is
-proportional to the output. Repeated rows (same ``seq``) share a chunk and sit
-next to each other, and are dropped with ``lag`` in the same pass.
+proportional to the output. Stored copies of an event (same ``seq``) are
+collapsed first with a map-side-combined ``dropDuplicates``.
 """
 
 from __future__ import annotations
@@ -80,12 +80,11 @@ def session_states(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataF
     """
     if chunk_ms <= 0:
         raise ValueError("chunk length must be positive")
-    updates = _updates(events, chunk_ms)
-    joined = updates.join(_chunk_table(updates), ["session_id", "_chunk"])
+    # Stored copies (equal seq) collapse map-side first, so a heavily repeated event
+    # never fills one partition of the scan.
+    updates = _updates(events.dropDuplicates(["session_id", "seq"]), chunk_ms)
+    distinct = updates.join(_chunk_table(updates), ["session_id", "_chunk"])
     in_chunk = Window.partitionBy("session_id", "_chunk").orderBy("ts", "seq")
-    distinct = joined.withColumn("_prev_seq", F.lag("seq").over(in_chunk)).where(
-        F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
-    )
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return distinct.select(
         "session_id",

@@ -131,3 +131,14 @@ def test_long_idle_span_gives_every_tick(spark):
     ticks = sorted(r.t for r in got.select(F.unix_micros("ts").alias("t")).collect())
     assert ticks == sorted(t for _, t, *_ in expected)
     assert len(ticks) == 600_000 // 50 - 1
+
+
+def test_heavily_repeated_event_changes_nothing(spark):
+    # Made-up storage retries: one motion event stored 5000 times.
+    events = spark.createDataFrame(X5 + [X5[4]] * 5000, SCHEMA).repartition(8)
+    got = sensors.resample_heartbeat(events, 50).orderBy("ts").collect()
+    assert [(r.ts.replace(tzinfo=dt.timezone.utc), r.aceleracion) for r in got] == [
+        (at(70), 3.0), (at(120), 9.0), (at(170), 0.0)
+    ]
+    plan = sensors.hold_last_values(events)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan or "PartialMerge" in plan or "partial" in plan
