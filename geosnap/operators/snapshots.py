@@ -37,7 +37,7 @@ def first_per_window(
 
 
 def any_per_window(df: DataFrame, ts: str, length_ms: int, key: str = "nombre", offset_ms: int = 0) -> DataFrame:
-    """Per window and ``key``, any one whole row (the reference's deduplication)."""
+    """Per window and ``key``, any one whole row (the cheapest deduplication; which row survives is open)."""
     windowed = df.withColumn(WINDOW_START, window_start(ts, length_ms, offset_ms))
     return keep_any(windowed, [WINDOW_START, key])
 
