@@ -23,7 +23,7 @@ def at(ms):
 
 
 # Invented sensor events of two page loads.
-X5 = [
+TWO_PAGE_LOADS = [
     ("s1", 1, at(0), "motion", None, None, None, 1.0, 2.0, 2.0),
     ("s1", 2, at(20), "connect", "ana", None, None, None, None, None),
     ("s1", 3, at(90), "gps", None, 4.5, -74.0, None, None, None),
@@ -36,7 +36,7 @@ X5 = [
 
 
 def test_heartbeat_fixture(spark):
-    events = spark.createDataFrame(X5 + [X5[3]], SCHEMA)  # one stored copy of an event
+    events = spark.createDataFrame(TWO_PAGE_LOADS + [TWO_PAGE_LOADS[3]], SCHEMA)  # one stored copy of an event
     got = sensors.resample_heartbeat(events, 50).orderBy("ts").collect()
     assert [(r.ts.replace(tzinfo=dt.timezone.utc), r.nombre, r.latitud, r.longitud, r.aceleracion) for r in got] == [
         (at(70), "ana", None, None, 3.0),
@@ -46,7 +46,7 @@ def test_heartbeat_fixture(spark):
 
 
 def test_hold_last_values_one_row_per_event(spark):
-    events = spark.createDataFrame(X5 + [X5[0]], SCHEMA)
+    events = spark.createDataFrame(TWO_PAGE_LOADS + [TWO_PAGE_LOADS[0]], SCHEMA)
     states = sensors.hold_last_values(events).where(F.col("session_id") == "s1").orderBy("ts", "seq").collect()
     assert [r.seq for r in states] == [1, 2, 3, 4, 5, 6, 7]
     assert states[0].aceleracion == 3.0 and states[0].nombre is None
@@ -135,7 +135,7 @@ def test_long_idle_span_gives_every_tick(spark):
 
 def test_heavily_repeated_event_changes_nothing(spark):
     # Made-up storage retries: one motion event stored 5000 times.
-    events = spark.createDataFrame(X5 + [X5[4]] * 5000, SCHEMA).repartition(8)
+    events = spark.createDataFrame(TWO_PAGE_LOADS + [TWO_PAGE_LOADS[4]] * 5000, SCHEMA).repartition(8)
     got = sensors.resample_heartbeat(events, 50).orderBy("ts").collect()
     assert [(r.ts.replace(tzinfo=dt.timezone.utc), r.aceleracion) for r in got] == [
         (at(70), 3.0), (at(120), 9.0), (at(170), 0.0)

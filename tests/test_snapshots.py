@@ -22,7 +22,7 @@ def at(ms: int) -> dt.datetime:
 
 
 # Invented readings covering window edges, first-wins, case and empty names.
-X1 = [
+EDGE_READINGS = [
     (1, 0, "ana", 4.5, -74.0, 0.0),
     (2, 50, "ana", 4.5, -74.0, 300.0),
     (3, 100, "luis", 4.75, -74.25, 50.0),
@@ -34,8 +34,8 @@ X1 = [
 ]
 
 
-def _x1(spark):
-    rows = [(s, at(ms), n, la, lo, a) for s, ms, n, la, lo, a in X1]
+def _edge_readings(spark):
+    rows = [(s, at(ms), n, la, lo, a) for s, ms, n, la, lo, a in EDGE_READINGS]
     return spark.createDataFrame(rows, "seq bigint, ts timestamp, nombre string, latitud double, longitud double, "
                                        "aceleracion double")
 
@@ -50,15 +50,15 @@ def _window_seqs(df, length_ms, offset_ms=0):
 
 
 def test_typed_windows_fixed(spark):
-    assert _window_seqs(_x1(spark), 500) == {0: [1, 3, 5], 500: [6, 7], 1500: [8]}
+    assert _window_seqs(_edge_readings(spark), 500) == {0: [1, 3, 5], 500: [6, 7], 1500: [8]}
 
 
 def test_lenient_buffers_fixed(spark):
-    assert _window_seqs(_x1(spark), 300) == {0: [1, 3], 300: [4, 5, 6, 7], 1500: [8]}
+    assert _window_seqs(_edge_readings(spark), 300) == {0: [1, 3], 300: [4, 5, 6, 7], 1500: [8]}
 
 
 def test_typed_snapshot_wire_form(spark):
-    snaps = snap_ops.snapshots(_x1(spark), "ts", "seq", 500, typed=True)
+    snaps = snap_ops.snapshots(_edge_readings(spark), "ts", "seq", 500, typed=True)
     got = {r.window_start.replace(tzinfo=dt.timezone.utc): json.loads(r.geojson) for r in snaps.collect()}
     assert got[at(500)] == {
         "type": "FeatureCollection",
@@ -72,7 +72,7 @@ def test_typed_snapshot_wire_form(spark):
 
 
 def test_lenient_feature_leaves_nulls_out(spark):
-    snaps = snap_ops.snapshots(_x1(spark), "ts", "seq", 300, typed=False)
+    snaps = snap_ops.snapshots(_edge_readings(spark), "ts", "seq", 300, typed=False)
     got = {r.window_start.replace(tzinfo=dt.timezone.utc): json.loads(r.geojson) for r in snaps.collect()}
     eva = got[at(300)]["features"][-1]
     assert eva == {"type": "Feature", "geometry": {"coordinates": [None, None], "type": "Point"},
