@@ -68,6 +68,25 @@ def json_object(text: Column) -> Column:
     return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
 
 
+def strict_json(text: Column) -> Column:
+    """True when the text is exactly one strict JSON value (white space around it allowed).
+
+    Spark's parser stops after the first complete value, so text after it is
+    checked here: an object, array or string must end the trimmed text with
+    its closing character, and a number, boolean or null must be one token.
+    """
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
+    value = F.try_parse_json(text)
+    first, last = trimmed.substr(1, 1), F.substring(trimmed, -1, 1)
+    closes = (
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', (last == '"') & (F.length(trimmed) > 1))
+        .otherwise(~trimmed.rlike("[ \\t\\n\\r]"))
+    )
+    return F.coalesce(value.isNotNull() & closes, F.lit(False))
+
+
 def json_field(obj: Column, key: str) -> Column:
     """One field of a parsed object as a variant; SQL null when the key is missing."""
     return F.try_variant_get(obj, f"$.{key}", "variant")

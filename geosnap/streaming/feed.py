@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geosnap.functions.parsing import strict_json
 from geosnap.operators import feed as feed_ops
 from geosnap.session import configure, run_dir
 from geosnap.sources import sinks, tables
@@ -48,7 +49,7 @@ def fan_out_stream(spark: SparkSession, tables_dir: str, sink_names: Sequence[st
     paths = {name: f"{out}/sinks/{name}" for name in sink_names}
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        ok = F.try_parse_json("value").isNotNull()
+        ok = strict_json(F.col("value"))
         sinks.write_batch(batch.where(~ok), batch_id, f"{out}/rejects")
         sinks.fan_out(batch.where(ok).select("message_id", "arrival_ts", "value"), paths, batch_id)
 

@@ -100,3 +100,16 @@ def test_reject_laws(spark, odd):
         for r in pq.read_table(os.path.join(odd, "device_messages.parquet"), columns=["value"]).to_pylist()
     )
     assert per_profile["typed"] == expected
+
+
+def test_strict_json_rejects_trailing_text(spark):
+    from geosnap.functions.parsing import strict_json
+
+    # Made-up texts: valid values, and values followed by extra text.
+    cases = {'{"a":1}': True, ' [1,2] ': True, '"x"': True, "12.5": True, "null": True, "true": True,
+             '{"a":1} x': False, "[1] 2": False, '"x" y': False, "1 2": False,
+             "": False, "{bad": False, "NaN": False, "'a'": False}
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    got = {r.value: r.ok for r in df.select("value", strict_json(F.col("value")).alias("ok")).collect()}
+    for text, ok in cases.items():
+        assert got[text] == ok, text
