@@ -1,9 +1,10 @@
 """Streaming device state and heartbeats from phone sensor events.
 
 ``device_state_stream`` keeps, per session, the last non-null value of each
-field by ``(ts, seq)``. "Last by an order" is an ordinary aggregate
-(``max_by``), so events stored out of order need no special handling and the
-state lives in Spark's state store.
+field by ``(ts, seq)``. "Last by an order" is an ordinary aggregate (``max``
+over a (ts, seq, value) struct), so events stored out of order need no
+special handling; grouping by activity span (``session_window``) lets the
+state of finished spans be dropped.
 
 ``heartbeat_readings_stream`` must emit a tick only when no event at or
 before it can still arrive, i.e. once the watermark (largest event time
@@ -29,7 +30,13 @@ from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensi
 from geosnap.functions.windows import HEARTBEAT_PERIOD_MS
 from geosnap.session import run_dir, ship_package
 from geosnap.sources import sinks, tables
-from geosnap.streaming.common import ensure_folder, run_available_now, run_flushed, source_with_control
+from geosnap.streaming.common import (
+    STRICT_LATENESS,
+    ensure_folder,
+    run_available_now,
+    run_flushed,
+    source_with_control,
+)
 
 STATE_FIELDS = ["nombre", "latitud", "longitud", "aceleracion"]
 
@@ -49,43 +56,63 @@ def _updates(events: DataFrame) -> DataFrame:
     )
 
 
+def _latest(value: F.Column) -> F.Column:
+    """The latest non-null value with its order: max over (ts, seq, value) of rows that set it."""
+    return F.max(F.when(value.isNotNull(), F.struct("ts", "seq", value.alias("value"))))
+
+
 def device_state(events: DataFrame) -> DataFrame:
     """Per session: its (ts, seq)-largest event and each field's last non-null value."""
     u = _updates(events)
-    order = F.struct("ts", "seq")
-    aggs = [F.max(order).alias("_last")]
-    for f in STATE_FIELDS:
-        value = F.col(f"u_{f}")
-        aggs.append(F.max_by(value, F.when(value.isNotNull(), order)).alias(f))
-    return u.groupBy("session_id").agg(*aggs).select(
+    aggs = [F.max(F.struct("ts", "seq")).alias("_last")]
+    aggs += [_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS]
+    return _final_states(u.groupBy("session_id").agg(*aggs))
+
+
+def _final_states(parts: DataFrame) -> DataFrame:
+    return parts.select(
         "session_id",
         F.col("_last.seq").alias("last_seq"),
         F.col("_last.ts").alias("last_ts"),
-        *STATE_FIELDS,
+        *[F.col(f"_f_{f}.value").alias(f) for f in STATE_FIELDS],
     )
 
 
 def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        events_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                        events_path: str | None = None, max_files_per_trigger: int | None = None,
+                        allowed_lateness_ms: int = 3_600_000, idle_gap_ms: int = 3_600_000,
+                        flush: bool = True) -> DataFrame:
     """Maintain each session's device state from the event stream; return the final states.
 
-    The aggregation runs in update mode: each batch writes the sessions it
-    changed, keyed by batch id; the current table is, per session, the row of
-    its latest batch.
+    State stays bounded: events are grouped per session into activity spans
+    (``session_window`` with ``idle_gap_ms``), and a span's state is emitted
+    and dropped once the watermark passes its end. Each field keeps its latest
+    non-null value together with its (ts, seq), so the spans of one session
+    merge exactly in the current-state table: per field, the value with the
+    largest (ts, seq). Events later than ``allowed_lateness_ms`` behind the
+    newest event may be lost.
     """
     out = out_dir or run_dir(spark, "device_state_stream")
     path = events_path or tables.table_path(tables_dir, "sensor_events")
-    stream = tables.stream_table(spark, "", "sensor_events", max_files_per_trigger, path=path)
-    writer = device_state(stream).writeStream.outputMode("update").foreachBatch(
-        sinks.batch_writer(f"{out}/updates")
+    control = f"{out}/control"
+    ensure_folder(spark, control, "sensor_events")
+
+    def run() -> list[dict]:
+        source = source_with_control(spark, path, "sensor_events", control, max_files_per_trigger)
+        u = _updates(source).withWatermark("ts", f"{int(allowed_lateness_ms)} milliseconds")
+        spans = u.groupBy("session_id", F.session_window("ts", f"{int(idle_gap_ms)} milliseconds")).agg(
+            F.max(F.struct("ts", "seq")).alias("_last"),
+            *[_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS],
+        ).drop("session_window")
+        writer = spans.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/spans"))
+        return run_available_now(writer, f"{out}/checkpoints/state", conf=STRICT_LATENESS)
+
+    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None, flush)
+    spans = spark.read.parquet(f"{out}/spans").drop(sinks.BATCH_ID)
+    merged = spans.groupBy("session_id").agg(
+        F.max("_last").alias("_last"), *[F.max(f"_f_{f}").alias(f"_f_{f}") for f in STATE_FIELDS]
     )
-    run_available_now(writer, f"{out}/checkpoints/state")
-    schema = ("session_id string, last_seq bigint, last_ts timestamp, nombre string, latitud double, "
-              "longitud double, aceleracion double, batch_id bigint")
-    updates = spark.read.schema(schema).parquet(f"{out}/updates")
-    cols = ["last_seq", "last_ts", *STATE_FIELDS]
-    latest = updates.groupBy("session_id").agg(F.max(F.struct(sinks.BATCH_ID, *cols)).alias("_u"))
-    return latest.select("session_id", *[F.col(f"_u.{c}").alias(c) for c in cols])
+    return _final_states(merged)
 
 
 # ---------------------------------------------------------------------------

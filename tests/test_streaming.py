@@ -215,3 +215,14 @@ def test_heartbeats_across_batches_equal_batch(spark, odd, scratch):
     batch = sensors.heartbeat_readings(spark, odd, out_dir=f"{scratch}/batch")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+    states = streaming.device_state_stream(spark, odd, out_dir=f"{scratch}/state", events_path=inbox,
+                                           max_files_per_trigger=1, idle_gap_ms=20_000)
+    last = (
+        sensors.hold_last_values(spark, odd)
+        .groupBy("session_id")
+        .agg(F.max(F.struct("ts", "seq", "nombre", "latitud", "longitud", "aceleracion")).alias("l"))
+        .select("session_id", F.col("l.seq").alias("last_seq"), F.col("l.ts").alias("last_ts"),
+                "l.nombre", "l.latitud", "l.longitud", "l.aceleracion")
+    )
+    assert states.exceptAll(last).count() == 0 and last.exceptAll(states).count() == 0
