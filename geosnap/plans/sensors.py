@@ -63,6 +63,25 @@ WHERE k_lo <= k_hi
 """
 
 
+SESSION_SUMMARY_SQL = """
+WITH e AS (SELECT * FROM sensor_events WHERE kind IN ('motion', 'gps', 'connect', 'end')),
+s AS (
+  SELECT session_id, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT seq) AS events,
+         arg_min(ts, (ts, seq)) FILTER (WHERE kind = 'connect') AS connect_ts,
+         arg_min(nombre, (ts, seq)) FILTER (WHERE kind = 'connect') AS nombre,
+         coalesce(bool_or(kind = 'gps' AND latitud IS NOT NULL), false) AS has_position,
+         bool_or(kind = 'motion') AS has_motion,
+         bool_or(kind = 'end') AS ended
+  FROM e GROUP BY session_id
+)
+SELECT session_id, nombre, first_ts, connect_ts, last_ts, events,
+       coalesce(greatest(ceil((epoch_us(last_ts) - epoch_us(connect_ts)) / 50000.0) - 1, 0), 0)::BIGINT
+           AS heartbeats,
+       has_position, has_motion, ended
+FROM s
+"""
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.sensor_events(spark, tables_dir)
 
