@@ -297,3 +297,16 @@ def test_gaps_across_many_chunk_boundaries(spark, odd):
     fine = snap_ops.presence_gaps(pairs, "nombre", 500, chunk_ms=5_000)
     assert coarse.exceptAll(fine).count() == 0 and fine.exceptAll(coarse).count() == 0
     assert fine.count() > 0
+
+
+@pytest.mark.parametrize("length_ms,offset_ms", [(300, 120), (1000, 0), (7, 3)])
+def test_buffers_with_any_length_and_offset(spark, odd, length_ms, offset_ms):
+    got = messages.arrival_buffers(spark, odd, length_ms=length_ms, offset_ms=offset_ms).select(
+        "message_id", F.unix_micros("arrival_ts"), F.unix_micros("buffer_start"), F.unix_micros("buffer_end")
+    )
+    expected = []
+    for m in _messages_rows(odd):
+        start = brute.floor_window(m["arrival_ts"], length_ms, offset_ms)
+        expected.append((m["message_id"], brute.micros(m["arrival_ts"]), start, start + length_ms * 1000))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+    assert all(s <= a < e for _, a, s, e in expected)
