@@ -40,7 +40,7 @@ STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"
 
 
 def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                      conf: dict[str, str] | None = None) -> list[dict]:
+                      conf: dict[str, str] | None = None, spark: SparkSession | None = None) -> list[dict]:
     """Run a query over everything available now, from ``checkpoint``; return its progress.
 
     ``conf`` holds settings for this query only: they are applied while it
@@ -49,7 +49,7 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | Non
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    spark = SparkSession.getActiveSession()
+    spark = spark or SparkSession.getActiveSession()
     saved = {}
     if conf and spark is not None:
         for key, value in conf.items():

@@ -105,7 +105,7 @@ def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
             *[_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS],
         ).drop("session_window")
         writer = spans.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/spans"))
-        return run_available_now(writer, f"{out}/checkpoints/state", conf=STRICT_LATENESS)
+        return run_available_now(writer, f"{out}/checkpoints/state", conf=STRICT_LATENESS, spark=spark)
 
     run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None, flush)
     spans = spark.read.parquet(f"{out}/spans").drop(sinks.BATCH_ID)

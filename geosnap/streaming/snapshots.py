@@ -184,7 +184,7 @@ def run_snapshot_stream(
     kept = windowed_first(accepted.unionByName(control_rows), ts, tiebreak, length, lateness_ms,
                           ["latitud", "longitud", "aceleracion"])
     writer = kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile))
-    progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS)
+    progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS, spark=spark)
     rows_read = (
         spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/parsed").where(F.col("status") == "accepted").count()
         + spark.read.schema(ACCEPTED_SCHEMA).parquet(control).count()
@@ -244,7 +244,7 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
             F.col("window.start").alias("window_start"), "readings"
         )
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
-        return run_available_now(writer, f"{out}/checkpoints/windows", conf=STRICT_LATENESS)
+        return run_available_now(writer, f"{out}/checkpoints/windows", conf=STRICT_LATENESS, spark=spark)
 
     progress = run_flushed(spark, run, control, "device_messages", max_files_per_trigger is not None, flush)
     log = tables.stream_path(log_path)
@@ -276,7 +276,7 @@ def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_latene
             "aceleracion", "_rows",
         )
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/first")
-        return run_available_now(writer, f"{out}/checkpoints/first", conf=STRICT_LATENESS)
+        return run_available_now(writer, f"{out}/checkpoints/first", conf=STRICT_LATENESS, spark=spark)
 
     progress = run_flushed(spark, run, control, "device_readings", max_files_per_trigger is not None, flush)
     schema = tables.schema_of("device_readings")
@@ -310,7 +310,7 @@ def distinct_by_device_stream(spark: SparkSession, tables_dir: str, allowed_late
         F.col("window.start").alias("window_start"), "nombre", "message_id", "latitud", "longitud", "aceleracion"
     )
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/distinct")
-    progress = run_available_now(writer, f"{out}/checkpoints/distinct", conf=STRICT_LATENESS)
+    progress = run_available_now(writer, f"{out}/checkpoints/distinct", conf=STRICT_LATENESS, spark=spark)
     _record(spark, out, "distinct_metrics", progress)
     schema = ("window_start timestamp, nombre string, message_id bigint, latitud double, longitud double, "
               "aceleracion double")
