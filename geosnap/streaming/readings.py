@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from geosnap.functions import geojson
@@ -27,9 +28,13 @@ def ingest_readings_stream(spark: SparkSession, tables_dir: str, out_dir: str |
     ok = geojson.encodable(*NUMBERS)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.where(~ok), batch_id, f"{out}/rejects")
-        sinks.write_batch(batch.where(ok).select("seq", "ts", heartbeat_value().alias("value")), batch_id,
-                          f"{out}/message_log")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sinks.write_batch(batch.where(~ok), batch_id, f"{out}/rejects")
+            sinks.write_batch(batch.where(ok).select("seq", "ts", heartbeat_value().alias("value")), batch_id,
+                              f"{out}/message_log")
+        finally:
+            batch.unpersist()
 
     run_available_now(stream.writeStream.foreachBatch(ingest), f"{out}/checkpoints/ingest")
     schema = "seq bigint, ts timestamp, value string, batch_id bigint"

@@ -17,6 +17,7 @@ query, late rows are judged against everything read in earlier batches
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,27 +76,43 @@ def closed_window_snapshots(kept: DataFrame, profile: str) -> DataFrame:
     """
     ts, tiebreak, _, typed = STREAM_CLOCKS[profile]
     item = F.struct(ts, tiebreak, reading_feature(typed).alias("feature"))
-    collected = kept.groupBy("window").agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    collected = kept.groupBy("window_start", "window_end").agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return collected.select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        "window_end",
         geojson.to_geojson(geojson.feature_collection(F.col("_items.feature"))).alias("geojson"),
     )
 
 
+SNAPSHOTS_SCHEMA = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
+
+
 def _snapshot_sink(out: str, profile: str):
     log = profile == LENIENT
 
-    def write(kept: DataFrame, batch_id: int) -> None:
-        batch = closed_window_snapshots(kept, profile)
-        sinks.write_batch(kept.groupBy("window").agg(F.sum("_rows").alias("rows")).select(
-            F.col("window.start").alias("window_start"), "rows"), batch_id, f"{out}/window_rows")
-        sinks.write_batch(batch, batch_id, f"{out}/snapshots")
-        sinks.write_batch(batch.select("window_start", F.col("geojson").alias("value")), batch_id,
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Several outputs come from one micro-batch: compute it once (as plain columns).
+        kept = batch.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            *[c for c in batch.columns if c != "window"],
+        )
+        kept.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = kept.groupBy("window_start").agg(F.sum("_rows").alias("rows"))
+            sinks.write_batch(rows, batch_id, f"{out}/window_rows")
+            sinks.write_batch(closed_window_snapshots(kept, profile), batch_id, f"{out}/snapshots")
+        finally:
+            kept.unpersist()
+        written = (
+            batch.sparkSession.read.schema(SNAPSHOTS_SCHEMA).parquet(f"{out}/snapshots")
+            .where(F.col(sinks.BATCH_ID) == batch_id)
+        )
+        sinks.write_batch(written.select("window_start", F.col("geojson").alias("value")), batch_id,
                           f"{out}/published")
         if log:
-            sinks.write_batch(batch.withColumn("emitted_at", F.current_timestamp()), batch_id,
-                              f"{out}/snapshot_log")
+            sinks.write_batch(written.drop(sinks.BATCH_ID).withColumn("emitted_at", F.current_timestamp()),
+                              batch_id, f"{out}/snapshot_log")
 
     return write
 
@@ -192,8 +209,7 @@ def run_snapshot_stream(
     late = late_rows(rows_read, _emitted_rows(spark, f"{out}/window_rows", "rows"),
                      open_state_rows(spark, f"{out}/checkpoints/snapshots"))
     _record(spark, out, "snapshots_metrics", progress, late)
-    schema = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
+    return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
 
 
 def snapshots_typed_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0,
