@@ -147,7 +147,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
         F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("vector", lambda v: v != 0)
     same = ["label", "vector"]
     classes = rows.where(usable).groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     own = classes.select("id", "vector", "copies").withColumn("one", F.lit(1))
@@ -169,7 +169,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) ->
     result = rows.join(found, same, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
-    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

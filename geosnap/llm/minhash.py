@@ -160,7 +160,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     Documents are linked when 100 x common shingles >= threshold x all shingles
     of the two. ``component_id`` is the smallest doc_id reachable over links,
     ``kept`` marks the document that stands for its component. Null and empty
-    texts are linked with nothing. Other columns are ignored.
+    texts are linked with nothing, and so are documents without an id, which are
+    kept unless a document with an id has the same shingles. Other columns are
+    ignored.
 
     Documents with equal sets are one class, compared once. Groups of
     near-copies of any size are cut into blocks that tasks compare in pairs.
@@ -168,7 +170,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = docs.mapInArrow(_sign, _SIGNED).checkpoint()
     same = ["set_a", "set_b", "n_shingles"]
-    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id")).checkpoint()
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id")).checkpoint()
     own = signed.join(classes.select("id"), F.col("doc_id") == F.col("id"))
 
     keys = own.select("id", F.explode("bands").alias("band"))
@@ -187,7 +189,8 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     component = joined.select(*same, F.coalesce("component", "id").alias("component_id"))
     result = signed.select("doc_id", *same).join(component, same, "left")
     result = result.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    return result.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return result.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

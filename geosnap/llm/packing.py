@@ -83,7 +83,7 @@ def _source_slots(source: np.ndarray, least_bins: int) -> np.ndarray:
 def _pack(capacity: int) -> Callable[[pa.Table], pa.Table]:
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
-        doc, size = shard["doc_id"].to_numpy(), shard["n_words"].to_numpy()
+        size = shard["n_words"].to_numpy()
         source = shard["source"].combine_chunks().dictionary_encode()
         source = source.indices.fill_null(-1).to_numpy(zero_copy_only=False)
         _, cluster, copies = np.unique(shard["cluster"].to_numpy(), return_inverse=True, return_counts=True)
@@ -95,14 +95,14 @@ def _pack(capacity: int) -> Callable[[pa.Table], pa.Table]:
         rest = size - full * capacity
         slots = _source_slots(source, max(1, -(-int(rest.sum()) // capacity)))
         bins, offsets = best_fit(rest, slots, numbers[cluster], capacity)
-        rows = np.repeat(np.arange(len(doc)), full + 1)
+        rows = np.repeat(np.arange(len(size)), full + 1)
         piece = np.arange(len(rows)) - np.repeat(np.cumsum(full + 1) - full - 1, full + 1)
         last = piece == full[rows]
-        shared = f"{shard['shard'][0].as_py()}-" if len(shard) else ""
-        names = [f"{shared}{bins[r]}" if end else f"{shared}{doc[r]}.{p}" for r, p, end in zip(rows, piece, last)]
+        number = shard["shard"][0].as_py()
+        names = [f"{number}-{bins[r]}" if end else f"{number}-{r}.{p}" for r, p, end in zip(rows, piece, last)]
         return pa.table(
             {
-                "doc_id": doc[rows],
+                "doc_id": shard["doc_id"].take(pa.array(rows)),
                 "piece": piece.astype(np.int32),
                 "bin_id": names,
                 "position": np.where(last, offsets[rows], 0).astype(np.int32),

@@ -19,12 +19,13 @@ all texts makes no task larger than the rest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geosnap.llm.common import table
 from geosnap.llm.hashing import SPACE, U64, Words, text_bytes, words
@@ -130,7 +131,7 @@ def _send_windows(window: int, owners: int) -> Callable[[pa.Table, pa.Table], pa
         entries = np.empty(len(hashes), _FIRST)
         entries["hash"] = hashes
         text = np.searchsorted(found.first, start[some][first], side="right") - 1
-        entries["doc_id"] = chunk["doc_id"].to_numpy()[text]
+        entries["doc_id"] = chunk["doc_id"].fill_null(2**63 - 1).to_numpy()[text]
         return _parcels(hashes % U64(owners), entries, number)
 
     return send
@@ -151,8 +152,6 @@ def _cut_out(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Remove the words of all windows that start earlier, in the chunk or elsewhere."""
 
     def cut(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        if not chunk.num_rows:
-            return pa.table({"doc_id": np.zeros(0, np.int64), "n_words": np.zeros(0, np.int64), "n_removed": np.zeros(0, np.int64), "kept": pa.array([], pa.string())})
         chunk, found = _texts(chunk)
         hashes, start = found.windows(window)
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
@@ -173,6 +172,7 @@ def _cut_out(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         return pa.table(
             {
                 "doc_id": chunk["doc_id"],
+                **({"carried": chunk["carried"]} if "carried" in chunk.column_names else {}),
                 "n_words": found.counts,
                 "n_removed": np.diff(np.append(0, np.cumsum(removed))[found.first]),
                 "kept": [raw[s:e].decode() for s, e in zip(bounds, bounds[1:])],
@@ -182,16 +182,19 @@ def _cut_out(window: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return cut
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every word covered by a ``window``-word sequence that also starts earlier in the corpus.
 
-    Earlier means in a document of smaller doc_id, or before in the same one.
-    ``docs`` has (doc_id, text) with unique ids; other columns are ignored.
-    Windows lie within one text, may overlap, and are judged on the texts as
-    given. Returns doc_id, n_words, n_removed and kept: the text without these
-    words and the white space behind them. Null texts count as empty.
+    Earlier means in a document of smaller doc_id (null: the largest), or
+    before in the same one; of rows with equal ids and texts, one counts as
+    earlier. Windows lie within one text, may overlap, and are judged on the
+    texts as given. ``docs`` has (doc_id, text). Returns doc_id, n_words,
+    n_removed and kept: the text without these words and the white space behind
+    them. Null texts count as empty. The columns named in ``carry`` are returned
+    unchanged as the fields of ``carried``; others are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *carried)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = int(size // CHUNK_BYTES) + 1
     chunked = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
@@ -200,9 +203,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     hits = probes.groupBy("owner").applyInArrow(_look_up, _REPLY)
     windows = texts.cogroup(hits.groupBy("chunk")).applyInArrow(_send_windows(window, chunks), _PARCEL)
     earlier = windows.groupBy("owner").applyInArrow(_find_first, _REPLY)
-    return texts.cogroup(earlier.groupBy("chunk")).applyInArrow(
-        _cut_out(window), "doc_id long, n_words long, n_removed long, kept string"
-    )
+    result = StructType([f for f in docs.schema if f.name != "text"])
+    result = result.add("n_words", "long").add("n_removed", "long").add("kept", "string")
+    return texts.cogroup(earlier.groupBy("chunk")).applyInArrow(_cut_out(window), result)
 
 
 def joined_words(texts: pa.Array) -> pa.Array:

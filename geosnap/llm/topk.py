@@ -29,14 +29,14 @@ _RESULT = "query_id long, vec_id long, score long"
 def integer_terms(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 1024) -> DataFrame:
     """(vec_id, terms): each component x as floor(scale * x), in double precision.
 
-    Rows whose vector is null, or holds a null, non-finite or (scaled) over
+    Rows without an id, and rows whose vector is null, or holds a null, non-finite or (scaled) over
     2**53 large component, are left out: they have no exact integer form.
     """
     x = F.transform(F.col(vector_col), lambda v: F.floor(v.cast("double") * scale).cast("long"))
     exact = F.forall(
         F.col(vector_col), lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double") * scale) < float(2**53))
     )
-    return vectors.where(F.col(vector_col).isNotNull() & exact).select(F.col(id_col).alias("vec_id"), x.alias("terms"))
+    return vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & exact).select(F.col(id_col).alias("vec_id"), x.alias("terms"))
 
 
 def _rows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
