@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geosnap.session import shared_dir, ship_package
 
 #: Texts are handled in slices of about this many bytes, which bounds the hashing arrays of a Python worker.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

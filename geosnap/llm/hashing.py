@@ -16,6 +16,8 @@ import pyarrow as pa
 
 U64 = np.uint64
 _BASE = U64(0x9E3779B97F4A7C55)
+#: Bytes hashed at once when words are hashed, which bounds the arrays in use.
+PIECE_BYTES = 1 << 19
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(20).integers(1, 2**64, 256, dtype=U64)
@@ -112,5 +114,11 @@ def words(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACE)
     before, here = inside[:-1], inside[1:]
     starts = np.flatnonzero((here == 1) & ((before == 0) | edge))
     ends = np.flatnonzero((before == 1) & ((here == 0) | edge))
-    codes = rolling((LOWER_CODES if lower else BYTE_CODES)[raw], starts, ends)
+    table = LOWER_CODES if lower else BYTE_CODES
+    codes = np.empty(len(starts), U64)
+    cuts = np.searchsorted(starts, np.arange(0, len(raw) + PIECE_BYTES, PIECE_BYTES))
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            low = starts[a]
+            codes[a:b] = rolling(table[raw[low : ends[b - 1]]], starts[a:b] - low, ends[a:b] - low)
     return Words(raw, codes, starts, ends, np.searchsorted(starts, at))
