@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from geosnap.llm.common import table
-from geosnap.llm.hashing import SPACE, U64, Words, text_bytes, words
+from geosnap.llm.hashing import U64, Words, text_bytes, words
 
 WINDOW = 20
 #: Bytes of text in a chunk, and in the texts whose probes one task compares.
@@ -208,22 +208,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, carry: Seque
     return texts.cogroup(earlier.groupBy("chunk")).applyInArrow(_cut_out(window), result)
 
 
-def joined_words(texts: pa.Array) -> pa.Array:
-    """The words of each text, joined by one space."""
-    raw, at = text_bytes(texts)
-    found = words(texts)
-    stays = ~SPACE[raw]
-    # The byte behind a word stays, as a space, where another word of the text follows.
-    number = np.arange(len(found.codes))
-    followed = number + 1 < found.first[np.searchsorted(found.first, number, side="right")]
-    stays[found.ends[followed]] = True
-    joined = np.where(SPACE[raw], np.uint8(0x20), raw)[stays].tobytes()
-    bounds = np.append(0, np.cumsum(stays))[at]
-    return pa.array([joined[s:e].decode() for s, e in zip(bounds, bounds[1:])], pa.string())
-
-
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words seen before, as counts and a digest."""
     cut = remove_repeated_passages(table(spark, tables_dir, "documents"))
-    digest = F.sha2(F.arrow_udf(joined_words, "string")("kept").cast("binary"), 256).alias("kept_sha256")
-    return cut.select("doc_id", "n_words", "n_removed", digest)
+    joined = F.trim(F.regexp_replace("kept", "[ \\t-\\r]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(joined.cast("binary"), 256).alias("kept_sha256"))
