@@ -6,7 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A string holding one finite decimal number, e.g. "19.43", "-0.5", "1e3".
-DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
+# An integer as JSON writes it.
+INTEGER_TEXT = "^-?[0-9]+\\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -24,7 +26,3 @@ def json_number_type(type_name: Column) -> Column:
         "DECIMAL("
     )
 
-
-def json_integer_type(type_name: Column) -> Column:
-    """True when a ``schema_of_variant`` type name is a JSON integer."""
-    return type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | type_name.rlike("^DECIMAL\\([0-9]+,0\\)$")

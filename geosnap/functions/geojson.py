@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from geosnap.functions.common import DECIMAL_TEXT, col_of, is_finite, json_number_type
-from geosnap.functions.parsing import json_object
+from geosnap.functions.parsing import whole_object, wrapped_json
 
 FEATURE_TYPE = "Feature"
 POINT_TYPE = "Point"
@@ -124,12 +124,15 @@ def _checked_feature(e: Column) -> Column:
     )
 
 
-def checked_features(text: Column | str) -> Column:
+def checked_features(text: Column | str, wrapped: Column | None = None) -> Column:
     """Every feature of a snapshot text with its ``ok`` flag, or null when ``features`` is no array.
 
     Returns ``array<struct<ok, nombre, longitud, latitud, aceleracion>>``.
+    ``wrapped`` is the text's ``parsing.wrapped_json`` where a column has it.
     """
-    feats = F.try_variant_get(json_object(col_of(text)), "$.features", "array<variant>")
+    text = col_of(text)
+    parsed = whole_object(wrapped_json(text) if wrapped is None else wrapped, text)
+    feats = F.try_variant_get(parsed, "$.features", "array<variant>")
     return F.transform(feats, _checked_feature)
 
 

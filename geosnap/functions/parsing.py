@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geosnap.functions.common import DECIMAL_TEXT, is_finite, json_integer_type, json_number_type
+from geosnap.functions.common import DECIMAL_TEXT, INTEGER_TEXT, is_finite, json_number_type
 
 # JSON white space: space, tab, line feed and carriage return.
 JSON_WHITESPACE = " \t\n\r"
@@ -56,35 +56,36 @@ def check_profile(profile: str) -> str:
     return profile
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as a variant when it is one JSON object, else null.
+def wrapped_json(text: Column) -> Column:
+    """The text parsed inside an array, before a hash of itself; see :func:`whole_json`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def whole_json(wrapped: Column, text: Column) -> Column:
+    """The text as a variant when it is exactly one strict JSON value, else null.
+
+    Spark's parser stops after the first complete value. Text behind it would
+    stand between the value and the hash, or hide the hash, so a value that is
+    followed directly by the hash is all there is. ``wrapped`` is
+    :func:`wrapped_json` of the text, best computed in a projection of its own.
 
     Needs ``spark.sql.variant.allowDuplicateKeys=true`` (see ``geosnap.session``)
     so that a repeated key keeps its last value instead of failing the parse.
-    The text must start with '{' and end with '}' apart from JSON white space,
-    which rules out scalars, arrays and trailing garbage.
     """
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(text))
+    alone = (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def strict_json(text: Column) -> Column:
-    """True when the text is exactly one strict JSON value (white space around it allowed).
+def whole_object(wrapped: Column, text: Column) -> Column:
+    """As :func:`whole_json`, for a text that is one JSON object."""
+    return F.when(F.btrim(text, F.lit(JSON_WHITESPACE)).startswith("{"), whole_json(wrapped, text))
 
-    Spark's parser stops after the first complete value, so text after it is
-    checked here: an object, array or string must end the trimmed text with
-    its closing character, and a number, boolean or null must be one token.
-    """
-    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    value = F.try_parse_json(text)
-    first, last = trimmed.substr(1, 1), F.substring(trimmed, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(trimmed) > 1))
-        .otherwise(~trimmed.rlike("[ \\t\\n\\r]"))
-    )
-    return F.coalesce(value.isNotNull() & closes, F.lit(False))
+
+def strict_json(text: Column) -> Column:
+    """True when the text is exactly one strict JSON value (white space around it allowed)."""
+    return whole_json(wrapped_json(text), text).isNotNull()
 
 
 def json_field(obj: Column, key: str) -> Column:
@@ -103,9 +104,16 @@ def number_value(field: Column, kind: Column) -> Column:
     )
 
 
-def name_value(field: Column, kind: Column) -> Column:
-    """The field as a name: a JSON string as is, an integer as its digits, else null."""
-    return F.when((kind == "STRING") | json_integer_type(kind), F.try_variant_get(field, "$", "string"))
+def name_value(text: Column, field: Column, kind: Column) -> Column:
+    """The field as a name: a JSON string as is, an integer as its digits, else null.
+
+    A number's digits are taken from the message ``text``, so an integer of any
+    length is kept whole and ``7.0`` is no integer.
+    """
+    digits = F.from_json(text, f"{NAME_FIELD} string").getField(NAME_FIELD)
+    return F.when(kind == "STRING", F.try_variant_get(field, "$", "string")).when(
+        json_number_type(kind) & digits.rlike(INTEGER_TEXT), digits
+    )
 
 
 def _c(stage: str, key: str) -> Column:
@@ -121,10 +129,11 @@ def with_parsed_fields(df: DataFrame, value: str = "value") -> DataFrame:
     plain expressions over these columns (:func:`reject_reason`,
     :func:`reading_value`); :func:`drop_parsed_fields` removes them.
     """
-    staged = df.withColumn("_pjson", json_object(F.col(value)))
+    staged = df.withColumn("_pwrapped", wrapped_json(F.col(value)))
+    staged = staged.withColumn("_pjson", whole_object(F.col("_pwrapped"), F.col(value)))
     staged = staged.withColumns({f"_pf_{k}": json_field(F.col("_pjson"), k) for k in READING_FIELDS})
     staged = staged.withColumns({f"_pt_{k}": F.schema_of_variant(_c("f", k)) for k in READING_FIELDS})
-    values = {"_pv_nombre": name_value(_c("f", NAME_FIELD), _c("t", NAME_FIELD))}
+    values = {"_pv_nombre": name_value(F.col(value), _c("f", NAME_FIELD), _c("t", NAME_FIELD))}
     for k in NUMBER_FIELDS:
         values[f"_pv_{k}"] = number_value(_c("f", k), _c("t", k))
     for k in READING_FIELDS:

@@ -45,12 +45,12 @@ FROM device_readings
 
 MARKER_COLOR_SQL = """
 WITH v AS (
-  SELECT seq, aceleracion, least(greatest(aceleracion / 10.0, 0.0), 90.0) AS v
+  SELECT seq, aceleracion, least(greatest(aceleracion, 0.0), 900.0) AS v
   FROM device_readings
 ), seg AS (
-  SELECT *, least(floor(v / 10.0), 8)::INTEGER AS i FROM v
+  SELECT *, least(floor(v / 100), 8)::INTEGER AS i FROM v
 ), stops AS (
-  SELECT *, (v - 10.0 * i) / 10.0 AS t,
+  SELECT *, v - 100 * i AS t,
          [115, 129, 144, 160, 177, 188, 205, 218, 228, 255] AS r,
          [252, 227, 199, 171, 141, 121, 90, 68, 50, 0] AS g
   FROM seg
@@ -58,8 +58,8 @@ WITH v AS (
 SELECT seq, aceleracion,
        CASE WHEN aceleracion IS NULL OR isnan(aceleracion) THEN NULL
             ELSE printf('#%02x%02x%02x',
-                        floor(r[i + 1] + (r[i + 2] - r[i + 1]) * t + 0.5)::INTEGER,
-                        floor(g[i + 1] + (g[i + 2] - g[i + 1]) * t + 0.5)::INTEGER,
+                        floor((r[i + 1] * 100 + (r[i + 2] - r[i + 1]) * t + 50) / 100)::INTEGER,
+                        floor((g[i + 1] * 100 + (g[i + 2] - g[i + 1]) * t + 50) / 100)::INTEGER,
                         0) END AS color,
        0.8::DOUBLE AS opacity
 FROM stops

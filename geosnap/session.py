@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import tempfile
 import uuid
 import zipfile
 
@@ -85,23 +86,17 @@ SHIPPED_CONF = "spark.geosnap.shippedPackage"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the geosnap package importable by Python workers (for the pandas operators).
+    """Make the geosnap package importable by Python workers (for the Python operators).
 
-    On a cluster geosnap is normally installed on every executor. When it is
-    not, and the shared folder is reachable as a file path, the package is
-    zipped into the shared folder once per application and added with
-    ``addPyFile``.
+    On a cluster geosnap is normally installed on every executor. In case it is
+    not, a zip of the package is added with ``addPyFile`` once per application;
+    Spark sends it from the driver to every executor, wherever the shared folder is.
     """
     if spark.conf.get(SHIPPED_CONF, "false") == "true":
         return
-    root = shared_dir(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(local, "geosnap", "pyfiles")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"geosnap-{uuid.uuid4().hex[:12]}.zip")
+    # The driver serves the file for as long as the application runs.
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="geosnap-")), f"geosnap-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:

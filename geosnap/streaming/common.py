@@ -46,6 +46,8 @@ def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | Non
     ``conf`` holds settings for this query only: they are applied while it
     starts (a query keeps the settings it started with) and then restored.
     """
+    # Keep the progress of every batch of the run, not only of the last hundred.
+    conf = {"spark.sql.streaming.numRecentProgressUpdates": "1000000"} | (conf or {})
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)

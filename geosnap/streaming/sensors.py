@@ -2,9 +2,8 @@
 
 ``device_state_stream`` keeps, per session, the last non-null value of each
 field by ``(ts, seq)``. "Last by an order" is an ordinary aggregate (``max``
-over a (ts, seq, value) struct), so events stored out of order need no
-special handling; grouping by activity span (``session_window``) lets the
-state of finished spans be dropped.
+over a (ts, seq, value) struct), so every batch is reduced on its own and
+events stored out of order need no special handling.
 
 ``heartbeat_readings_stream`` must emit a tick only when no event at or
 before it can still arrive, i.e. once the watermark (largest event time
@@ -31,7 +30,6 @@ from geosnap.functions.windows import HEARTBEAT_PERIOD_MS
 from geosnap.session import run_dir, ship_package
 from geosnap.sources import sinks, tables
 from geosnap.streaming.common import (
-    STRICT_LATENESS,
     ensure_folder,
     run_available_now,
     run_flushed,
@@ -79,37 +77,27 @@ def _final_states(parts: DataFrame) -> DataFrame:
 
 
 def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        events_path: str | None = None, max_files_per_trigger: int | None = None,
-                        allowed_lateness_ms: int = 3_600_000, idle_gap_ms: int = 3_600_000,
-                        flush: bool = True) -> DataFrame:
-    """Maintain each session's device state from the event stream; return the final states.
-
-    State stays bounded: events are grouped per session into activity spans
-    (``session_window`` with ``idle_gap_ms``), and a span's state is emitted
-    and dropped once the watermark passes its end. Each field keeps its latest
-    non-null value together with its (ts, seq), so the spans of one session
-    merge exactly in the current-state table: per field, the value with the
-    largest (ts, seq). Events later than ``allowed_lateness_ms`` behind the
-    newest event may be lost.
+                        events_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Maintain each session's device state from the event stream; return the current states.
+
+    Each batch is reduced to one partial state per session: every field's latest
+    non-null value with its (ts, seq). Partial states are written under their
+    batch's id and merged when read: per field, the value of the largest
+    (ts, seq). So the table is current after every batch, an event counts
+    however late it comes, and the query itself holds no state.
     """
     out = out_dir or run_dir(spark, "device_state_stream")
     path = events_path or tables.table_path(tables_dir, "sensor_events")
-    control = f"{out}/control"
-    ensure_folder(spark, control, "sensor_events")
+    source = tables.stream_table(spark, "", "sensor_events", max_files_per_trigger, path=path)
 
-    def run() -> list[dict]:
-        source = source_with_control(spark, path, "sensor_events", control, max_files_per_trigger)
-        u = _updates(source).withWatermark("ts", f"{int(allowed_lateness_ms)} milliseconds")
-        spans = u.groupBy("session_id", F.session_window("ts", f"{int(idle_gap_ms)} milliseconds")).agg(
-            F.max(F.struct("ts", "seq")).alias("_last"),
-            *[_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS],
-        ).drop("session_window")
-        writer = spans.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/spans"))
-        return run_available_now(writer, f"{out}/checkpoints/state", conf=STRICT_LATENESS, spark=spark)
-
-    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None, flush)
-    spans = spark.read.parquet(f"{out}/spans").drop(sinks.BATCH_ID)
-    merged = spans.groupBy("session_id").agg(
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = [_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS]
+        parts = _updates(batch).groupBy("session_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), *latest)
+        sinks.write_batch(parts, batch_id, f"{out}/states")
+
+    run_available_now(source.writeStream.foreachBatch(reduce_batch), f"{out}/checkpoints/state")
+    parts = spark.read.parquet(f"{out}/states").drop(sinks.BATCH_ID)
+    merged = parts.groupBy("session_id").agg(
         F.max("_last").alias("_last"), *[F.max(f"_f_{f}").alias(f"_f_{f}") for f in STATE_FIELDS]
     )
     return _final_states(merged)
@@ -189,8 +177,16 @@ def _ffill(values: pd.Series, start) -> list:
     return [None if v is None or (isinstance(v, float) and np.isnan(v)) else v for v in filled.tolist()]
 
 
-def heartbeat_step(period_ms: int, idle_timeout_ms: int):
-    """The per-session state function for ``applyInPandasWithState``."""
+#: Ticks handed on at once; a long silence is emitted in pieces.
+TICKS_PER_FRAME = 100_000
+
+
+def heartbeat_step(period_ms: int):
+    """The per-session state function for ``applyInPandasWithState``.
+
+    A session's state is small once its events are applied (connect time, last
+    values, next tick) and is kept, so a session may fall silent for any time.
+    """
     period = period_ms * 1000
 
     def step(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -222,22 +218,14 @@ def heartbeat_step(period_ms: int, idle_timeout_ms: int):
             if len(connects):
                 s["connect_us"] = int(connects["ts_us"].iloc[0])
 
-        out = None
+        first_tick = last_tick = None
         if s["connect_us"] is not None:
-            c, k0 = s["connect_us"], int(s["next_k"])
+            c = s["connect_us"]
             # Ticks c + k*P that are final (<= horizon) and before the latest event seen.
             limit = min(horizon, s["max_us"] - 1)
-            k1 = (limit - c) // period if limit >= c + period else 0
-            if k1 >= k0:
-                ticks = c + period * np.arange(k0, k1 + 1, dtype=np.int64)
-                idx = np.searchsorted(ready_ts, ticks, side="right") - 1
-                cols = {"session_id": session_id, "ts": pd.to_datetime(ticks, unit="us", utc=True)}
-                for f in STATE_FIELDS:
-                    vals = [after[f][i] if i >= 0 else s[f] for i in idx]
-                    cols[f] = vals
-                out = pd.DataFrame(cols)
-                s["next_k"] = k1 + 1
-
+            first_tick, last_tick = int(s["next_k"]), (limit - c) // period if limit >= c + period else 0
+            s["next_k"] = max(first_tick, last_tick + 1)
+        before = {f: s[f] for f in STATE_FIELDS}
         for f in STATE_FIELDS:
             if len(ready):
                 v = after[f][-1]
@@ -245,33 +233,36 @@ def heartbeat_step(period_ms: int, idle_timeout_ms: int):
         s["applied_us"] = max(s["applied_us"], horizon)
         _save_pending(s, rest)
 
-        if horizon > s["max_us"] + idle_timeout_ms * 1000 and not len(rest):
-            state.remove()
-        else:
-            wake = s["max_us"] + idle_timeout_ms * 1000
-            if s["connect_us"] is not None:
-                nxt = s["connect_us"] + period * int(s["next_k"])
-                if nxt < s["max_us"]:
-                    wake = min(wake, nxt)
-            if len(rest):
-                wake = min(wake, int(rest["ts_us"].iloc[0]))
-            state.update(tuple(s[n] for n in STATE_SCHEMA.names))
-            state.setTimeoutTimestamp(max(wake // 1000, state.getCurrentWatermarkMs() + 1))
-        if out is not None:
+        # Wake up when the next tick or event becomes final; with neither, only new events matter.
+        wake = [int(rest["ts_us"].iloc[0])] if len(rest) else []
+        if s["connect_us"] is not None and s["connect_us"] + period * s["next_k"] < s["max_us"]:
+            wake.append(s["connect_us"] + period * s["next_k"])
+        state.update(tuple(s[n] for n in STATE_SCHEMA.names))
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
+
+        if first_tick is None:
+            return
+        for start in range(first_tick, last_tick + 1, TICKS_PER_FRAME):
+            ticks = c + period * np.arange(start, min(start + TICKS_PER_FRAME, last_tick + 1), dtype=np.int64)
+            idx = np.searchsorted(ready_ts, ticks, side="right") - 1
+            cols = {"session_id": session_id, "ts": pd.to_datetime(ticks, unit="us", utc=True)}
+            for f in STATE_FIELDS:
+                cols[f] = [after[f][i] if i >= 0 else before[f] for i in idx]
+            out = pd.DataFrame(cols)
             out["nombre"] = out["nombre"].astype(object)
             yield out[OUTPUT_SCHEMA.names]
 
     return step
 
 
-def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, allowed_lateness_ms: int = 600_000,
-                     idle_timeout_ms: int = 3_600_000) -> DataFrame:
+def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, allowed_lateness_ms: int = 600_000) -> DataFrame:
     """Heartbeat readings from a sensor event stream, each tick emitted once when final."""
     ship_package(events.sparkSession)
     u = _updates(events.where(F.col("kind").isin(*KINDS))).withColumn("ts_us", F.unix_micros("ts"))
     marked = u.withWatermark("ts", f"{int(allowed_lateness_ms)} milliseconds")
     return marked.groupBy("session_id").applyInPandasWithState(
-        heartbeat_step(period_ms, idle_timeout_ms),
+        heartbeat_step(period_ms),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,
         "append",
@@ -281,10 +272,11 @@ def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, al
 
 def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 600_000,
                               out_dir: str | None = None, events_path: str | None = None,
-                              max_files_per_trigger: int | None = None, flush: bool = True) -> DataFrame:
+                              max_files_per_trigger: int | None = None, flush: bool | None = None) -> DataFrame:
     """The 50 ms heartbeat readings produced continuously from the event stream.
 
-    A far-future event in a control folder moves the watermark past every
+    With ``flush`` (by default only where no ``out_dir`` is given, so no later
+    run can follow), a far-future event in a control folder moves the watermark past every
     real tick once the input is read, so each is emitted; returns the
     appended readings table.
     """
@@ -299,7 +291,8 @@ def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_late
         writer = beats.writeStream.outputMode("append").foreachBatch(sinks.batch_writer(f"{out}/readings"))
         return run_available_now(writer, f"{out}/checkpoints/readings")
 
-    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None, flush)
+    run_flushed(spark, run, control, "sensor_events", max_files_per_trigger is not None,
+                out_dir is None if flush is None else flush)
     schema = ("session_id string, ts timestamp, nombre string, latitud double, longitud double, "
               "aceleracion double, batch_id bigint")
     return spark.read.schema(schema).parquet(f"{out}/readings").drop(sinks.BATCH_ID)

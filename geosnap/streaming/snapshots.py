@@ -213,19 +213,22 @@ def run_snapshot_stream(
 
 
 def snapshots_typed_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0,
-                           out_dir: str | None = None, flush: bool = True) -> DataFrame:
+                           out_dir: str | None = None, flush: bool | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The typed snapshot job run continuously over the log, each 500 ms window closed once.
 
-    ``flush`` closes the last windows of a finite replay; pass False for
-    scheduled incremental runs on the same ``out_dir``.
+    ``flush`` closes the last windows of a finite replay, after which the job is
+    finished. By default that happens only without ``out_dir``, where no later
+    run can follow. ``max_files_per_trigger`` bounds the batches that parse the log.
     """
     out = out_dir or run_dir(spark, "snapshots_typed_stream")
     return run_snapshot_stream(spark, tables.table_path(tables_dir, "device_messages"), out, TYPED,
-                               allowed_lateness_ms, flush=flush)
+                               allowed_lateness_ms, max_files_per_trigger, out_dir is None if flush is None else flush)
 
 
 def snapshots_lenient_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             flush: bool = True) -> DataFrame:
+                             flush: bool | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The lenient snapshot job run continuously over the log, with a snapshot log.
 
     Buffers come from the stored arrival time, which is also the read order,
@@ -233,12 +236,12 @@ def snapshots_lenient_stream(spark: SparkSession, tables_dir: str, out_dir: str
     """
     out = out_dir or run_dir(spark, "snapshots_lenient_stream")
     return run_snapshot_stream(spark, tables.table_path(tables_dir, "device_messages"), out, LENIENT, 0,
-                               flush=flush)
+                               max_files_per_trigger, out_dir is None if flush is None else flush)
 
 
 def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0,
                      out_dir: str | None = None, log_path: str | None = None,
-                     max_files_per_trigger: int | None = None, flush: bool = True) -> DataFrame:
+                     max_files_per_trigger: int | None = None, flush: bool | None = None) -> DataFrame:
     """Each 500 ms publish window emitted once when the watermark passes it, with its row count.
 
     Late rows are dropped; their number is appended to the run's ``metrics`` table.
@@ -262,7 +265,8 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
         return run_available_now(writer, f"{out}/checkpoints/windows", conf=STRICT_LATENESS, spark=spark)
 
-    progress = run_flushed(spark, run, control, "device_messages", max_files_per_trigger is not None, flush)
+    progress = run_flushed(spark, run, control, "device_messages", max_files_per_trigger is not None,
+                           out_dir is None if flush is None else flush)
     log = tables.stream_path(log_path)
     rows_read = (
         readings.accepted_readings(spark.read.schema(tables.schema_of("device_messages")).parquet(log), TYPED).count()
@@ -276,7 +280,7 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
 
 def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0,
                             out_dir: str | None = None, readings_path: str | None = None,
-                            max_files_per_trigger: int | None = None, flush: bool = True) -> DataFrame:
+                            max_files_per_trigger: int | None = None, flush: bool | None = None) -> DataFrame:
     """First reading per 500 ms window and name over the readings read as a stream."""
     out = out_dir or run_dir(spark, "first_per_device_stream")
     path = readings_path or tables.table_path(tables_dir, "device_readings")
@@ -294,7 +298,8 @@ def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_latene
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/first")
         return run_available_now(writer, f"{out}/checkpoints/first", conf=STRICT_LATENESS, spark=spark)
 
-    progress = run_flushed(spark, run, control, "device_readings", max_files_per_trigger is not None, flush)
+    progress = run_flushed(spark, run, control, "device_readings", max_files_per_trigger is not None,
+                           out_dir is None if flush is None else flush)
     schema = tables.schema_of("device_readings")
     rows_read = (spark.read.schema(schema).parquet(tables.stream_path(path)).count()
                  + spark.read.schema(schema).parquet(control).count())

@@ -10,9 +10,10 @@ import datetime as dt
 import json
 import math
 import re
+from fractions import Fraction
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-DECIMAL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
+DECIMAL = re.compile(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\Z")
 OBJECT_SHAPE = re.compile(r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$")
 
 
@@ -210,12 +211,12 @@ COLOR_STOPS = ["#73fc00", "#81e300", "#90c700", "#a0ab00", "#b18d00", "#bc7900",
 def color(acc):
     if acc is None or (isinstance(acc, float) and math.isnan(acc)):
         return None
-    v = min(max(acc / 10.0, 0.0), 90.0)
+    v = min(max(Fraction(acc), Fraction(0)), Fraction(900)) / 10
     i = min(int(v // 10), 8)
-    t = (v - 10 * i) / 10.0
+    t = (v - 10 * i) / 10
     lo, hi = COLOR_STOPS[i], COLOR_STOPS[i + 1]
     ch = []
     for j in range(3):
         a, b = int(lo[1 + 2 * j: 3 + 2 * j], 16), int(hi[1 + 2 * j: 3 + 2 * j], 16)
-        ch.append(math.floor(a + (b - a) * t + 0.5))
+        ch.append(math.floor(a + (b - a) * t + Fraction(1, 2)))
     return "#%02x%02x%02x" % tuple(ch)

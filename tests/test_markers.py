@@ -92,3 +92,13 @@ def test_encoded_features_match_brute_force(spark, odd, typed):
         if all(v is None or math.isfinite(v) for v in (r["latitud"], r["longitud"], r["aceleracion"]))
     )
     assert got == expected
+
+
+def test_colour_halves_round_up(spark):
+    from tests import brute
+    from geosnap.functions.markers import marker_color
+
+    scores = [i / 8 for i in range(0, 7400)]
+    rows = spark.createDataFrame([(s,) for s in scores], "a double").select("a", marker_color("a").alias("c")).collect()
+    assert {r.a: r.c for r in rows} == {s: brute.color(s) for s in scores}
+    assert {r.a: r.c for r in rows}[807.0] == "#e62f00"

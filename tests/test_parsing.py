@@ -113,3 +113,22 @@ def test_strict_json_rejects_trailing_text(spark):
     got = {r.value: r.ok for r in df.select("value", strict_json(F.col("value")).alias("ok")).collect()}
     for text, ok in cases.items():
         assert got[text] == ok, text
+
+
+def test_only_one_whole_json_value_is_accepted(spark):
+    # Made-up messages: text behind a value, numbers as names, a line break inside a number.
+    from geosnap.operators.feed import with_features
+    from geosnap.operators.readings import accepted_readings
+
+    long_name = "1234567890" * 4 + "1234"
+    texts = ['{"nombre":"a"}{"nombre":"b"}', '{"nombre":"a"} x}', '{"nombre":7.0}', '{"nombre":%s}' % long_name,
+             '{"nombre":"c","latitud":"4.5\\n"}', ' {"nombre":"d","nombre":"e"} ', '{"nombre":-7}']
+    rows = spark.createDataFrame([(i, None, None, t) for i, t in enumerate(texts)],
+                                 "message_id bigint, publish_ts timestamp, arrival_ts timestamp, value string")
+    for profile in ("typed", "lenient"):
+        found = {r.message_id: r.nombre for r in accepted_readings(rows, profile).collect()}
+        assert found == {3: long_name, 5: "e", 6: "-7"}, profile
+
+    snapshot = '{"type":"FeatureCollection","features":[]}'
+    feed = spark.createDataFrame([(0, snapshot), (1, snapshot + " trailing}")], "message_id bigint, value string")
+    assert [r.message_id for r in with_features(feed).where("_features IS NOT NULL").collect()] == [0]

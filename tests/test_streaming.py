@@ -64,9 +64,9 @@ def _snap_map(df):
 
 
 def test_snapshot_streams_equal_batch(spark, odd, scratch):
-    assert _snap_map(streaming.snapshots_typed_stream(spark, odd, out_dir=f"{scratch}/ts")) == _snap_map(
+    assert _snap_map(streaming.snapshots_typed_stream(spark, odd, out_dir=f"{scratch}/ts", flush=True)) == _snap_map(
         messages.snapshots_typed(spark, odd, out_dir=f"{scratch}/tb"))
-    assert _snap_map(streaming.snapshots_lenient_stream(spark, odd, out_dir=f"{scratch}/ls")) == _snap_map(
+    assert _snap_map(streaming.snapshots_lenient_stream(spark, odd, out_dir=f"{scratch}/ls", flush=True)) == _snap_map(
         messages.snapshots_lenient(spark, odd, out_dir=f"{scratch}/lb"))
 
 
@@ -87,7 +87,7 @@ def test_read_messages_resumes_without_loss_or_repeats(spark, odd, scratch):
 
 
 def test_stateful_streams_equal_batch(spark, odd, scratch):
-    beats_s = streaming.heartbeat_readings_stream(spark, odd, out_dir=f"{scratch}/hs")
+    beats_s = streaming.heartbeat_readings_stream(spark, odd, out_dir=f"{scratch}/hs", flush=True)
     beats_b = sensors.heartbeat_readings(spark, odd, out_dir=f"{scratch}/hb")
     assert beats_s.exceptAll(beats_b).count() == 0 and beats_b.exceptAll(beats_s).count() == 0
 
@@ -101,7 +101,7 @@ def test_stateful_streams_equal_batch(spark, odd, scratch):
     )
     assert state.exceptAll(last).count() == 0 and last.exceptAll(state).count() == 0
 
-    first_s = streaming.first_per_device_stream(spark, odd, allowed_lateness_ms=3_600_000, out_dir=f"{scratch}/fs")
+    first_s = streaming.first_per_device_stream(spark, odd, allowed_lateness_ms=3_600_000, out_dir=f"{scratch}/fs", flush=True)
     first_b = readings.first_per_device(spark, odd)
     assert first_s.exceptAll(first_b).count() == 0 and first_b.exceptAll(first_s).count() == 0
 
@@ -111,7 +111,7 @@ def test_window_streams_equal_batch(spark, odd, scratch):
     pairs_b = messages.distinct_by_device(spark, odd).select("window_start", "nombre")
     assert pairs_s.exceptAll(pairs_b).count() == 0 and pairs_b.exceptAll(pairs_s).count() == 0
 
-    counts = streaming.finalize_windows(spark, odd, out_dir=f"{scratch}/f")
+    counts = streaming.finalize_windows(spark, odd, out_dir=f"{scratch}/f", flush=True)
     flat = messages.window_device_features_typed(spark, odd).select("window_start").distinct()
     assert counts.select("window_start").exceptAll(flat).count() == 0 and flat.exceptAll(
         counts.select("window_start")).count() == 0
@@ -173,7 +173,7 @@ def test_windows_close_once_across_batches(spark, odd, scratch):
         if accepted:
             top = max(brute.micros(m["publish_ts"]) for m in accepted)
             watermark = top if watermark is None else max(watermark, top)
-    got = streaming.finalize_windows(spark, odd, out_dir=f"{scratch}/out", log_path=inbox, max_files_per_trigger=1)
+    got = streaming.finalize_windows(spark, odd, out_dir=f"{scratch}/out", log_path=inbox, max_files_per_trigger=1, flush=True)
     assert {r.us: r.readings for r in got.select(F.unix_micros("window_start").alias("us"), "readings").collect()} \
         == counts
     dropped = spark.read.parquet(f"{scratch}/out/metrics").agg(F.max("late_rows_total")).first()[0]
@@ -211,13 +211,13 @@ def test_heartbeats_across_batches_equal_batch(spark, odd, scratch):
         spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(inbox)
     streamed = streaming.heartbeat_readings_stream(spark, odd, allowed_lateness_ms=3_600_000,
                                                    out_dir=f"{scratch}/out", events_path=inbox,
-                                                   max_files_per_trigger=1)
+                                                   max_files_per_trigger=1, flush=True)
     batch = sensors.heartbeat_readings(spark, odd, out_dir=f"{scratch}/batch")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
     states = streaming.device_state_stream(spark, odd, out_dir=f"{scratch}/state", events_path=inbox,
-                                           max_files_per_trigger=1, idle_gap_ms=20_000)
+                                           max_files_per_trigger=1)
     last = (
         sensors.hold_last_values(spark, odd)
         .groupBy("session_id")
@@ -226,3 +226,38 @@ def test_heartbeats_across_batches_equal_batch(spark, odd, scratch):
                 "l.nombre", "l.latitud", "l.longitud", "l.aceleracion")
     )
     assert states.exceptAll(last).count() == 0 and last.exceptAll(states).count() == 0
+
+
+def test_sessions_survive_a_long_silence(spark, scratch):
+    # Made-up events: session a is silent for 80 minutes while b goes on; a's last event comes two hours late.
+    import datetime as dt
+
+    from geosnap.operators import sensors as sensor_ops
+
+    schema = ("session_id string, seq bigint, ts timestamp, kind string, nombre string, latitud double, "
+              "longitud double, x double, y double, z double")
+    start = dt.datetime(2026, 5, 4, 18, tzinfo=dt.timezone.utc)
+
+    def event(session, seq, minute, kind, nombre=None, x=None):
+        return (session, seq, start + dt.timedelta(minutes=minute), kind, nombre, None, None, x, x, x)
+
+    files = [
+        [event("a", 1, 0, "connect", "ana"), event("a", 2, 0.5, "motion", x=1.0), event("b", 3, 0, "connect", "bo")],
+        [event("b", 4, 40, "motion", x=2.0)],
+        [event("b", 5, 79, "motion", x=3.0)],
+        [event("a", 6, 81, "end"), event("b", 7, 200, "end")],
+        [event("a", 8, 80, "motion", x=5.0)],
+    ]
+    inbox = f"{scratch}/events"
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+    everything = spark.read.schema(schema).parquet(inbox)
+    beats = streaming.heartbeat_readings_stream(spark, "", allowed_lateness_ms=8_000_000, out_dir=f"{scratch}/beats",
+                                                events_path=inbox, max_files_per_trigger=1, flush=True)
+    expected = sensor_ops.resample_heartbeat(everything)
+    assert beats.where("session_id = 'a'").count() == 81 * 60 * 20 - 1
+    assert beats.exceptAll(expected).count() == 0 and expected.exceptAll(beats).count() == 0
+
+    states = streaming.device_state_stream(spark, "", out_dir=f"{scratch}/state", events_path=inbox, max_files_per_trigger=1)
+    found = {r.session_id: (r.last_seq, r.nombre, r.aceleracion) for r in states.collect()}
+    assert found == {"a": (6, "ana", 25.0), "b": (7, "bo", 9.0)}
