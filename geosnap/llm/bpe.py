@@ -6,7 +6,9 @@ decides whether a chunk ends there, so equal passages are cut alike wherever
 they stand. Each distinct chunk is put together once, from words that a worker
 has encoded once. At the joins the words on both sides are encoded together
 again; where that differs from the joined ids, the whole document is encoded
-anew, so the ids always equal those of the tokenizers library.
+anew, so the ids always equal those of the tokenizers library. Vocabularies in
+which white space makes tokens have no such chunks; their texts are encoded
+whole.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ class ReusingEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Words can be encoded apart only if the white space about them makes no tokens.
+        self.apart = self._encode([" a \n b\t"])[0] == sum(self._encode(["a", "b"]), [])
         self._forget()
 
     def _forget(self) -> None:
@@ -81,6 +85,9 @@ class ReusingEncoder:
 
     def encode(self, column: pa.Array) -> pa.ListArray:
         """Token ids of each whole text; null and empty texts have none."""
+        if not self.apart:
+            texts = column.fill_null("").to_pylist()
+            return pa.array(self._encode(texts), pa.list_(pa.int32()))
         found = words(column)
         n = len(found.codes)
         opens = np.zeros(n + 1, bool)

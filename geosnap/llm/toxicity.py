@@ -82,7 +82,7 @@ class ToxicityModel:
     def clause(self, text: str) -> float:
         """Weight of one clause under the composition of the five transducers."""
         threat = target = negation = report = 0
-        matched, factor = 0.0, 1.0
+        insults, threats, factor = 0.0, 0.0, 1.0
         for word in dict.fromkeys(_WORD.findall(text.lower())):  # a repeated word counts once
             weight = self.insult(word)
             kind = "insult" if weight else _CLASSES.get(word, "*")
@@ -91,8 +91,10 @@ class ToxicityModel:
             negation, negated = _NEGATION[negation].get(kind, _NEGATION[negation]["*"])
             report, reported = _REPORT[report].get(kind, _REPORT[report]["*"])
             factor *= addressed * reported
-            matched += negated * (weight + (violence * BUILT_IN_WEIGHT * (target == 1) if kind == "violence" else 0))
-        return matched * factor
+            insults += negated * weight
+            if kind == "violence":
+                threats += negated * violence * BUILT_IN_WEIGHT
+        return (insults + threats * (target == 1)) * factor  # violence without a person in the clause is no threat
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Sum, share per word and strongest of the clause weights of every text of a column."""
