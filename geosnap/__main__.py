@@ -15,10 +15,10 @@ import inspect
 import sys
 
 from geosnap import streaming
-from geosnap.plans import feed, messages, readings, sensors
+from geosnap.plans import feed, messages, readings, reports, sensors
 from geosnap.session import build_session
 
-JOB_MODULES = (messages, readings, feed, sensors, streaming)
+JOB_MODULES = (messages, readings, feed, sensors, reports, streaming)
 
 
 def available_jobs() -> dict:
