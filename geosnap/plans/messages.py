@@ -23,7 +23,14 @@ from geosnap.functions.parsing import LENIENT, TYPED
 from geosnap.functions.windows import LENIENT_BUFFER_MS, TYPED_WINDOW_MS, window_end, window_start
 from geosnap.functions.markers import marker_columns
 from geosnap.operators import dedup, lateness, readings, snapshots
-from geosnap.operators.backfill import backfill_window_range, merge_by_window, publish_range_filter
+from geosnap.operators.backfill import (
+    as_utc,
+    backfill_window_range,
+    merge_by_window,
+    publish_range_filter,
+    read_snapshots,
+    with_day,
+)
 from geosnap.session import run_dir, shared_dir
 from geosnap.sources import sinks, tables
 
@@ -79,7 +86,7 @@ def stage_parsed(messages: DataFrame, profile: str, path: str) -> tuple[DataFram
 
 
 def _snapshot_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: str | None,
-                  log: bool) -> DataFrame:
+                  log: bool, published: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, f"snapshots_{profile}")
     ts, tiebreak, length, typed = PROFILE_CLOCKS[profile]
     accepted, _ = stage_parsed(_log(spark, tables_dir), profile, f"{out}/parsed")
@@ -89,7 +96,7 @@ def _snapshot_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: s
     if log:
         sinks.write_table(written.withColumn("emitted_at", F.current_timestamp()), f"{out}/snapshot_log",
                           mode="append")
-    sinks.publish(written.select("window_start", F.col("geojson").alias("value")), f"{out}/published")
+    sinks.publish(written.select("window_start", F.col("geojson").alias("value")), published or f"{out}/published")
     return written
 
 
@@ -115,12 +122,11 @@ def snapshots_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None
 def publish_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Publish each typed snapshot as one message to ``folder`` and read the folder back.
 
-    The folder is replaced as a whole, so a rerun never writes a snapshot twice.
+    A rerun adds only the snapshots of windows that the folder does not hold yet.
     """
     out = run_dir(spark, "publish_snapshots")
     target = folder or f"{out}/published"
-    snaps = snapshots_typed(spark, tables_dir, out_dir=out)
-    sinks.publish(snaps.select("window_start", F.col("geojson").alias("value")), target)
+    _snapshot_job(spark, tables_dir, TYPED, out, log=False, published=target)
     return spark.read.schema("window_start timestamp, value string").parquet(target)
 
 
@@ -223,7 +229,9 @@ def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     acc = _accepted(spark, tables_dir, TYPED)
     present = acc.select(window_start("publish_ts", TYPED_WINDOW_MS).alias("window_start"), "nombre").distinct()
-    return snapshots.presence_gaps(present, "nombre", TYPED_WINDOW_MS)
+    shared_dir(spark)
+    # The scan reads the windows several times: parse the log once.
+    return snapshots.presence_gaps(present.checkpoint(), "nombre", TYPED_WINDOW_MS)
 
 
 def arrival_buffers(spark: SparkSession, tables_dir: str, length_ms: int = LENIENT_BUFFER_MS,
@@ -285,28 +293,29 @@ def backfill_snapshots(
     start=None,
     end=None,
     out_dir: str | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Rebuild typed snapshots for publish windows starting in ``[start, end)`` and merge them.
-
-    The existing table is the typed snapshots of the rows that arrived before
-    ``cutoff``. The backfill recomputes the range from the full log and
-    merges by ``window_start``: range windows are replaced, inserted or (when
-    they no longer hold an accepted row) deleted; windows outside the range
-    keep their old rows. Without arguments the cutoff is the median arrival
-    time and the range covers the middle half of the log, both derived from
-    the data. Returns the merged table.
+    """Rebuild typed snapshots for publish windows starting in ``[start, end)`` and merge them into a table.
+
+    ``table`` is the folder of an existing snapshots table, partitioned by day.
+    Without it, one is first made of the rows that arrived before ``cutoff``. The
+    range is computed from the full log and merged by ``window_start``: range
+    windows are replaced, inserted or (when they no longer hold an accepted row)
+    deleted; other windows keep their old rows, and days outside the range
+    their files. The cutoff is the middle of the arrival span by default, and
+    the range the middle half of the log. Returns the merged table.
     """
-    out = out_dir or run_dir(spark, "backfill_snapshots")
     msgs = tables.device_messages(spark, tables_dir)
-    if cutoff is None or start is None or end is None:
+    if start is None or end is None or (cutoff is None and table is None):
         cutoff, start, end = backfill_window_range(msgs, cutoff, start, end)
     ts, tiebreak, length, typed = PROFILE_CLOCKS[TYPED]
-    old_rows = msgs.where(F.col("arrival_ts") < F.lit(cutoff).cast("timestamp"))
-    existing = snapshots.snapshots(readings.accepted_readings(old_rows, TYPED), ts, tiebreak, length, typed)
-    sinks.write_table(existing, f"{out}/snapshots")
-    existing = spark.read.schema(existing.schema).parquet(f"{out}/snapshots")
-    fresh_rows = msgs.where(publish_range_filter(start, end, length))
-    fresh = snapshots.snapshots(readings.accepted_readings(fresh_rows, TYPED), ts, tiebreak, length, typed)
-    merged = merge_by_window(existing, fresh, start, end)
-    sinks.write_table(merged, f"{out}/merged")
-    return spark.read.schema(merged.schema).parquet(f"{out}/merged")
+
+    def rebuilt(rows: DataFrame) -> DataFrame:
+        return snapshots.snapshots(readings.accepted_readings(tables.spread(rows), TYPED), ts, tiebreak, length, typed)
+
+    if table is None:
+        table = f"{out_dir or run_dir(spark, 'backfill_snapshots')}/snapshots"
+        old = rebuilt(msgs.where(F.col("arrival_ts") < F.lit(as_utc(cutoff)).cast("timestamp")))
+        sinks.write_table(with_day(old), table, partition_by=["day"])
+    merge_by_window(spark, table, rebuilt(msgs.where(publish_range_filter(start, end, length))), start, end)
+    return read_snapshots(spark, table)

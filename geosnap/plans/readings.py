@@ -75,17 +75,22 @@ def heartbeat_value() -> F.Column:
     return geojson.to_geojson(F.struct("nombre", *NUMBERS))
 
 
-def encode_heartbeats(df: DataFrame, keys: list[str], log_dir: str, rejects_dir: str) -> DataFrame:
-    """Append each encodable row as a heartbeat message to ``log_dir``; quarantine the rest.
+def encode_heartbeats(df: DataFrame, keys: list[str], path: str) -> DataFrame:
+    """Append each row as a heartbeat message to the log table at ``path`` and return the log.
 
-    Rows with NaN or an infinite number cannot be written as JSON; they go to
-    ``rejects_dir`` unchanged. Returns the appended messages.
+    Rows with NaN or an infinite number cannot be written as JSON. They go,
+    unchanged, to the table's partition ``status=rejected``; both parts come from
+    one pass over the rows.
     """
     ok = geojson.encodable(*NUMBERS)
-    messages = df.where(ok).select(*keys, heartbeat_value().alias("value"))
-    sinks.write_table(df.where(~ok), rejects_dir, mode="append")
-    sinks.write_table(messages, log_dir, mode="append")
-    return messages
+    fields = [F.when(~F.col("_ok"), F.col(c)).alias(c) for c in ("nombre", *NUMBERS)]
+    staged = df.withColumn("_ok", ok).select(
+        *keys, F.when(F.col("_ok"), heartbeat_value()).alias("value"), *fields,
+        F.when(F.col("_ok"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+    )
+    sinks.write_table(staged, path, mode="append", partition_by=["status"])
+    log = df.sparkSession.read.schema(staged.schema).parquet(path)
+    return log.where(F.col("status") == "accepted").select(*keys, "value")
 
 
 def ingest_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,8 +99,7 @@ def ingest_readings(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Returns the appended log (seq, ts, value), read back from its folder.
     """
     out = out_dir or run_dir(spark, "ingest_readings")
-    encode_heartbeats(_readings(spark, tables_dir), ["seq", "ts"], f"{out}/message_log", f"{out}/rejects")
-    return spark.read.schema("seq bigint, ts timestamp, value string").parquet(f"{out}/message_log")
+    return encode_heartbeats(_readings(spark, tables_dir), ["seq", "ts"], f"{out}/message_log")
 
 
 def point_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,8 +126,7 @@ def heartbeat_messages(spark: SparkSession, tables_dir: str, out_dir: str | None
     """The JSON heartbeat messages the phones would have sent, appended to the message log."""
     out = out_dir or run_dir(spark, "heartbeat_messages")
     beats = sensors.resample_heartbeat(_events(spark, tables_dir), HEARTBEAT_PERIOD_MS)
-    encode_heartbeats(beats, ["session_id", "ts"], f"{out}/message_log", f"{out}/rejects")
-    return spark.read.schema("session_id string, ts timestamp, value string").parquet(f"{out}/message_log")
+    return encode_heartbeats(beats, ["session_id", "ts"], f"{out}/message_log")
 
 
 def session_summary(spark: SparkSession, tables_dir: str, period_ms: int = HEARTBEAT_PERIOD_MS) -> DataFrame:

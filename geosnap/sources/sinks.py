@@ -2,8 +2,7 @@
 
 Every write goes to a folder the caller names (normally under the shared
 folder of :func:`geosnap.session.run_dir`). Batch writes use Spark's job
-commit, so a folder holds either a whole result or none of it; a rerun with
-``overwrite`` replaces it, so nothing is written twice. Streaming writes go
+commit; a rerun with ``overwrite`` replaces the folder, and published messages are only ever added. Streaming writes go
 through ``foreachBatch`` keyed by the batch id, which makes a replayed batch
 overwrite its own earlier attempt instead of adding a copy.
 """
@@ -13,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +37,16 @@ def write_table(
 def publish(messages: DataFrame, folder: str, key: str = "window_start", value: str = "value") -> str:
     """Publish one message per row (``key``, ``value`` text) to ``folder``.
 
-    The folder is replaced as a whole, so a rerun over the same input leaves
-    each message in it exactly once.
+    Messages whose key the folder already holds are not written again, so after
+    a rerun, or a restart of a stopped run, a consumer that follows the folder
+    has seen each message once.
     """
-    return write_table(messages.select(key, value), folder, mode="overwrite")
+    messages = messages.select(key, value)
+    try:
+        published = messages.sparkSession.read.schema(messages.schema).parquet(folder)
+    except AnalysisException:  # nothing published yet
+        return write_table(messages, folder, mode="append")
+    return write_table(messages.join(published.select(key), key, "left_anti"), folder, mode="append")
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet") -> None:

@@ -7,6 +7,7 @@ repeats output.
 """
 
 from geosnap.streaming.feed import current_markers_stream, fan_out_stream, run_snapshot_log
+from geosnap.streaming.live import live_system, start_live_system
 from geosnap.streaming.readings import ingest_readings_stream
 from geosnap.streaming.sensors import device_state_stream, heartbeat_readings_stream
 from geosnap.streaming.snapshots import (
@@ -17,6 +18,7 @@ from geosnap.streaming.snapshots import (
     read_messages_stream,
     snapshots_lenient_stream,
     snapshots_typed_stream,
+    start_snapshots,
 )
 
 __all__ = [
@@ -29,8 +31,11 @@ __all__ = [
     "first_per_device_stream",
     "heartbeat_readings_stream",
     "ingest_readings_stream",
+    "live_system",
     "read_messages_stream",
     "run_snapshot_log",
     "snapshots_lenient_stream",
     "snapshots_typed_stream",
+    "start_live_system",
+    "start_snapshots",
 ]

@@ -39,32 +39,32 @@ FLUSH_NAME = "__flush__"
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def run_available_now(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                      conf: dict[str, str] | None = None, spark: SparkSession | None = None) -> list[dict]:
-    """Run a query over everything available now, from ``checkpoint``; return its progress.
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, conf: dict[str, str] | None = None,
+                **trigger) -> StreamingQuery:
+    """Start a query from ``checkpoint``. ``trigger`` is as in Spark, e.g. ``processingTime="500 milliseconds"``.
 
     ``conf`` holds settings for this query only: they are applied while it
     starts (a query keeps the settings it started with) and then restored.
     """
-    # Keep the progress of every batch of the run, not only of the last hundred.
-    conf = {"spark.sql.streaming.numRecentProgressUpdates": "1000000"} | (conf or {})
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        w = w.queryName(name)
-    spark = spark or SparkSession.getActiveSession()
-    saved = {}
-    if conf and spark is not None:
-        for key, value in conf.items():
-            saved[key] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
+    saved = {key: spark.conf.get(key, None) for key in conf or {}}
+    for key, value in (conf or {}).items():
+        spark.conf.set(key, value)
     try:
-        query: StreamingQuery = w.start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for key, value in saved.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def run_available_now(writer: DataStreamWriter, checkpoint: str, conf: dict[str, str] | None = None,
+                      spark: SparkSession | None = None) -> list[dict]:
+    """Run a query over everything available now, from ``checkpoint``; return its progress."""
+    # Keep the progress of every batch of the run, not only of the last hundred.
+    conf = {"spark.sql.streaming.numRecentProgressUpdates": "1000000"} | (conf or {})
+    query = start_query(spark or SparkSession.active(), writer, checkpoint, conf, availableNow=True)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:

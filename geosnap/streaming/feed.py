@@ -19,7 +19,7 @@ MARKERS_SCHEMA = (
     "message_id bigint, pos bigint, nombre string, longitud double, latitud double, aceleracion double, "
     "label string, radius double, color string, opacity double"
 )
-POINTER_SCHEMA = "publish_ts timestamp, message_id bigint"
+POINTER_SCHEMA = "publish_us bigint, message_id bigint"
 
 
 def run_snapshot_log(spark: SparkSession, feed_path: str, out: str, max_files_per_trigger: int | None = None
@@ -82,7 +82,7 @@ def current_markers_stream(spark: SparkSession, tables_dir: str, out_dir: str |
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # Only the key of the batch's newest valid snapshot reaches the driver.
-            newest = feed_ops.latest_snapshot(batch).select("publish_ts", "message_id").first()
+            newest = feed_ops.latest_snapshot(batch).select(F.unix_micros("publish_ts"), "message_id").first()
             if newest is None:
                 return
             current = _read_optional(spark, pointer_path, POINTER_SCHEMA)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensity
@@ -76,6 +77,26 @@ def _final_states(parts: DataFrame) -> DataFrame:
     )
 
 
+def state_writer(events: DataFrame, path: str) -> DataStreamWriter:
+    """Reduce each batch of events to one partial state per session, written to ``path`` under the batch's id."""
+
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = [_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS]
+        parts = _updates(batch).groupBy("session_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), *latest)
+        sinks.write_batch(parts, batch_id, path)
+
+    return events.writeStream.foreachBatch(reduce_batch)
+
+
+def current_states(spark: SparkSession, path: str) -> DataFrame:
+    """The state of every session over all batches written to ``path`` so far."""
+    parts = spark.read.parquet(path).drop(sinks.BATCH_ID)
+    merged = parts.groupBy("session_id").agg(
+        F.max("_last").alias("_last"), *[F.max(f"_f_{f}").alias(f"_f_{f}") for f in STATE_FIELDS]
+    )
+    return _final_states(merged)
+
+
 def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         events_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain each session's device state from the event stream; return the current states.
@@ -89,18 +110,8 @@ def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = out_dir or run_dir(spark, "device_state_stream")
     path = events_path or tables.table_path(tables_dir, "sensor_events")
     source = tables.stream_table(spark, "", "sensor_events", max_files_per_trigger, path=path)
-
-    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = [_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS]
-        parts = _updates(batch).groupBy("session_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), *latest)
-        sinks.write_batch(parts, batch_id, f"{out}/states")
-
-    run_available_now(source.writeStream.foreachBatch(reduce_batch), f"{out}/checkpoints/state")
-    parts = spark.read.parquet(f"{out}/states").drop(sinks.BATCH_ID)
-    merged = parts.groupBy("session_id").agg(
-        F.max("_last").alias("_last"), *[F.max(f"_f_{f}").alias(f"_f_{f}") for f in STATE_FIELDS]
-    )
-    return _final_states(merged)
+    run_available_now(state_writer(source, f"{out}/states"), f"{out}/checkpoints/state")
+    return current_states(spark, f"{out}/states")
 
 
 # ---------------------------------------------------------------------------
@@ -172,9 +183,9 @@ def _save_pending(s: dict, rest: pd.DataFrame) -> None:
 
 def _ffill(values: pd.Series, start) -> list:
     """Running last non-null value of ``values``, starting from ``start`` (vectorized)."""
-    seeded = pd.concat([pd.Series([start], dtype=object), values.astype(object)], ignore_index=True)
-    filled = seeded.where(seeded.notna(), None).ffill().iloc[1:]
-    return [None if v is None or (isinstance(v, float) and np.isnan(v)) else v for v in filled.tolist()]
+    seeded = np.array([start, *values], dtype=object)
+    latest = np.maximum.accumulate(np.append(0, np.where(values.notna(), np.arange(1, len(seeded)), 0)))
+    return [None if pd.isna(v) else v for v in seeded[latest[1:]]]
 
 
 #: Ticks handed on at once; a long silence is emitted in pieces.

@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from geosnap.functions import geojson
 from geosnap.functions.parsing import LENIENT, TYPED
@@ -41,6 +42,7 @@ from geosnap.streaming.common import (
     open_state_rows,
     run_flushed,
     source_with_control,
+    start_query,
 )
 
 # Per profile: event-time column, tie-break, window length, typed form.
@@ -67,14 +69,22 @@ def windowed_first(stream: DataFrame, ts: str, tiebreak: str, length_ms: int, la
     )
 
 
-def closed_window_snapshots(kept: DataFrame, profile: str) -> DataFrame:
+def plain_windows(batch: DataFrame) -> DataFrame:
+    """The rows of :func:`windowed_first` with the window's start and end as plain columns."""
+    return batch.select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        *[c for c in batch.columns if c != "window"],
+    )
+
+
+def closed_window_snapshots(kept: DataFrame, ts: str, tiebreak: str, typed: bool) -> DataFrame:
     """Snapshots of the windows closed in one micro-batch (a batch DataFrame).
 
     The streaming operator emits every (window, name) key of a window in the
     batch in which the watermark passes the window's end, so each batch holds
     whole windows: collecting them here needs no second stateful operator.
     """
-    ts, tiebreak, _, typed = STREAM_CLOCKS[profile]
     item = F.struct(ts, tiebreak, reading_feature(typed).alias("feature"))
     collected = kept.groupBy("window_start", "window_end").agg(F.sort_array(F.collect_list(item)).alias("_items"))
     return collected.select(
@@ -89,19 +99,16 @@ SNAPSHOTS_SCHEMA = "window_start timestamp, window_end timestamp, geojson string
 
 def _snapshot_sink(out: str, profile: str):
     log = profile == LENIENT
+    ts, tiebreak, _, typed = STREAM_CLOCKS[profile]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Several outputs come from one micro-batch: compute it once (as plain columns).
-        kept = batch.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *[c for c in batch.columns if c != "window"],
-        )
+        kept = plain_windows(batch)
         kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = kept.groupBy("window_start").agg(F.sum("_rows").alias("rows"))
             sinks.write_batch(rows, batch_id, f"{out}/window_rows")
-            sinks.write_batch(closed_window_snapshots(kept, profile), batch_id, f"{out}/snapshots")
+            sinks.write_batch(closed_window_snapshots(kept, ts, tiebreak, typed), batch_id, f"{out}/snapshots")
         finally:
             kept.unpersist()
         written = (
@@ -148,22 +155,46 @@ PARSED_SCHEMA = (
 )
 
 
-def parse_stream(spark: SparkSession, log_path: str, out: str, profile: str,
-                 max_files_per_trigger: int | None = None) -> list[dict]:
+def _parse_writer(log: DataFrame, out: str, profile: str) -> DataStreamWriter:
     """Parse the log stream once into ``<out>/parsed``, partitioned by ``status``.
 
     A stateless query with an exactly-once file sink: ``status=accepted``
     holds the readings (text dropped), ``status=rejected`` is the quarantine
     (text and reason kept).
     """
-    raw = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
-    parsed = readings.parse_messages(raw, profile)
+    parsed = readings.parse_messages(log, profile)
     status = F.when(F.col("reject_reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     staged = parsed.withColumn("status", status).withColumn(
         "value", F.when(F.col("status") == "rejected", F.col("value"))
     )
-    writer = staged.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/parsed")
-    return run_available_now(writer, f"{out}/checkpoints/parse")
+    return staged.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/parsed")
+
+
+def _snapshot_writer(spark: SparkSession, out: str, profile: str, lateness_ms: int) -> DataStreamWriter:
+    """Close windows over the accepted readings of ``<out>/parsed`` and those of ``<out>/control``."""
+    parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
+    accepted = parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
+    control_rows = spark.readStream.schema(ACCEPTED_SCHEMA).parquet(f"{out}/control")
+    ts, tiebreak, length, _ = STREAM_CLOCKS[profile]
+    kept = windowed_first(accepted.unionByName(control_rows), ts, tiebreak, length, lateness_ms,
+                          ["latitud", "longitud", "aceleracion"])
+    return kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile))
+
+
+def start_snapshots(spark: SparkSession, log: DataFrame, out: str, profile: str = TYPED, lateness_ms: int = 0,
+                    every_ms: int = TYPED_WINDOW_MS) -> list[StreamingQuery]:
+    """Start the snapshot job over any stream of messages and leave it running; return its two queries.
+
+    ``log`` is a streaming frame (message_id, publish_ts, arrival_ts, value)
+    from a source of the caller's choice, whose options bound each batch. The
+    windowing query takes up each parsed batch as it is committed. Stop both
+    queries to end the job; the same ``out`` resumes it.
+    """
+    spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("append").parquet(f"{out}/control")
+    every = {"processingTime": _interval(every_ms)}
+    parse = start_query(spark, _parse_writer(log, out, profile), f"{out}/checkpoints/parse", **every)
+    windows = _snapshot_writer(spark, out, profile, lateness_ms)
+    return [parse, start_query(spark, windows, f"{out}/checkpoints/snapshots", STRICT_LATENESS, **every)]
 
 
 def run_snapshot_stream(
@@ -189,18 +220,13 @@ def run_snapshot_stream(
     """
     control = f"{out}/control"
     spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("append").parquet(control)
-    parse_stream(spark, log_path, out, profile, max_files_per_trigger)
+    log = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
+    run_available_now(_parse_writer(log, out, profile), f"{out}/checkpoints/parse")
     if flush:
         flush_row = [(2**62, FLUSH_TIME, FLUSH_TIME, FLUSH_NAME, None, None, None)]
         spark.createDataFrame(flush_row, ACCEPTED_SCHEMA).write.mode("append").parquet(control)
 
-    parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
-    accepted = parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
-    control_rows = spark.readStream.schema(ACCEPTED_SCHEMA).parquet(control)
-    ts, tiebreak, length, _ = STREAM_CLOCKS[profile]
-    kept = windowed_first(accepted.unionByName(control_rows), ts, tiebreak, length, lateness_ms,
-                          ["latitud", "longitud", "aceleracion"])
-    writer = kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile))
+    writer = _snapshot_writer(spark, out, profile, lateness_ms)
     progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS, spark=spark)
     rows_read = (
         spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/parsed").where(F.col("status") == "accepted").count()

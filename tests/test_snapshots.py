@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import datetime as dt
 import json
 import os
@@ -310,3 +311,31 @@ def test_buffers_with_any_length_and_offset(spark, odd, length_ms, offset_ms):
         expected.append((m["message_id"], brute.micros(m["arrival_ts"]), start, start + length_ms * 1000))
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
     assert all(s <= a < e for _, a, s, e in expected)
+
+
+def test_backfill_rewrites_only_the_days_of_its_range(spark, scratch):
+    """Made-up messages on three days; the second day's only message is out of reach in the new log."""
+    def log(name, rows):
+        schema = "message_id bigint, publish_ts timestamp, arrival_ts timestamp, value string"
+        at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc)
+        data = [(i, at + dt.timedelta(days=day), at, value) for i, (day, value) in enumerate(rows)]
+        spark.createDataFrame(data, schema).write.parquet(f"{scratch}/{name}/device_messages.parquet")
+        return f"{scratch}/{name}"
+
+    old = log("old", [(0, '{"nombre":"a"}'), (1, '{"nombre":"a"}'), (2, '{"nombre":"a"}')])
+    messages.backfill_snapshots(spark, old, "2025-01-01", "2024-01-01", "2024-01-04", out_dir=scratch)
+    files = lambda: {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/snapshots/day=*/*.parquet")}
+    before = files()
+    new = log("new", [(0, '{"nombre":"b"}'), (1, "{"), (2, '{"nombre":"b"}')])
+    merged = messages.backfill_snapshots(spark, new, start="2024-01-02", end="2024-01-02T23:00:00", table=f"{scratch}/snapshots")
+    assert sorted((r.window_start.day, '"a"' in r.geojson) for r in merged.collect()) == [(1, True), (3, True)]
+    assert {f for f, t in before.items() if files().get(f) != t} == {f for f in before if "day=2024-01-02" in f}
+
+
+def test_publishing_again_adds_nothing(spark, odd, scratch):
+    first = messages.publish_snapshots(spark, odd, f"{scratch}/feed")
+    files = set(first.inputFiles())
+    rows = first.count()
+    again = messages.publish_snapshots(spark, odd, f"{scratch}/feed")
+    assert again.count() == rows == again.select("window_start").distinct().count()
+    assert files <= set(again.inputFiles())

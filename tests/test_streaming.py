@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -261,3 +262,59 @@ def test_sessions_survive_a_long_silence(spark, scratch):
     states = streaming.device_state_stream(spark, "", out_dir=f"{scratch}/state", events_path=inbox, max_files_per_trigger=1)
     found = {r.session_id: (r.last_seq, r.nombre, r.aceleracion) for r in states.collect()}
     assert found == {"a": (6, "ana", 25.0), "b": (7, "bo", 9.0)}
+
+
+def _split_events(spark, odd, folder, parts):
+    """The odd sensor events in stored order as several files of one table folder."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{odd}/sensor_events.parquet")
+    os.makedirs(folder)
+    size = -(-table.num_rows // parts)
+    for i in range(parts):
+        pq.write_table(table.slice(i * size, size), f"{folder}/part-{i}.parquet")
+
+
+def test_live_system_equals_batch(spark, odd, scratch):
+    from geosnap.functions.markers import marker_columns
+    from geosnap.operators import sensors as sensor_ops
+    from geosnap.operators import snapshots as snapshot_ops
+    from geosnap.sources import tables
+    from geosnap.streaming.sensors import current_states, device_state
+
+    _split_events(spark, odd, f"{scratch}/in/sensor_events.parquet", 3)
+    got = streaming.live_system(spark, f"{scratch}/in", out_dir=f"{scratch}/live", max_files_per_trigger=1, every_ms=50)
+    events = tables.sensor_events(spark, odd)
+    beats = sensor_ops.resample_heartbeat(events).where("nombre IS NOT NULL")
+    rows = snapshot_ops.window_device_rows(beats, "ts", "session_id", 500).fillna(0.0, ["longitud", "latitud", "aceleracion"])
+    expected = rows.withColumns(marker_columns("nombre", "aceleracion")).select(got.columns)
+    assert expected.count() > 0
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    published = spark.read.parquet(f"{scratch}/live/published")
+    assert published.count() == published.select("window_start").distinct().count() == expected.select("window_start").distinct().count()
+    states, whole = current_states(spark, f"{scratch}/live/states"), device_state(events)
+    assert states.exceptAll(whole).count() == 0 and whole.exceptAll(states).count() == 0
+
+
+def test_snapshots_run_until_stopped(spark, scratch):
+    """Made-up messages from a source that the caller chose: windows come out while the job runs, and after a restart."""
+    schema = "message_id bigint, publish_ts timestamp, arrival_ts timestamp, value string"
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def add(first, last):
+        rows = [(i, at + dt.timedelta(seconds=i), at, '{"nombre":"a"}') for i in range(first, last)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(f"{scratch}/log")
+
+    def run():
+        log = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).json(f"{scratch}/log")
+        queries = streaming.start_snapshots(spark, log, f"{scratch}/out", every_ms=50)
+        for query in queries:
+            query.processAllAvailable()
+        for query in queries:
+            query.stop()
+        return sorted(r.window_start for r in spark.read.parquet(f"{scratch}/out/published").collect())
+
+    add(0, 3)
+    assert len(run()) == 2
+    add(3, 5)
+    assert len(run()) == len(set(run())) == 4
