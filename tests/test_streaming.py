@@ -265,10 +265,13 @@ def test_sessions_survive_a_long_silence(spark, scratch):
 
 
 def _split_events(spark, odd, folder, parts):
-    """The odd sensor events in stored order as several files of one table folder."""
+    """The odd sensor events as several files of one table folder, in time order but for some stored five minutes late."""
+    import numpy as np
     import pyarrow.parquet as pq
 
     table = pq.read_table(f"{odd}/sensor_events.parquet")
+    stored = table["ts"].to_numpy() + np.where(np.arange(table.num_rows) % 50 == 0, np.timedelta64(5, "m"), np.timedelta64(0, "m"))
+    table = table.take(np.argsort(stored, kind="stable"))
     os.makedirs(folder)
     size = -(-table.num_rows // parts)
     for i in range(parts):
