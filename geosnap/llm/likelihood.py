@@ -4,8 +4,12 @@ A small network sees the two words on either side of a masked word and
 predicts it. A document's score is the sum, over all its words, of the log
 probability of the word given its neighbours.
 
+The network predicts token classes. A frequent word is a class of its own; a
+rarer one shares a class with the words of the same ending, and its probability
+is that of the class times the word's share of the class in the whole corpus.
+
 The corpus itself is the training text. Word counts over all documents give the
-vocabulary. Then, in each training round, every partition starts from the
+vocabulary and the shares; they stay in a table, which grows with the corpus. Then, in each training round, every partition starts from the
 shared weights, trains in numpy on masked words of all its documents, and
 returns its weights, which are averaged by their number of words.
 """
@@ -20,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices, table
-from geosnap.llm.hashing import BYTE_CODES, U64, rolling, words
+from geosnap.llm.hashing import LOWER_CODES, U64, Words, rolling, words
 
 #: Token classes: the most frequent words each have one, all others share one by their ending.
 FREQUENT, ENDINGS = 768, 256
@@ -108,28 +112,44 @@ class WindowNetwork:
         return out
 
 
+def _endings(found: Words) -> np.ndarray:
+    """Token class by ending of each word; like the word's code, it ignores case."""
+    return FREQUENT + rolling(LOWER_CODES[found.raw], np.maximum(found.starts, found.ends - 3), found.ends) % U64(ENDINGS)
+
+
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        code, count = np.unique(words(batch.column(0), lower=True).codes, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(count)], ["word", "n"])
+        found = words(batch.column(0), lower=True)
+        code, at, count = np.unique(found.codes, return_index=True, return_counts=True)
+        ending = _endings(found)[at].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(ending), pa.array(count)], ["word", "ending", "n"])
+
+
+_TOKENS = "doc_id long, row long, tokens binary, rare array<long>"
 
 
 def _token_ids(vocabulary: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Token classes of each text, two bytes each; ``vocabulary`` lists word codes from frequent to rare."""
+    """Token classes of each text, two bytes each, and the codes of its words outside ``vocabulary``.
+
+    ``vocabulary`` lists word codes from frequent to rare.
+    """
     order = np.argsort(vocabulary)
     ordered = np.append(vocabulary[order], U64(2**64 - 1))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
             found = words(batch.column(1), lower=True)
-            ending = rolling(BYTE_CODES[found.raw], np.maximum(found.starts, found.ends - 3), found.ends)
-            token = (FREQUENT + ending % U64(ENDINGS)).astype(np.uint16)
+            token = _endings(found).astype(np.uint16)
             at = np.searchsorted(ordered, found.codes)
             known = (ordered[at] == found.codes) & (at < len(order))
             token[known] = order[at[known]]
             raw = token.tobytes()
             texts = [raw[2 * s : 2 * e] for s, e in zip(found.first, found.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "tokens"])
+            offsets = np.append(0, np.cumsum(~known))[found.first]
+            rare = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.codes[~known].view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(texts, pa.binary()), rare], ["doc_id", "row", "tokens", "rare"]
+            )
 
     return encode
 
@@ -206,11 +226,20 @@ def _score(weights: bytes) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
                     some = slice(start, start + BATCH)
                     total += np.bincount(owner[some], network.run(around[some], token[some]), batch.num_rows)
             sizes = pa.array([len(t) // 2 for t in batch.column(1).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(total)], ["doc_id", "n_words", "log_likelihood"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), sizes, pa.array(total)], ["doc_id", "row", "n_words", "classes"]
+            )
 
     return score
 
 
+def _log_shares(counts: DataFrame, frequent: list[int]) -> DataFrame:
+    """(word, share): log of the share that each word has in its class; ``frequent`` words are classes of their own."""
+    rare = counts.where(~F.col("word").isin(frequent))
+    sizes = rare.groupBy("ending").agg(F.sum("n").alias("size"))
+    return rare.join(F.broadcast(sizes), "ending").select("word", F.log(F.col("n") / F.col("size")).alias("share"))
+
+
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean) of every row of ``docs`` (doc_id, text).
 
@@ -220,13 +249,21 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     words have a sum and mean of 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = docs.select("text").mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = docs.select("text").mapInArrow(_counts, "word long, ending int, n long")
+    counts = counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")).checkpoint()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = np.array([r.word for r in top], np.int64).view(U64)
-    tokens = docs.mapInArrow(_token_ids(vocabulary), "doc_id long, tokens binary").checkpoint()
+    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    tokens = numbered.mapInArrow(_token_ids(vocabulary), _TOKENS).checkpoint()
     network = fit_network(tokens)
-    scored = tokens.mapInArrow(_score(network.weights.tobytes()), "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
+    scored = tokens.select("doc_id", "tokens", "row").mapInArrow(
+        _score(network.weights.tobytes()), "doc_id long, row long, n_words long, classes double"
+    )
+    shares = tokens.select("row", F.explode("rare").alias("word")).join(_log_shares(counts, [r.word for r in top]), "word")
+    shares = shares.groupBy("row").agg(F.sum("share").alias("shares"))
+    total = F.col("classes") + F.coalesce("shares", F.lit(0.0))
+    found = scored.join(shares, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+    return found.withColumn("mean", F.col("log_likelihood") / F.greatest("n_words", F.lit(1)))
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,6 +108,19 @@ def test_likelihood_of_odd_rows(docs, no_docs):
     assert likelihood.pseudo_likelihood(no_docs).collect() == []
 
 
+def test_every_word_has_its_own_probability(spark):
+    """Words of one ending are told apart by their counts in the corpus; the words are made up."""
+    common = [f"w{i}x" for i in range(likelihood.FREQUENT)]
+    rows = [(0, " ".join(common * 20)), (1, "walking " * 8), (2, "Zqxking"), (3, "walking"), (4, "zqxking"), (None, "walking"), (None, "zqxking")]
+    found = likelihood.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    score = {r.doc_id: r.log_likelihood for r in found if r.doc_id is not None}
+    assert abs(score[3] - score[4] - np.log(10 / 3)) < 1e-4
+    assert abs(score[2] - score[4]) < 1e-4
+    unnamed = sorted(r.log_likelihood for r in found if r.doc_id is None)
+    assert np.allclose(unnamed, [score[4], score[3]], atol=1e-4)
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, scratch):
     pipeline = pytest.importorskip("corpus_pipeline")
     ids = [r.doc_id for r in docs.collect()]
