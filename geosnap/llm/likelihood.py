@@ -10,8 +10,9 @@ is that of the class times the word's share of the class in the whole corpus.
 
 The corpus itself is the training text. Word counts over all documents give the
 vocabulary and the shares; they stay in a table, which grows with the corpus. Then, in each training round, every partition starts from the
-shared weights, trains in numpy on masked words of all its documents, and
-returns its weights, which are averaged by their number of words.
+shared weights, trains in numpy on its share of the words of all its documents,
+and returns its weights, which are averaged by their number of words. The shares
+of the rounds are disjoint and cover every word.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices, table
-from geosnap.llm.hashing import LOWER_CODES, U64, Words, rolling, words
+from geosnap.llm.hashing import LOWER_CODES, U64, Words, mix, rolling, words
 
 #: Token classes: the most frequent words each have one, all others share one by their ending.
 FREQUENT, ENDINGS = 768, 256
@@ -34,8 +35,8 @@ MEMBERS = (FREQUENT + ENDINGS) // GROUPS
 WIDTH = 16
 NEIGHBOURS = (-2, -1, 1, 2)
 OUTSIDE = FREQUENT + ENDINGS
-#: Share of the words of every document that one training round masks, and the number of rounds.
-MASKED, ROUNDS = 0.15, 3
+#: Training rounds; every word is predicted in one of them.
+ROUNDS = 3
 BATCH, RATE = 8192, 0.1
 
 
@@ -170,19 +171,21 @@ _WEIGHTS = "task int, n long, weights binary"
 
 
 def _train(weights: bytes, turn: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Train on masked words of all texts of a partition, from the shared weights."""
+    """Train on the words of a partition that fall to round ``turn``, from the shared weights."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(np.frombuffer(weights, np.float32).copy())
         random = np.random.default_rng(turn)
-        seen, task = 0, 0
+        passed, seen, task = 0, 0, 0
         for batch in batches:
             task = batch.column(0)[0].as_py() if batch.num_rows else task
             for token, around, _ in _windows(batch.column(1)):
-                masked = random.permutation(np.flatnonzero(random.random(len(token)) < MASKED))
+                falls_to = mix(np.arange(passed, passed + len(token), dtype=U64)) % U64(ROUNDS)
+                masked = random.permutation(np.flatnonzero(falls_to == turn))
                 for start in range(0, len(masked), BATCH):
                     some = masked[start : start + BATCH]
                     network.run(around[some], token[some], learn=True)
+                passed += len(token)
                 seen += len(masked)
         if seen:
             yield pa.RecordBatch.from_arrays(
@@ -210,8 +213,8 @@ def fit_network(tokens: DataFrame) -> WindowNetwork:
         for level in (32, 32, 1 << 30):
             trained = trained.groupBy((F.col("task") / level).cast("int").alias("group")).applyInArrow(_average, _WEIGHTS)
         found = trained.first()
-        if found is None:  # no words at all
-            break
+        if found is None:  # no words fall to this round
+            continue
         network = WindowNetwork(np.frombuffer(found.weights, np.float32).copy())
     return network
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,17 @@ def test_network_learns_both_sides():
     assert network.run(around, token).mean() > -0.5 > before
 
 
+def test_every_word_is_a_training_target_once(monkeypatch):
+    targets = []
+    monkeypatch.setattr(likelihood.WindowNetwork, "run", lambda self, around, target, learn: targets.extend(target.tolist()))
+    tokens = [np.arange(start, start + 250, dtype=np.uint16).tobytes() for start in (0, 250, 500, 750)]
+    batches = [pa.record_batch([pa.array([0, 0], pa.int32()), pa.array(part)], ["task", "tokens"]) for part in (tokens[:2], tokens[2:])]
+    weights = likelihood.WindowNetwork().weights.tobytes()
+    for turn in range(likelihood.ROUNDS):
+        list(likelihood._train(weights, turn)(batches))
+    assert sorted(targets) == list(range(1000))
+
+
 def test_likelihood_of_odd_rows(docs, no_docs):
     found = {r.doc_id: r for r in likelihood.pseudo_likelihood(docs).collect()}
     for r in docs.collect():
