@@ -46,11 +46,14 @@ def in_blocks(rows: DataFrame, group: str, weight: str, most: int, bin_weight: i
     beside every other block: the tasks see the blocks in pairs. Returns the
     rows with ``cell`` (a group, or two blocks of one; rows are only to be
     compared within a cell), ``block``, ``pair`` (the two blocks' numbers) and
-    ``blocks`` (n), and ``bin``: which cells share a task.
+    ``blocks`` (n), and ``bin``: which cells share a task. The bins are as many
+    as the weight of all copies needs at ``bin_weight`` each.
     """
     sizes = rows.groupBy(group).agg(F.sum(weight).alias("_weight"), F.count("*").alias("_rows")).where("_rows > 1")
     blocks = F.when(F.col("_weight") <= most, 1).otherwise(F.ceil(2 * F.col("_weight") / most)).cast("int")
-    sizes = sizes.select(group, blocks.alias("blocks"))
+    sizes = sizes.select(group, "_weight", blocks.alias("blocks")).checkpoint()
+    total = sizes.agg(F.sum(F.col("_weight") * F.greatest(F.lit(1), F.col("blocks") - 1))).first()[0] or 0
+    sizes = sizes.drop("_weight")
     dealt = rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "id"), "blocks").cast("int"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
@@ -58,7 +61,6 @@ def in_blocks(rows: DataFrame, group: str, weight: str, most: int, bin_weight: i
     dealt = dealt.withColumn("_other", F.explode(others))
     pair = F.struct(F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"))
     dealt = dealt.withColumn("pair", pair).withColumn("cell", F.xxhash64(group, "pair"))
-    total = rows.agg(F.sum(weight)).first()[0] or 0
     return dealt.withColumn("bin", F.pmod("cell", F.lit(int(total // bin_weight) + 1))).drop("_other")
 
 

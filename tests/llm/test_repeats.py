@@ -57,6 +57,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 for i in range(60)} | {99: 99}
 
 
+def test_bins_of_a_large_group_stay_bounded(spark):
+    """Rows of a group in many blocks are copied often; more bins take the copies, not larger ones."""
+    from geosnap.llm import graph
+
+    rows = spark.range(2000).selectExpr("id", "0 AS part", "1 AS one")
+    dealt = graph.in_blocks(rows, "part", "one", 100, 100)
+    sizes = [r["count"] for r in dealt.groupBy("bin").count().collect()]
+    assert sum(sizes) == 2000 * 39 and max(sizes) < 1000
+
+
 @pytest.mark.parametrize("window", [4, 20])
 def test_repeated_passages_equal_brute_force(docs, window):
     seen, expected = set(), {}
