@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices, table
 from geosnap.llm.graph import cells, connected_components, first_of_component, in_blocks
-from geosnap.llm.hashing import U64, Words, mix, words
+from geosnap.llm.hashing import U64, Words, mix, rolling, words
 
 SHINGLE_WORDS = 5
 #: Least similarity of two linked documents, in hundredths.
@@ -49,8 +49,8 @@ def shingle_sets(found: Words) -> tuple[np.ndarray, np.ndarray]:
     text = np.searchsorted(found.first, start, side="right") - 1
     short = np.flatnonzero((found.counts > 0) & (found.counts < SHINGLE_WORDS))
     if len(short):
-        whole = np.array([found.codes[found.first[i] : found.first[i + 1]].sum() for i in short], U64)
-        hashes, text = np.concatenate([hashes, mix(whole, 5)]), np.concatenate([text, short])
+        whole = rolling(found.codes, found.first[short], found.first[short + 1])
+        hashes, text = np.concatenate([hashes, whole]), np.concatenate([text, short])
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
     new = np.ones(len(hashes), bool)

@@ -36,6 +36,12 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sum(r.kept for r in found.values()) < len(found)
 
 
+def test_short_texts_keep_their_word_order(spark):
+    rows = [(1, "hello world"), (2, "world hello"), (3, "Hello  world"), (4, "a b c d"), (5, "a c b d")]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5}
+
+
 def test_estimate_follows_the_true_share_of_equal_minima():
     draw = np.random.default_rng(3)
     one = draw.integers(0, 16, (400, minhash.HASHES), dtype=np.uint8)
