@@ -99,6 +99,8 @@ class ToxicityModel:
     def features(self, column: pa.Array) -> np.ndarray:
         """Sum, share per word and strongest of the clause weights of every text of a column."""
         out = np.zeros((len(column), 3))
+        # Stems come from lower-case text, so both the search for them and the grammar read it, in any script.
+        column = pa.array([text and text.lower() for text in column.to_pylist()], pa.string())
         found = words(column, lower=True, separators=_SEPARATORS)
         if not len(found.codes):
             return out

@@ -65,6 +65,15 @@ def test_clauses_are_weighed_in_context():
     assert model.clause("we will kill you") > 0 == model.clause("we will greet you")
 
 
+def test_insults_in_capitals_count_in_any_script():
+    model = toxicity.ToxicityModel()
+    model.stems |= {"imbéc": 4.0, "дурак": 4.0, "βλάκας": 4.0}
+    texts = ["quel imbécile", "вот дурак", "ένας βλάκας", None]  # made up for this test
+    capitals = model.features(pa.array([text and text.upper() for text in texts]))
+    assert (capitals == model.features(pa.array(texts))).all()
+    assert (capitals[:3] > 0).all() and not capitals[3].any()
+
+
 @pytest.mark.parametrize(
     "score, label, least",
     [(toxicity.document_toxicity, "toxic", 0.97), (quality.document_quality, "quality", 0.95)],
