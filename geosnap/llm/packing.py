@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices, table
 from geosnap.llm.hashing import rolling, words
+from geosnap.llm.minhash import near_duplicates
 
 #: Words of a training sequence.
 CAPACITY = 4096
@@ -35,10 +36,10 @@ def _measure(batches):
     """Word count and a fingerprint of the word sequence of each text."""
     for batch in slices(batches, 1):
         found = words(batch.column(1), lower=True)
-        cluster = rolling(found.codes, found.first[:-1], found.first[1:]).view(np.int64)
+        fingerprint = rolling(found.codes, found.first[:-1], found.first[1:]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(found.counts, pa.int64()), pa.array(cluster)],
-            ["doc_id", "source", "n_words", "cluster"],
+            [batch.column(0), batch.column(2), pa.array(found.counts, pa.int64()), pa.array(fingerprint)],
+            ["doc_id", "source", "n_words", "fingerprint"],
         )
 
 
@@ -80,13 +81,23 @@ def _source_slots(source: np.ndarray, least_bins: int) -> np.ndarray:
     return np.where(source < 0, -1, out)
 
 
+def _clusters(known: pa.ChunkedArray, fingerprint: np.ndarray) -> np.ndarray:
+    """Number the duplicate clusters; a row without a known one joins that of a row with equal words, if any."""
+    given = known.is_valid().to_numpy()
+    ids, own = np.unique(known.fill_null(0).to_numpy(), return_inverse=True)
+    _, same = np.unique(fingerprint, return_inverse=True)
+    of_words = len(ids) + np.arange(len(same))
+    of_words[same[given]] = own[given]
+    return np.where(given, own, of_words[same])
+
+
 def _pack(capacity: int) -> Callable[[pa.Table], pa.Table]:
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("doc_id")
         size = shard["n_words"].to_numpy()
         source = shard["source"].combine_chunks().dictionary_encode()
         source = source.indices.fill_null(-1).to_numpy(zero_copy_only=False)
-        _, cluster, copies = np.unique(shard["cluster"].to_numpy(), return_inverse=True, return_counts=True)
+        _, cluster, copies = np.unique(_clusters(shard["cluster"], shard["fingerprint"].to_numpy()), return_inverse=True, return_counts=True)
         repeated = np.flatnonzero(copies > 1)  # a cluster of one document conflicts with nothing
         numbers = np.full(len(copies), -1)
         numbers[repeated] = np.arange(len(repeated))
@@ -113,14 +124,17 @@ def _pack(capacity: int) -> Callable[[pa.Table], pa.Table]:
     return pack
 
 
-def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS, clusters: DataFrame | None = None
+) -> DataFrame:
     """Place every document in training sequences of ``capacity`` words.
 
     ``docs`` has (doc_id, text, source); other columns are ignored. Returns one
     row per piece of a document: doc_id, piece (from 0), bin_id, position (its
     first word's place in the bin) and n_words. A text longer than a sequence is
-    cut into full sequences and a rest. Documents with equal words (ignoring
-    case) are one duplicate cluster. A null source conflicts with nothing; a
+    cut into full sequences and a rest. ``clusters`` (doc_id, cluster; one row
+    per id) names the duplicate clusters. Documents that it does not list are in
+    one cluster with those of equal words (ignoring case). A null source conflicts with nothing; a
     text without words takes no room but still gets a bin.
 
     Documents are dealt by a hash of their id into shards of about
@@ -128,12 +142,18 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, shard_rows: int =
     stay partly empty.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"))
-    sized = rows.mapInArrow(_measure, "doc_id long, source string, n_words long, cluster long")
+    sized = rows.mapInArrow(_measure, "doc_id long, source string, n_words long, fingerprint long")
+    if clusters is None:
+        sized = sized.withColumn("cluster", F.lit(None).cast("long"))
+    else:
+        sized = sized.join(clusters.select("doc_id", F.col("cluster").cast("long")), "doc_id", "left")
     shards = max(1, round(docs.count() / shard_rows))
     dealt = sized.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(_pack(capacity), _PLACED)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return pack_documents(table(spark, tables_dir, "documents"))
+    """Pack all documents into training sequences, near-duplicates apart."""
+    docs = table(spark, tables_dir, "documents")
+    clusters = near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("cluster"))
+    return pack_documents(docs, clusters=clusters)

@@ -49,6 +49,16 @@ def test_packing_keeps_capacity_and_conflicts(docs, no_docs):
     assert packing.pack_documents(no_docs).collect() == []
 
 
+def test_packing_keeps_near_copies_apart(spark, scratch):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:i], "changed", *words[i + 1 :]]), None) for i in range(0, 100, 20)]
+    rows += [(None, rows[0][1], None), (200, "unlike all others", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    placed = packing.packed_documents(spark, scratch).collect()
+    assert len(placed) == len(rows)
+    assert len({r.bin_id for r in placed if r.doc_id != 200}) == len(rows) - 1
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     none = np.full(5, -1)
     bins, offsets = packing.best_fit(np.array([7, 6, 3, 4, 3]), none, none, 10)
