@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the folders of test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
@@ -12,18 +9,12 @@ import tempfile
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
+TESTS = os.path.join(ROOT, "tests")
+for folder in (ROOT, TESTS):
+    if folder not in sys.path:
+        sys.path.insert(0, folder)
 
-def data_dir(name: str) -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    path = os.path.join(base, name)
-    if not os.path.isdir(path):
-        pytest.skip(f"{path} not found")
-    return path
+from sample_tables import data_dir
 
 
 @pytest.fixture(scope="session")
