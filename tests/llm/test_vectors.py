@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from geosnap.llm import crosspolytope, topk
+from geosnap.llm import crosspolytope, topk, vectorcodes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score double, id long"
 
@@ -68,3 +68,56 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert crosspolytope.near_duplicate_vectors(empty).collect() == []
     assert topk.top_k(topk.integer_terms(empty, "vec_id", "embedding"), "true").collect() == []
+
+
+def _plain_codes(vectors: dict[int, list[int]]) -> tuple[dict[int, tuple[str, int]], np.ndarray]:
+    """Codes and codebooks by comparing every part with every entry."""
+    ids = sorted(vectors)
+    width = -(-max((len(v) for v in vectors.values()), default=0) // 4)
+    x = np.array([vectors[i] + [0] * (4 * width - len(vectors[i])) for i in ids]).reshape(len(ids), 4, width)
+    books = x[:256].transpose(1, 0, 2).copy()
+
+    def assigned():
+        distances = ((x[:, :, None] - books) ** 2).sum(3)
+        return distances.argmin(2), distances.min(2)
+
+    for _ in range(4):
+        codes, _ = assigned()
+        for part in range(4):
+            for entry in set(codes[:, part]):
+                chosen = x[codes[:, part] == entry, part]
+                books[part, entry] = chosen.sum(0) // len(chosen)
+    codes, distances = assigned()
+    return {i: ("".join(f"{c:02x}" for c in row), int(d.sum())) for i, row, d in zip(ids, codes, distances)}, books
+
+
+def test_vector_codes_equal_brute_force(spark):
+    rows = _vectors(spark)
+    more = [(400, [3.0] * 7, 1, None, 7), (401, [1e30] * 24, None, None, 7), (402, [-0.0001] * 24, 9, None, 7)]
+    rows = rows.union(spark.createDataFrame(more, SCHEMA)).repartition(5)
+    largest = vectorcodes.LARGEST
+    usable = {
+        r.vec_id: [max(-largest, min(largest, math.floor(1024 * x))) for x in r.embedding]
+        for r in rows.collect()
+        if r.embedding is not None and all(x is not None and math.isfinite(x) for x in r.embedding)
+    }
+    expected, expected_books = _plain_codes(usable)
+    vectors = vectorcodes.integer_vectors(rows, "vec_id", "embedding", "label")
+    books = vectorcodes.learn_codebooks(vectors)
+    assert (books == expected_books).all()
+    found = {r.vec_id: (r.code, r.error) for r in vectorcodes.encode_vectors(vectors, books).collect()}
+    assert found == expected
+
+
+def test_embeddings_table_of_codes(spark, scratch):
+    for name, rows in {"some": _vectors(spark), "none": spark.createDataFrame([], SCHEMA),
+                       "hollow": spark.createDataFrame([(1, [], 1, None, 7), (2, [], None, None, 7)], SCHEMA)}.items():
+        rows.write.parquet(f"{scratch}/{name}/embeddings.parquet")
+        found = vectorcodes.compressed_embeddings(spark, f"{scratch}/{name}").collect()
+        errors: dict = {}
+        labels = {r.vec_id: r.label for r in rows.collect()}
+        for r in found:
+            errors[labels[r.vec_id]] = errors.get(labels[r.vec_id], 0) + r.error
+        assert all(r.label_error == errors[labels[r.vec_id]] for r in found)
+        assert len({r.codebooks_sha256 for r in found}) == min(1, len(found))
+        assert len(found) == {"some": 263, "none": 0, "hollow": 2}[name]
