@@ -33,6 +33,8 @@ MINIMUM = 400
 REPRESENTATIVE = 160
 #: Bytes of segments that one suffix array covers.
 ARRAY_BYTES = 1 << 19
+#: A longer text is cut into segments piece by piece, which bounds the hashing arrays.
+PIECE_BYTES = 4 << 20
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -140,21 +142,47 @@ def repeated_starts(symbols: np.ndarray, minimum: int) -> np.ndarray:
 def _segments(minimum: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            found = segments(*text_bytes(batch.column(1)), minimum)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(found["text"])),
-                    pa.array(found["start"].astype(np.int32)),
-                    pa.array(found["length"].astype(np.int32)),
-                    pa.array(found["representative"].view(np.int64)),
-                    pa.array(found["hash"].view(np.int64)),
-                ],
-                ["doc_id", "start", "length", "representative", "hash"],
-            )
+            raw, at = text_bytes(batch.column(1))
+            # Every window starts in one piece; a piece also has the bytes that its last windows reach into.
+            alone = len(at) == 2
+            for offset in range(0, max(1, len(raw)), PIECE_BYTES if alone else len(raw) or 1):
+                piece = raw[offset : offset + PIECE_BYTES + minimum - 1] if alone else raw
+                found = segments(piece, np.array([0, len(piece)]) if alone else at, minimum)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(found["text"])),
+                        pa.array((found["start"] + offset).astype(np.int32)),
+                        pa.array(found["length"].astype(np.int32)),
+                        pa.array(found["representative"].view(np.int64)),
+                        pa.array(found["hash"].view(np.int64)),
+                    ],
+                    ["doc_id", "start", "length", "representative", "hash"],
+                )
 
     return cut
 
 
+def _segment_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed segments of each text."""
+    for batch in slices(batches, 1):
+        raw, at = text_bytes(batch.column(1))
+        wanted = batch.column(2)
+        text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+        found = wanted.flatten()
+        start, length = (found.field(name).to_numpy().astype(np.int64) for name in ("start", "length"))
+        begin = at[text] + start
+        end = np.minimum(begin + length, at[text + 1])
+        limit = np.cumsum(length) // ARRAY_BYTES  # a text's segments may overlap, and be more than the text
+        cuts = [0, *(np.flatnonzero(np.diff(limit)) + 1), len(begin)]
+        for low, high in zip(cuts, cuts[1:]):
+            part = slice(low, high)
+            data = [raw[s:e].tobytes() for s, e in zip(begin[part], end[part])]
+            yield pa.RecordBatch.from_arrays(
+                [found.field("bin")[part], batch.column(0).take(pa.array(text[part])), pa.array(start[part]), pa.array(data, pa.binary())],
+                ["bin", "doc_id", "start", "bytes"],
+            )
+
+
 def _compared(minimum: int) -> Callable[[pa.Table], pa.Table]:
     """Runs of bytes of each segment that are covered by a string shared with another segment."""
 
@@ -189,28 +217,27 @@ def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, at = text_bytes(batch.column(1))
         runs = batch.column(2)
         text = np.repeat(np.arange(len(runs)), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        begin, end = (runs.flatten().field(name).to_numpy() + at[text] for name in ("begin", "end"))
-        depth = np.bincount(begin, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1)
-        removed = np.cumsum(depth)[:-1] > 0
-        opens = removed.copy()
-        opens[1:] &= ~removed[:-1]
-        inner = at[:-1][np.diff(at) > 0]
-        opens[inner] = removed[inner]  # a run ends with its text
-        counts = [np.append(0, np.cumsum(x))[at] for x in (removed, opens)]
-        kept_at = at - counts[0]
-        kept = raw[~removed].tobytes()
-        spans = np.flatnonzero(opens)
-        closes = removed.copy()
-        closes[:-1] &= ~removed[1:] | np.isin(np.arange(1, len(raw)), inner)
-        owner = np.searchsorted(at, spans, side="right") - 1
-        pairs = [pa.array((x - at[owner]).astype(np.int64)) for x in (spans, np.flatnonzero(closes) + 1)]
+        begin, end = (np.minimum(runs.flatten().field(name).to_numpy() + at[text], at[text + 1]) for name in ("begin", "end"))
+        order = np.lexsort((begin, text))
+        text, begin, end = text[order], begin[order], np.maximum.accumulate(end[order])
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (begin[1:] > end[:-1])
+        text, begin, end = text[new], begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(new) - 1)] if len(new) else end
+        first = np.searchsorted(text, np.arange(len(runs) + 1))
+        kept = []
+        for i in range(len(runs)):
+            spans = slice(first[i], first[i + 1])
+            gaps = zip([at[i], *end[spans]], [*begin[spans], at[i + 1]])
+            kept.append(b"".join(raw[s:e].tobytes() for s, e in gaps))
+        removed = np.append(0, np.cumsum(end - begin))
+        pairs = [pa.array(x - at[text]) for x in (begin, end)]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(np.diff(at)),
-                pa.array(np.diff(counts[0])),
-                pa.ListArray.from_arrays(pa.array(counts[1], pa.int32()), pa.StructArray.from_arrays(pairs, ["begin", "end"])),
-                pa.array([kept[s:e] for s, e in zip(kept_at, kept_at[1:])], pa.binary()),
+                pa.array(np.diff(removed[first])),
+                pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(pairs, ["begin", "end"])),
+                pa.array(kept, pa.binary()),
             ],
             ["doc_id", "n_bytes", "n_removed", "removed", "kept"],
         )
@@ -223,12 +250,16 @@ def remove_repeated_bytes(docs: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     UTF-8 (null: empty), strings lie within one text, may overlap, and are
     judged on the texts as given. Returns for every row doc_id, n_bytes,
     n_removed, removed (the maximal removed runs, as begin and end) and kept
-    (the bytes that are left, which may cut a character).
+    (the bytes that are left, which may cut a character). Ids should be unique:
+    equal rows count as copies of each other, and different texts that share an
+    id lose the same runs, as far as they reach. A row without an id loses
+    nothing, and nothing is removed on its account.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     kind = "doc_id long, start int, length int, representative long, hash long"
-    found = docs.mapInArrow(_segments(minimum), kind)
-    shared = found.groupBy("representative").agg(F.count("*").alias("n")).where("n > 1").select("representative")
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(_segments(minimum), kind)
+    # Written first, so that the join's only inputs are shuffled tables and a very common representative can be split.
+    shared = found.groupBy("representative").agg(F.count("*").alias("n")).where("n > 1").select("representative").checkpoint()
     found = found.join(shared, "representative").checkpoint()
 
     same = ["representative", "hash"]
@@ -238,9 +269,10 @@ def remove_repeated_bytes(docs: DataFrame, minimum: int = MINIMUM) -> DataFrame:
     whole = whole.select("doc_id", F.col("start").cast("long").alias("begin"), (F.col("start") + F.col("length")).cast("long").alias("end"))
 
     dealt = in_blocks(distinct.drop("hash", "n"), "representative", "length", 4 * ARRAY_BYTES, ARRAY_BYTES)
-    cut = F.substring(F.encode("text", "utf-8"), F.col("start") + 1, F.col("length")).alias("bytes")
-    texts = dealt.select("bin", "doc_id", "start", "length").join(docs, "doc_id").select("bin", "doc_id", "start", cut)
-    partly = texts.groupBy("bin").applyInArrow(_compared(minimum), "doc_id long, begin long, end long")
+    wanted = dealt.groupBy("doc_id").agg(F.collect_list(F.struct("bin", "start", "length")).alias("wanted"))
+    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted")
+    cut = texts.mapInArrow(_segment_bytes, "bin long, doc_id long, start long, bytes binary")
+    partly = cut.groupBy("bin").applyInArrow(_compared(minimum), "doc_id long, begin long, end long")
 
     runs = whole.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("runs"))
     return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from geosnap.llm import minhash, passages, suffixes
@@ -133,3 +134,27 @@ def test_empty_tables(no_docs):
         suffixes.remove_repeated_bytes(no_docs),
     ):
         assert found.collect() == []
+
+
+def test_a_long_text_is_cut_into_segments_piece_by_piece(monkeypatch):
+    """Every window of a long text lies in exactly one segment, and equal windows keep equal representatives."""
+    monkeypatch.setattr(suffixes, "PIECE_BYTES", 700)
+    draw = np.random.default_rng(8)
+    text = bytes(draw.integers(97, 123, 3000, dtype=np.uint8)).decode()
+    text += text[500:1600]
+    batch = pa.RecordBatch.from_arrays([pa.array([5]), pa.array([text])], ["doc_id", "text"])
+    rows = pa.Table.from_batches(suffixes._segments(60)([batch])).to_pylist()
+    starts = [w for r in rows for w in range(r["start"], r["start"] + r["length"] - 59)]
+    assert sorted(starts) == list(range(len(text) - 59))
+    representative = {w: r["representative"] for r in rows for w in range(r["start"], r["start"] + r["length"] - 59)}
+    assert all(representative[w] == representative[w + 2500] for w in range(500, 1541))
+
+
+def test_repeated_bytes_with_repeated_and_missing_ids(spark):
+    draw = np.random.default_rng(9)
+    a, b = (bytes(draw.integers(97, 123, 900, dtype=np.uint8)).decode() for _ in range(2))
+    rows = [(1, a), (2, b), (2, b), (None, b + a), (3, "x")]
+    found = suffixes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found) == [
+        (0, 1800, 0), (1, 900, 0), (2, 900, 900), (2, 900, 900), (3, 1, 0)
+    ]
