@@ -125,9 +125,8 @@ class ReusingEncoder:
         _, first, inverse = np.unique(rolling(found.codes, joins - 1, joins + 1), return_index=True, return_inverse=True)
         raw, at = found.raw.tobytes(), joins[first]
         together = self._encode([raw[s:e].decode() for s, e in zip(found.starts[at - 1], found.ends[at])])
-        left, right = (self._places(found, at - 1), self._places(found, at))
-        if len(self.codes) and (self.codes[left] != found.codes[at - 1]).any():  # the memory was cleared or moved
-            left = self._places(found, at - 1)
+        # Both words are looked up at once: a second look-up could clear the memory that the first one points into.
+        left, right = np.split(self._places(found, np.concatenate([at - 1, at])), 2)
         apart = [
             np.concatenate([self.ids[self.starts[w] : self.starts[w] + self.sizes[w]] for w in pair]).tolist()
             for pair in zip(left, right)
