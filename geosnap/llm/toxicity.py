@@ -82,8 +82,10 @@ class ToxicityModel:
     def clause(self, text: str) -> float:
         """Weight of one clause under the composition of the five transducers."""
         threat = target = negation = report = 0
-        insults, threats, factor = 0.0, 0.0, 1.0
-        for word in dict.fromkeys(_WORD.findall(text.lower())):  # a repeated word counts once
+        factor = 1.0
+        insults: dict[str, float] = {}  # a repeated word counts once, at its strongest
+        threats: dict[str, float] = {}
+        for word in _WORD.findall(text.lower()):
             weight = self.insult(word)
             kind = "insult" if weight else _CLASSES.get(word, "*")
             threat, violence = _THREAT[threat].get(kind, _THREAT[threat]["*"])
@@ -91,10 +93,12 @@ class ToxicityModel:
             negation, negated = _NEGATION[negation].get(kind, _NEGATION[negation]["*"])
             report, reported = _REPORT[report].get(kind, _REPORT[report]["*"])
             factor *= addressed * reported
-            insults += negated * weight
-            if kind == "violence":
-                threats += negated * violence * BUILT_IN_WEIGHT
-        return (insults + threats * (target == 1)) * factor  # violence without a person in the clause is no threat
+            if weight:
+                insults[word] = max(insults.get(word, 0.0), negated * weight)
+            elif kind == "violence":
+                threats[word] = max(threats.get(word, 0.0), negated * violence * BUILT_IN_WEIGHT)
+        # Violence without a person in the clause is no threat.
+        return (sum(insults.values()) + sum(threats.values()) * (target == 1)) * factor
 
     def features(self, column: pa.Array) -> np.ndarray:
         """Sum, share per word and strongest of the clause weights of every text of a column."""

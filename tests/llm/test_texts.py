@@ -163,3 +163,22 @@ def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, scratch):
             if number < len(pipeline.STAGES) - 1:
                 assert result.schema.simpleString() == docs.schema.simpleString()
             rows = result.checkpoint()
+
+
+def test_tokens_with_little_memory_equal_the_library(texts, monkeypatch):
+    """A worker that keeps forgetting its words, at any point of its work, still gives the library's ids."""
+    encoder = bpe.ReusingEncoder(open(_tokenizer("word_bpe_49k.json"), encoding="utf-8").read())
+    column = pa.array([(t or "")[:3000] for t in texts] + ["a b\n" * 40, "b a c d e f g h"])
+    expected = encoder._encode(column.to_pylist())
+    distinct = len({word for t in column.to_pylist() for word in t.split()})
+    for limit in [*range(1, 60), *range(60, distinct + 20, 7)]:
+        monkeypatch.setattr(bpe, "KNOWN_WORDS", limit)
+        assert encoder.encode(column).to_pylist() == expected
+
+
+def test_every_negation_of_a_clause_counts():
+    model = toxicity.ToxicityModel()
+    negated = model.clause("you are not stupid")
+    assert model.clause("you are not clever and you are not stupid") == negated < model.clause("you are stupid")
+    assert model.clause("you are not stupid and you are stupid") == model.clause("you are stupid")
+    assert model.clause("you stupid stupid") == model.clause("you stupid")
