@@ -269,7 +269,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     ranges = read.select("doc_id").repartitionByRange(max(4 * cores, size // RANGE_BYTES + 1), "doc_id")
     firsts = ranges.groupBy(F.spark_partition_id().alias("range")).agg(F.min("doc_id").alias("first")).select("first").collect()
     dealt = read.mapInArrow(_dealt(sorted(row.first for row in firsts)), "range long, leads boolean, doc_id long, text string")
-    ordered = dealt.repartition(len(firsts), "range").sortWithinPartitions("range", "leads", "doc_id", "text")
+    # By range and not by hash, which would put several ranges in one task and leave others idle.
+    ordered = dealt.repartitionByRange(len(firsts), "range").sortWithinPartitions("range", "leads", "doc_id", "text")
     return ordered.mapInArrow(_fingerprinted, _RESULT).withColumn("doc_id", F.expr(f"nullif(doc_id, {least + 1} - 1)"))
 
 
