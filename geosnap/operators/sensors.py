@@ -106,6 +106,25 @@ def hold_last_values(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
     return session_states(events, chunk_ms).select("session_id", "seq", "ts", "kind", *STATE_COLUMNS)
 
 
+def expand_ticks(spans: DataFrame, period_ms: int) -> DataFrame:
+    """One row per tick of spans (session_id, state fields, ``_c``, ``_k_lo``, ``_k_hi``): ticks _k_lo to _k_hi after connect time _c.
+
+    A long idle span is first cut into pieces of at most ``TICKS_PER_PIECE``
+    ticks, so no single array grows with the length of a gap. Works on streams.
+    """
+    piece = F.lit(TICKS_PER_PIECE)
+    n_pieces = F.floor((F.col("_k_hi") - F.col("_k_lo")) / piece).cast("bigint")
+    pieces = spans.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces)).alias("_p"))
+    lo = F.col("_k_lo") + F.col("_p") * piece
+    hi = F.least(F.col("_k_hi"), lo + piece - F.lit(1))
+    exploded = pieces.select("*", F.explode(F.sequence(lo, hi)).alias("_k"))
+    return exploded.select(
+        "session_id",
+        F.timestamp_micros(F.col("_c") + F.col("_k") * F.lit(period_ms * 1000)).alias("ts"),
+        *STATE_COLUMNS,
+    )
+
+
 def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only: bool = True,
                        chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """The state of every connected session at each tick ``first connect + k * period``.
@@ -132,16 +151,4 @@ def resample_heartbeat(events: DataFrame, period_ms: int = 50, known_kinds_only:
     k_lo = F.greatest(F.lit(1), F.ceil((F.col("_lo") - F.col("_c")) / period).cast("bigint"))
     k_hi = (F.ceil((F.col("_hi") - F.col("_c")) / period) - F.lit(1)).cast("bigint")
     ticks = spans.withColumn("_k_lo", k_lo).withColumn("_k_hi", k_hi).where(F.col("_k_lo") <= F.col("_k_hi"))
-    # Two-level expansion: a long idle span is first cut into pieces of at most
-    # TICKS_PER_PIECE ticks, so no single array grows with the length of a gap.
-    piece = F.lit(TICKS_PER_PIECE)
-    n_pieces = F.floor((F.col("_k_hi") - F.col("_k_lo")) / piece).cast("bigint")
-    pieces = ticks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), n_pieces)).alias("_p"))
-    lo = F.col("_k_lo") + F.col("_p") * piece
-    hi = F.least(F.col("_k_hi"), lo + piece - F.lit(1))
-    exploded = pieces.select("*", F.explode(F.sequence(lo, hi)).alias("_k"))
-    return exploded.select(
-        "session_id",
-        F.timestamp_micros(F.col("_c") + F.col("_k") * period).alias("ts"),
-        *STATE_COLUMNS,
-    )
+    return expand_ticks(ticks.drop("_lo", "_hi"), period_ms)

@@ -10,8 +10,9 @@ before it can still arrive, i.e. once the watermark (largest event time
 minus the allowed lateness) has passed it. That needs per-session buffering
 of not-yet-final events, so it is a custom stateful operator
 (``applyInPandasWithState``) with an event-time timeout: events are applied
-in ``(ts, seq)`` order when the watermark passes them, and the state at every
-tick is found with a vectorized search over the applied events.
+in ``(ts, seq)`` order when the watermark passes them. It returns one row per
+applied event, the span of ticks that have its state, and Spark expands the
+spans into heartbeats. Python therefore handles events, never ticks.
 """
 
 from __future__ import annotations
@@ -26,8 +27,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from geosnap.functions.sensors import CONNECT, GPS, KINDS, MOTION, shake_intensity
+from geosnap.functions.sensors import CONNECT, END, GPS, KINDS, MOTION, shake_intensity
 from geosnap.functions.windows import HEARTBEAT_PERIOD_MS
+from geosnap.operators.sensors import expand_ticks
 from geosnap.session import run_dir, ship_package
 from geosnap.sources import sinks, tables
 from geosnap.streaming.common import (
@@ -128,9 +130,27 @@ OUTPUT_SCHEMA = T.StructType(
     ]
 )
 
+#: Spans of ticks with one state, and per session and batch one row with ``watermark_us`` that tells how far it has
+#: come: no later reading of the session can be before ``next_us`` (null: it has no more to send).
+SPAN_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        *[f for f in OUTPUT_SCHEMA.fields if f.name in STATE_FIELDS],
+        T.StructField("_c", T.LongType()),
+        T.StructField("_k_lo", T.LongType()),
+        T.StructField("_k_hi", T.LongType()),
+        T.StructField("next_us", T.LongType()),
+        T.StructField("watermark_us", T.LongType()),
+    ]
+)
+
+#: A closed page may still report for a moment, so a session counts as over only this long after its ``end`` event.
+AFTER_END_US = 60_000_000
+
 STATE_SCHEMA = T.StructType(
     [
         T.StructField("connect_us", T.LongType()),
+        T.StructField("end_us", T.LongType()),
         T.StructField("nombre", T.StringType()),
         T.StructField("latitud", T.DoubleType()),
         T.StructField("longitud", T.DoubleType()),
@@ -188,10 +208,6 @@ def _ffill(values: pd.Series, start) -> list:
     return [None if pd.isna(v) else v for v in seeded[latest[1:]]]
 
 
-#: Ticks handed on at once; a long silence is emitted in pieces.
-TICKS_PER_FRAME = 100_000
-
-
 def heartbeat_step(period_ms: int):
     """The per-session state function for ``applyInPandasWithState``.
 
@@ -228,6 +244,9 @@ def heartbeat_step(period_ms: int):
             connects = ready[ready["kind"] == CONNECT]
             if len(connects):
                 s["connect_us"] = int(connects["ts_us"].iloc[0])
+        ends = ready.loc[ready["kind"] == END, "ts_us"]
+        if len(ends):
+            s["end_us"] = int(ends.iloc[-1])
 
         first_tick = last_tick = None
         if s["connect_us"] is not None:
@@ -244,43 +263,61 @@ def heartbeat_step(period_ms: int):
         s["applied_us"] = max(s["applied_us"], horizon)
         _save_pending(s, rest)
 
-        # Wake up when the next tick or event becomes final; with neither, only new events matter.
+        # Wake up when the next tick or event becomes final, or the session is over; else only new events matter.
         wake = [int(rest["ts_us"].iloc[0])] if len(rest) else []
-        if s["connect_us"] is not None and s["connect_us"] + period * s["next_k"] < s["max_us"]:
-            wake.append(s["connect_us"] + period * s["next_k"])
+        next_us = None
+        if s["connect_us"] is not None:
+            next_us = s["connect_us"] + period * s["next_k"]
+            if next_us < s["max_us"]:
+                wake.append(next_us)
+            elif s["end_us"] is not None and not len(rest):
+                if horizon >= s["end_us"] + AFTER_END_US:
+                    next_us = None
+                else:
+                    wake.append(s["end_us"] + AFTER_END_US)
         state.update(tuple(s[n] for n in STATE_SCHEMA.names))
         if wake:
             state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
 
-        if first_tick is None:
-            return
-        for start in range(first_tick, last_tick + 1, TICKS_PER_FRAME):
-            ticks = c + period * np.arange(start, min(start + TICKS_PER_FRAME, last_tick + 1), dtype=np.int64)
-            idx = np.searchsorted(ready_ts, ticks, side="right") - 1
-            cols = {"session_id": session_id, "ts": pd.to_datetime(ticks, unit="us", utc=True)}
-            for f in STATE_FIELDS:
-                cols[f] = [after[f][i] if i >= 0 else before[f] for i in idx]
-            out = pd.DataFrame(cols)
-            out["nombre"] = out["nombre"].astype(object)
-            yield out[OUTPUT_SCHEMA.names]
+        # The saved state holds up to the first applied event, and each event's state up to the next one.
+        edges = np.array([], np.int64)
+        if first_tick is not None:
+            edges = np.clip(-((c - ready_ts) // period), first_tick, last_tick + 1)
+        lows = np.append(first_tick or 0, edges)
+        highs = np.append(edges, (last_tick or 0) + 1) - 1
+        some = np.flatnonzero(lows <= highs) if first_tick is not None else np.array([], np.int64)
+        cols = {f: [*(before[f] if i == 0 else after[f][i - 1] for i in some), None] for f in STATE_FIELDS}
+        cols |= {
+            "session_id": session_id,
+            "_c": s["connect_us"],
+            "_k_lo": [*lows[some].tolist(), None],
+            "_k_hi": [*highs[some].tolist(), None],
+            "next_us": [None] * len(some) + [next_us],
+            "watermark_us": [None] * len(some) + [horizon],
+        }
+        out = pd.DataFrame(cols)
+        kinds = {T.LongType(): "Int64", T.DoubleType(): "float64", T.StringType(): object}
+        yield out.astype({f.name: kinds[f.dataType] for f in SPAN_SCHEMA})[SPAN_SCHEMA.names]
 
     return step
 
 
-def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, allowed_lateness_ms: int = 600_000) -> DataFrame:
-    """Heartbeat readings from a sensor event stream, each tick emitted once when final."""
+def heartbeat_spans(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, allowed_lateness_ms: int = 600_000) -> DataFrame:
+    """Spans of final heartbeats from a sensor event stream, and each session's progress (``SPAN_SCHEMA``)."""
     ship_package(events.sparkSession)
     u = _updates(events.where(F.col("kind").isin(*KINDS))).withColumn("ts_us", F.unix_micros("ts"))
     marked = u.withWatermark("ts", f"{int(allowed_lateness_ms)} milliseconds")
     return marked.groupBy("session_id").applyInPandasWithState(
-        heartbeat_step(period_ms),
-        OUTPUT_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+        heartbeat_step(period_ms), SPAN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
+def heartbeat_stream(events: DataFrame, period_ms: int = HEARTBEAT_PERIOD_MS, allowed_lateness_ms: int = 600_000) -> DataFrame:
+    """Heartbeat readings from a sensor event stream, each tick emitted once when final."""
+    spans = heartbeat_spans(events, period_ms, allowed_lateness_ms).where("_k_lo IS NOT NULL")
+    return expand_ticks(spans, period_ms)
+
+
 def heartbeat_readings_stream(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 600_000,
                               out_dir: str | None = None, events_path: str | None = None,
                               max_files_per_trigger: int | None = None, flush: bool | None = None) -> DataFrame:

@@ -299,6 +299,33 @@ def test_live_system_equals_batch(spark, odd, scratch):
     assert states.exceptAll(whole).count() == 0 and whole.exceptAll(states).count() == 0
 
 
+def test_live_system_waits_for_silent_phones(spark, scratch):
+    """Made-up events: phone a says nothing for 150 minutes while phone b goes on, and then turns out to have been there."""
+    start = dt.datetime(2026, 5, 4, 18, tzinfo=dt.timezone.utc)
+    schema = ("session_id string, seq bigint, ts timestamp, kind string, nombre string, latitud double, "
+              "longitud double, x double, y double, z double")
+
+    def event(session, seq, minute, kind, nombre=None):
+        return (session, seq, start + dt.timedelta(minutes=minute), kind, nombre, *[None] * 5)
+
+    files = [[event("a", 1, 0, "connect", "ana"), event("b", 2, 0, "connect", "bo")]]
+    files += [[event("b", 3 + i, 40 * (i + 1), "motion")] for i in range(3)]
+    files += [[event("a", 7, 150, "end"), event("b", 8, 151, "end")], [event("c", 9, 200, "connect", "cy")]]
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in/sensor_events.parquet")
+    for silence, ana in ((None, 18_000), (3_600_000, 0)):
+        out = f"{scratch}/live-{silence}"
+        markers = streaming.live_system(spark, f"{scratch}/in", out, max_files_per_trigger=1, every_ms=50, longest_silence_ms=silence)
+        found = {r.nombre: r["count"] for r in markers.groupBy("nombre").count().collect()}
+        assert found["bo"] == 151 * 120
+        if silence is None:
+            assert found["ana"] == ana
+        else:  # what the map went on without is kept apart, not lost
+            late = spark.read.parquet(f"{out}/late_readings").where("nombre = 'ana'")
+            windows = late.select(F.window("ts", "500 milliseconds")).distinct().count()
+            assert found.get("ana", 0) < 18_000 <= found.get("ana", 0) + windows
+
+
 def test_snapshots_run_until_stopped(spark, scratch):
     """Made-up messages from a source that the caller chose: windows come out while the job runs, and after a restart."""
     schema = "message_id bigint, publish_ts timestamp, arrival_ts timestamp, value string"
