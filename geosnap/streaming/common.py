@@ -149,6 +149,31 @@ def open_state_rows(spark: SparkSession, checkpoint: str, count_field: str = "co
     return int(total or 0)
 
 
-def late_rows(rows_read: int, rows_emitted: int, rows_open: int) -> int:
-    """Rows dropped as late: every row read is either in an emitted group, in open state, or dropped."""
-    return rows_read - rows_emitted - rows_open
+def observed_rows(progress: Iterable[dict], name: str) -> dict[int, int]:
+    """Rows counted per batch by an observation ``name`` with one value, from the progress of a run."""
+    found: dict[int, int] = {}
+    for p in progress:
+        values = (p.get("observedMetrics") or {}).get(name)
+        if values is not None:
+            found[p["batchId"]] = max(found.get(p["batchId"], 0), int(next(iter(values.asDict().values())) or 0))
+    return found
+
+
+def late_rows(spark: SparkSession, counts_path: str, progress: Iterable[dict], checkpoint: str,
+              count_field: str = "count") -> int | None:
+    """Rows that a windowed query has dropped as late since it was first started.
+
+    Every row read is in an emitted window, in an open one, or dropped. The rows
+    read and emitted are observed batch by batch (``read`` and ``emitted``) and
+    saved under the batch's id; no input or output is read again. None when a
+    run was cut off before the counts of its batches were saved.
+    """
+    read, emitted = (observed_rows(progress, name) for name in ("read", "emitted"))
+    rows = [(batch, n, emitted.get(batch, 0)) for batch, n in read.items()]
+    schema = "batch bigint, read bigint, emitted bigint"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(counts_path)
+    saved = spark.read.schema(schema).parquet(counts_path).groupBy("batch").agg(F.max("read").alias("read"), F.max("emitted").alias("emitted"))
+    batches, last, n_read, n_emitted = saved.agg(F.count("*"), F.max("batch"), F.sum("read"), F.sum("emitted")).first()
+    if batches != (-1 if last is None else last) + 1:
+        return None
+    return (n_read or 0) - (n_emitted or 0) - open_state_rows(spark, checkpoint, count_field)

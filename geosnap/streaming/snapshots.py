@@ -39,7 +39,6 @@ from geosnap.streaming.common import (
     ensure_folder,
     run_available_now,
     late_rows,
-    open_state_rows,
     run_flushed,
     source_with_control,
     start_query,
@@ -58,15 +57,15 @@ def _interval(ms: int) -> str:
 
 def windowed_first(stream: DataFrame, ts: str, tiebreak: str, length_ms: int, lateness_ms: int,
                    payload: list[str]) -> DataFrame:
-    """Per event-time window and name, the whole row with the smallest (ts, tiebreak)."""
-    marked = stream.withWatermark(ts, _interval(lateness_ms))
+    """Per event-time window and name, the whole row with the smallest (ts, tiebreak); rows are counted on both sides."""
+    marked = stream.observe("read", F.count(F.lit(1)).alias("rows")).withWatermark(ts, _interval(lateness_ms))
     first = marked.groupBy(F.window(ts, _interval(length_ms)).alias("window"), "nombre").agg(
         F.min(F.struct(ts, tiebreak, *payload)).alias("_first"),
         F.count(F.lit(1)).alias("_rows"),
     )
     return first.select(
         "window", "nombre", *[F.col(f"_first.{c}").alias(c) for c in (ts, tiebreak, *payload)], "_rows"
-    )
+    ).observe("emitted", F.sum("_rows").alias("rows"))
 
 
 def plain_windows(batch: DataFrame) -> DataFrame:
@@ -106,8 +105,6 @@ def _snapshot_sink(out: str, profile: str):
         kept = plain_windows(batch)
         kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = kept.groupBy("window_start").agg(F.sum("_rows").alias("rows"))
-            sinks.write_batch(rows, batch_id, f"{out}/window_rows")
             sinks.write_batch(closed_window_snapshots(kept, ts, tiebreak, typed), batch_id, f"{out}/snapshots")
         finally:
             kept.unpersist()
@@ -127,8 +124,8 @@ def _snapshot_sink(out: str, profile: str):
 def _record(spark: SparkSession, out: str, name: str, progress: list[dict], late: int | None = None) -> None:
     """Append the run's batch count and late-row counts to a small metrics table.
 
-    ``late_rows_total`` is exact and counts the job's whole life so far: rows
-    read minus rows in emitted windows minus rows still in open windows.
+    ``late_rows_total`` is exact and counts the job's whole life so far (see
+    :func:`geosnap.streaming.common.late_rows`).
     ``dropped_by_spark`` is Spark's own operator counter for this run, which
     counts combined groups rather than input rows.
     """
@@ -137,13 +134,6 @@ def _record(spark: SparkSession, out: str, name: str, progress: list[dict], late
     spark.createDataFrame(row, schema).write.mode("append").parquet(f"{out}/metrics")
 
 
-def _emitted_rows(spark: SparkSession, path: str, column: str) -> int:
-    try:
-        return int(spark.read.parquet(path).agg(F.sum(column)).first()[0] or 0)
-    except AnalysisException:
-        return 0
-
-
 ACCEPTED_COLUMNS = ["message_id", "publish_ts", "arrival_ts", "nombre", "latitud", "longitud", "aceleracion"]
 ACCEPTED_SCHEMA = (
     "message_id bigint, publish_ts timestamp, arrival_ts timestamp, nombre string, latitud double, "
@@ -228,12 +218,7 @@ def run_snapshot_stream(
 
     writer = _snapshot_writer(spark, out, profile, lateness_ms)
     progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS, spark=spark)
-    rows_read = (
-        spark.read.schema(PARSED_SCHEMA).parquet(f"{out}/parsed").where(F.col("status") == "accepted").count()
-        + spark.read.schema(ACCEPTED_SCHEMA).parquet(control).count()
-    )
-    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/window_rows", "rows"),
-                     open_state_rows(spark, f"{out}/checkpoints/snapshots"))
+    late = late_rows(spark, f"{out}/row_counts", progress, f"{out}/checkpoints/snapshots")
     _record(spark, out, "snapshots_metrics", progress, late)
     return spark.read.schema(SNAPSHOTS_SCHEMA).parquet(f"{out}/snapshots").drop(sinks.BATCH_ID)
 
@@ -279,27 +264,19 @@ def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms:
 
     def run() -> list[dict]:
         source = source_with_control(spark, log_path, "device_messages", control, max_files_per_trigger)
-        accepted = readings.accepted_readings(source, TYPED).withWatermark(
-            "publish_ts", _interval(allowed_lateness_ms)
-        )
+        accepted = readings.accepted_readings(source, TYPED).observe("read", F.count(F.lit(1)).alias("rows"))
+        accepted = accepted.withWatermark("publish_ts", _interval(allowed_lateness_ms))
         counts = accepted.groupBy(F.window("publish_ts", _interval(TYPED_WINDOW_MS)).alias("window")).agg(
             F.count(F.lit(1)).alias("_rows")
         ).withColumnRenamed("_rows", "readings")
-        rows = counts.select(
-            F.col("window.start").alias("window_start"), "readings"
-        )
+        rows = counts.select(F.col("window.start").alias("window_start"), "readings")
+        rows = rows.observe("emitted", F.sum("readings").alias("rows"))
         writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/windows")
         return run_available_now(writer, f"{out}/checkpoints/windows", conf=STRICT_LATENESS, spark=spark)
 
     progress = run_flushed(spark, run, control, "device_messages", max_files_per_trigger is not None,
                            out_dir is None if flush is None else flush)
-    log = tables.stream_path(log_path)
-    rows_read = (
-        readings.accepted_readings(spark.read.schema(tables.schema_of("device_messages")).parquet(log), TYPED).count()
-        + spark.read.schema(tables.schema_of("device_messages")).parquet(control).count()
-    )
-    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/windows", "readings"),
-                     open_state_rows(spark, f"{out}/checkpoints/windows"))
+    late = late_rows(spark, f"{out}/row_counts", progress, f"{out}/checkpoints/windows")
     _record(spark, out, "windows_metrics", progress, late)
     return spark.read.schema("window_start timestamp, readings bigint").parquet(f"{out}/windows")
 
@@ -326,11 +303,7 @@ def first_per_device_stream(spark: SparkSession, tables_dir: str, allowed_latene
 
     progress = run_flushed(spark, run, control, "device_readings", max_files_per_trigger is not None,
                            out_dir is None if flush is None else flush)
-    schema = tables.schema_of("device_readings")
-    rows_read = (spark.read.schema(schema).parquet(tables.stream_path(path)).count()
-                 + spark.read.schema(schema).parquet(control).count())
-    late = late_rows(rows_read, _emitted_rows(spark, f"{out}/first", "_rows"),
-                     open_state_rows(spark, f"{out}/checkpoints/first"))
+    late = late_rows(spark, f"{out}/row_counts", progress, f"{out}/checkpoints/first")
     _record(spark, out, "first_metrics", progress, late)
     schema = ("window_start timestamp, seq bigint, ts timestamp, nombre string, latitud double, "
               "longitud double, aceleracion double")
