@@ -79,24 +79,41 @@ def _final_states(parts: DataFrame) -> DataFrame:
     )
 
 
-def state_writer(events: DataFrame, path: str) -> DataStreamWriter:
-    """Reduce each batch of events to one partial state per session, written to ``path`` under the batch's id."""
+#: Batches whose partial states are kept apart before they are merged.
+STATE_SLOTS = 16
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    columns = ["_last", *[f"_f_{f}" for f in STATE_FIELDS]]
+    return parts.groupBy("session_id").agg(*[F.max(c).alias(c) for c in columns])
+
+
+def state_writer(events: DataFrame, path: str, slots: int = STATE_SLOTS) -> DataStreamWriter:
+    """Reduce each batch of events to one partial state per session, written under ``path``.
+
+    Batches take turns in ``slots`` folders. Before the first folder is used
+    again, all of them are merged with the earlier merged states, into one of
+    two folders that also take turns. So a reader opens the same few folders
+    after any number of batches. Merging takes the latest value of each field,
+    so a batch that is repeated, or read twice, changes nothing.
+    """
 
     def reduce_batch(batch: DataFrame, batch_id: int) -> None:
         latest = [_latest(F.col(f"u_{f}")).alias(f"_f_{f}") for f in STATE_FIELDS]
         parts = _updates(batch).groupBy("session_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), *latest)
-        sinks.write_batch(parts, batch_id, path)
+        turn, slot = divmod(batch_id, slots)
+        if turn and not slot:
+            earlier = ",".join([f"merged{(turn - 1) % 2}", *map(str, range(slots))])
+            stored = batch.sparkSession.read.schema(parts.schema).option("basePath", path).parquet(f"{path}/slot={{{earlier}}}")
+            sinks.write_table(_merged(stored), f"{path}/slot=merged{turn % 2}")
+        sinks.write_table(parts, f"{path}/slot={slot}")
 
     return events.writeStream.foreachBatch(reduce_batch)
 
 
 def current_states(spark: SparkSession, path: str) -> DataFrame:
     """The state of every session over all batches written to ``path`` so far."""
-    parts = spark.read.parquet(path).drop(sinks.BATCH_ID)
-    merged = parts.groupBy("session_id").agg(
-        F.max("_last").alias("_last"), *[F.max(f"_f_{f}").alias(f"_f_{f}") for f in STATE_FIELDS]
-    )
-    return _final_states(merged)
+    return _final_states(_merged(spark.read.parquet(path)))
 
 
 def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -104,10 +121,10 @@ def device_state_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Maintain each session's device state from the event stream; return the current states.
 
     Each batch is reduced to one partial state per session: every field's latest
-    non-null value with its (ts, seq). Partial states are written under their
-    batch's id and merged when read: per field, the value of the largest
-    (ts, seq). So the table is current after every batch, an event counts
-    however late it comes, and the query itself holds no state.
+    non-null value with its (ts, seq). Partial states are merged now and then,
+    and when read: per field, the value of the largest (ts, seq). So the table
+    is current after every batch, an event counts however late it comes, and
+    the query itself holds no state.
     """
     out = out_dir or run_dir(spark, "device_state_stream")
     path = events_path or tables.table_path(tables_dir, "sensor_events")

@@ -264,6 +264,19 @@ def test_sessions_survive_a_long_silence(spark, scratch):
     assert found == {"a": (6, "ana", 25.0), "b": (7, "bo", 9.0)}
 
 
+def test_device_states_stay_in_few_folders(spark, odd, scratch):
+    from geosnap.sources import tables
+    from geosnap.streaming.common import run_available_now
+    from geosnap.streaming.sensors import current_states, device_state, state_writer
+
+    _split_events(spark, odd, f"{scratch}/events", 11)
+    source = tables.stream_table(spark, "", "sensor_events", 1, path=f"{scratch}/events")
+    run_available_now(state_writer(source, f"{scratch}/states", slots=3), f"{scratch}/checkpoint")
+    assert sorted(os.listdir(f"{scratch}/states")) == ["slot=0", "slot=1", "slot=2", "slot=merged0", "slot=merged1"]
+    states, whole = current_states(spark, f"{scratch}/states"), device_state(tables.sensor_events(spark, odd))
+    assert states.exceptAll(whole).count() == 0 and whole.exceptAll(states).count() == 0
+
+
 def _split_events(spark, odd, folder, parts):
     """The odd sensor events as several files of one table folder, in time order but for some stored five minutes late."""
     import numpy as np
