@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +49,28 @@ def publish(messages: DataFrame, folder: str, key: str = "window_start", value:
     return write_table(messages.join(published.select(key), key, "left_anti"), folder, mode="append")
 
 
+def message_sink(fmt: str, options: Mapping[str, str], key: str = "window_start") -> Callable[[DataFrame], None]:
+    """A function that appends messages to the sink a caller names, each message once.
+
+    A micro-batch can only be repeated when its query starts again, so the first
+    batch is compared with what the sink holds already. A sink that can only be
+    written may then get that batch's messages twice.
+    """
+    started = []
+
+    def write(messages: DataFrame) -> None:
+        if not started:
+            started.append(True)
+            try:
+                stored = messages.sparkSession.read.schema(messages.schema).format(fmt).options(**options).load()
+                messages = messages.join(stored.select(key), key, "left_anti").select(messages.columns)
+            except (AnalysisException, IllegalArgumentException):  # nothing published yet, or nothing to be read there
+                pass
+        messages.write.format(fmt).options(**options).mode("append").save()
+
+    return write
+
+
 def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet") -> None:
     """Idempotent write of one micro-batch: replaces the batch's own partition only."""
     (

@@ -17,6 +17,7 @@ from geosnap.streaming.snapshots import (
     first_per_device_stream,
     read_messages_stream,
     snapshots_lenient_stream,
+    snapshots_to_sinks,
     snapshots_typed_stream,
     start_snapshots,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "read_messages_stream",
     "run_snapshot_log",
     "snapshots_lenient_stream",
+    "snapshots_to_sinks",
     "snapshots_typed_stream",
     "start_live_system",
     "start_snapshots",

@@ -109,6 +109,8 @@ def _closer(out: str, longest_silence_ms: int | None, publish: Callable[[DataFra
 def _publisher(out: str, sink_format: str | None, sink_options: Mapping[str, str]) -> Callable[[DataFrame, int], None]:
     """Write closed windows' markers, and their snapshots to the caller's sink or ``<out>/published``."""
 
+    send = sinks.message_sink(sink_format, sink_options) if sink_format else None
+
     def publish(kept: DataFrame, batch_id: int) -> None:
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -121,10 +123,10 @@ def _publisher(out: str, sink_format: str | None, sink_options: Mapping[str, str
             messages = closed_window_snapshots(whole, "ts", "session_id", typed=True).select(
                 "window_start", F.col("geojson").alias("value")
             )
-            if sink_format is None:
+            if send is None:
                 sinks.write_batch(messages, batch_id, f"{out}/published")
             else:
-                messages.write.format(sink_format).options(**sink_options).mode("append").save()
+                send(messages)
         finally:
             kept.unpersist()
 
@@ -152,7 +154,7 @@ def start_live_system(
     without them, and what they still send is kept in ``<out>/late_readings``.
 
     Snapshots go to the sink named by format and options, or to
-    ``<out>/published``, once each; a sink that is not a table may see a batch
+    ``<out>/published``, once each; a sink that cannot be read may see a batch
     again after a failure.
 
     ``geosnap.streaming.sensors.current_states(spark, f"{out}/states")`` reads

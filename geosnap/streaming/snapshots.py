@@ -17,6 +17,9 @@ query, late rows are judged against everything read in earlier batches
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +99,12 @@ def closed_window_snapshots(kept: DataFrame, ts: str, tiebreak: str, typed: bool
 SNAPSHOTS_SCHEMA = "window_start timestamp, window_end timestamp, geojson string, batch_id bigint"
 
 
-def _snapshot_sink(out: str, profile: str):
+#: A message sink of the caller's choice: a Spark format and its options.
+Sink = tuple[str, Mapping[str, str]]
+
+
+def _snapshot_sink(out: str, profile: str, sink: Sink | None) -> Callable[[DataFrame, int], None]:
+    send = sinks.message_sink(*sink) if sink else None
     log = profile == LENIENT
     ts, tiebreak, _, typed = STREAM_CLOCKS[profile]
 
@@ -112,8 +120,11 @@ def _snapshot_sink(out: str, profile: str):
             batch.sparkSession.read.schema(SNAPSHOTS_SCHEMA).parquet(f"{out}/snapshots")
             .where(F.col(sinks.BATCH_ID) == batch_id)
         )
-        sinks.write_batch(written.select("window_start", F.col("geojson").alias("value")), batch_id,
-                          f"{out}/published")
+        published = written.select("window_start", F.col("geojson").alias("value"))
+        if send is None:
+            sinks.write_batch(published, batch_id, f"{out}/published")
+        else:
+            send(published)
         if log:
             sinks.write_batch(written.drop(sinks.BATCH_ID).withColumn("emitted_at", F.current_timestamp()),
                               batch_id, f"{out}/snapshot_log")
@@ -160,7 +171,7 @@ def _parse_writer(log: DataFrame, out: str, profile: str) -> DataStreamWriter:
     return staged.writeStream.format("parquet").partitionBy("status").option("path", f"{out}/parsed")
 
 
-def _snapshot_writer(spark: SparkSession, out: str, profile: str, lateness_ms: int) -> DataStreamWriter:
+def _snapshot_writer(spark: SparkSession, out: str, profile: str, lateness_ms: int, sink: Sink | None) -> DataStreamWriter:
     """Close windows over the accepted readings of ``<out>/parsed`` and those of ``<out>/control``."""
     parsed = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out}/parsed")
     accepted = parsed.where(F.col("status") == "accepted").select(*ACCEPTED_COLUMNS)
@@ -168,22 +179,24 @@ def _snapshot_writer(spark: SparkSession, out: str, profile: str, lateness_ms: i
     ts, tiebreak, length, _ = STREAM_CLOCKS[profile]
     kept = windowed_first(accepted.unionByName(control_rows), ts, tiebreak, length, lateness_ms,
                           ["latitud", "longitud", "aceleracion"])
-    return kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile))
+    return kept.writeStream.outputMode("append").foreachBatch(_snapshot_sink(out, profile, sink))
 
 
 def start_snapshots(spark: SparkSession, log: DataFrame, out: str, profile: str = TYPED, lateness_ms: int = 0,
-                    every_ms: int = TYPED_WINDOW_MS) -> list[StreamingQuery]:
+                    every_ms: int = TYPED_WINDOW_MS, sink: Sink | None = None) -> list[StreamingQuery]:
     """Start the snapshot job over any stream of messages and leave it running; return its two queries.
 
     ``log`` is a streaming frame (message_id, publish_ts, arrival_ts, value)
     from a source of the caller's choice, whose options bound each batch. The
-    windowing query takes up each parsed batch as it is committed. Stop both
-    queries to end the job; the same ``out`` resumes it.
+    windowing query takes up each parsed batch as it is committed. Every closed
+    window is published as one message (window_start, value) to ``sink``, a
+    format with its options, or to ``<out>/published``. Stop both queries to end
+    the job; the same ``out`` resumes it.
     """
     spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("append").parquet(f"{out}/control")
     every = {"processingTime": _interval(every_ms)}
     parse = start_query(spark, _parse_writer(log, out, profile), f"{out}/checkpoints/parse", **every)
-    windows = _snapshot_writer(spark, out, profile, lateness_ms)
+    windows = _snapshot_writer(spark, out, profile, lateness_ms, sink)
     return [parse, start_query(spark, windows, f"{out}/checkpoints/snapshots", STRICT_LATENESS, **every)]
 
 
@@ -196,7 +209,14 @@ def run_snapshot_stream(
     max_files_per_trigger: int | None = None,
     flush: bool = True,
 ) -> DataFrame:
-    """Run the snapshot job of ``profile`` over the log at ``log_path``; return the snapshots table.
+    """Run the snapshot job of ``profile`` over the log at ``log_path``; return the snapshots table."""
+    log = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
+    return run_snapshots(spark, log, out, profile, lateness_ms, flush)
+
+
+def run_snapshots(spark: SparkSession, log: DataFrame, out: str, profile: str = TYPED, lateness_ms: int = 0,
+                  flush: bool = True, sink: Sink | None = None) -> DataFrame:
+    """Run the snapshot job over everything a stream of messages has now; return the snapshots table.
 
     Two chained queries, each restartable from its own checkpoint: the first
     parses every message once into the status-partitioned ``parsed`` table
@@ -206,17 +226,17 @@ def run_snapshot_stream(
     profile, the snapshot log. With ``flush`` (a finite replay) a far-future
     reading is put in the control folder first: it is read in the same
     micro-batch as the data, so it makes no real row late, and the no-data
-    batch Spark runs after it closes every real window.
+    batch Spark runs after it closes every real window. ``sink`` is as in
+    :func:`start_snapshots`.
     """
     control = f"{out}/control"
     spark.createDataFrame([], ACCEPTED_SCHEMA).write.mode("append").parquet(control)
-    log = tables.stream_table(spark, "", "device_messages", max_files_per_trigger, path=log_path)
     run_available_now(_parse_writer(log, out, profile), f"{out}/checkpoints/parse")
     if flush:
         flush_row = [(2**62, FLUSH_TIME, FLUSH_TIME, FLUSH_NAME, None, None, None)]
         spark.createDataFrame(flush_row, ACCEPTED_SCHEMA).write.mode("append").parquet(control)
 
-    writer = _snapshot_writer(spark, out, profile, lateness_ms)
+    writer = _snapshot_writer(spark, out, profile, lateness_ms, sink)
     progress = run_available_now(writer, f"{out}/checkpoints/snapshots", conf=STRICT_LATENESS, spark=spark)
     late = late_rows(spark, f"{out}/row_counts", progress, f"{out}/checkpoints/snapshots")
     _record(spark, out, "snapshots_metrics", progress, late)
@@ -250,6 +270,35 @@ def snapshots_lenient_stream(spark: SparkSession, tables_dir: str, out_dir: str
                                max_files_per_trigger, out_dir is None if flush is None else flush)
 
 
+def snapshots_to_sinks(spark: SparkSession, tables_dir: str, formats: Sequence[str] = ("parquet", "json"),
+                       out_dir: str | None = None) -> DataFrame:
+    """Publish the typed snapshots to one folder of each format, and read every message back as its features.
+
+    The job is the same for any sink; only the format and its options differ.
+    The allowed lateness covers the log's largest delay, so no reading is late.
+    Returns sink, window_start, pos (0-based, within the snapshot), nombre,
+    longitud, latitud and aceleracion.
+    """
+    out = out_dir or run_dir(spark, "snapshots_to_sinks")
+    delay = F.unix_millis("arrival_ts") - F.unix_millis("publish_ts")
+    longest = tables.device_messages(spark, tables_dir).agg(F.max(delay)).first()[0] or 0
+    found = []
+    for fmt in formats:
+        log = tables.stream_table(spark, tables_dir, "device_messages")
+        path = f"{out}/{fmt}-messages"
+        run_snapshots(spark, log, f"{out}/{fmt}-job", TYPED, max(0, longest) + 1, sink=(fmt, {"path": path}))
+        try:
+            messages = spark.read.schema("window_start timestamp, value string").format(fmt).load(path)
+        except AnalysisException:  # no window, no message
+            messages = spark.createDataFrame([], "window_start timestamp, value string")
+        features = messages.select("window_start", F.posexplode(geojson.snapshot_features("value")).alias("pos", "feature"))
+        found.append(features.select(
+            F.lit(fmt).alias("sink"), "window_start", F.col("pos").cast("bigint").alias("pos"),
+            *[F.col(f"feature.{c}").alias(c) for c in ("nombre", "longitud", "latitud", "aceleracion")],
+        ))
+    return reduce(DataFrame.unionByName, found)
+
+
 def finalize_windows(spark: SparkSession, tables_dir: str, allowed_lateness_ms: int = 0,
                      out_dir: str | None = None, log_path: str | None = None,
                      max_files_per_trigger: int | None = None, flush: bool | None = None) -> DataFrame:

@@ -361,3 +361,23 @@ def test_snapshots_run_until_stopped(spark, scratch):
     assert len(run()) == 2
     add(3, 5)
     assert len(run()) == len(set(run())) == 4
+
+
+def test_snapshots_reach_any_sink_once(spark, odd, scratch):
+    from geosnap.functions import geojson
+    from geosnap.sources import sinks
+
+    got = streaming.snapshots_to_sinks(spark, odd, out_dir=scratch)
+    whole = messages.snapshots_typed(spark, odd, out_dir=f"{scratch}/batch")
+    features = whole.select("window_start", F.posexplode(geojson.snapshot_features("geojson")).alias("pos", "f"))
+    expected = features.select("window_start", F.col("pos").cast("bigint"), "f.nombre", "f.longitud", "f.latitud", "f.aceleracion")
+    for sink in ("parquet", "json"):
+        found = got.where(F.col("sink") == sink).drop("sink")
+        assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+
+    # A restarted query may repeat its last batch; the sink still holds each message once.
+    stored = spark.read.schema("window_start timestamp, value string").json(f"{scratch}/json-messages")
+    repeated = spark.createDataFrame(stored.limit(3).collect(), stored.schema)
+    before = stored.count()
+    sinks.message_sink("json", {"path": f"{scratch}/json-messages"})(repeated)
+    assert spark.read.schema(stored.schema).json(f"{scratch}/json-messages").count() == before
