@@ -5,8 +5,10 @@ predicts it. A document's score is the sum, over all its words, of the log
 probability of the word given its neighbours.
 
 The network predicts token classes. A frequent word is a class of its own; a
-rarer one shares a class with the words of the same ending, and its probability
-is that of the class times the word's share of the class in the whole corpus.
+rarer one shares a class with words of the same form: whether they begin with a
+capital, whether they close a sentence or a clause, and how they end. Its
+probability is that of the class times the word's share of the class in the
+whole corpus.
 
 The corpus itself is the training text. Word counts over all documents give the
 vocabulary and the shares; they stay in a table, which grows with the corpus. Then, in each training round, every partition starts from the
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from geosnap.llm.common import slices, table
 from geosnap.llm.hashing import LOWER_CODES, U64, Words, mix, rolling, words
 
-#: Token classes: the most frequent words each have one, all others share one by their ending.
+#: Token classes: the most frequent words each have one, all others share one by their form.
 FREQUENT, ENDINGS = 768, 256
 #: The output layer first picks one of GROUPS groups, then a member of it.
 GROUPS = 32
@@ -113,16 +115,26 @@ class WindowNetwork:
         return out
 
 
-def _endings(found: Words) -> np.ndarray:
-    """Token class by ending of each word; like the word's code, it ignores case."""
-    return FREQUENT + rolling(LOWER_CODES[found.raw], np.maximum(found.starts, found.ends - 3), found.ends) % U64(ENDINGS)
+#: What a word's last byte closes: 0 nothing, 1 a clause, 2 a sentence.
+CLOSES = np.zeros(256, np.int64)
+CLOSES[list(b",;:)")] = 1
+CLOSES[list(b".!?")] = 2
+
+
+def _forms(found: Words) -> np.ndarray:
+    """Token class by form of each word: its first letter's case, what it closes, and its last letters in lower case."""
+    first = found.raw[found.starts]
+    form = 3 * ((first >= ord("A")) & (first <= ord("Z"))) + CLOSES[found.raw[found.ends - 1]]
+    each = ENDINGS // 6
+    ending = rolling(LOWER_CODES[found.raw], np.maximum(found.starts, found.ends - 3), found.ends) % U64(each)
+    return FREQUENT + form * each + ending.astype(np.int64)
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = words(batch.column(0), lower=True)
+        found = words(batch.column(0))
         code, at, count = np.unique(found.codes, return_index=True, return_counts=True)
-        ending = _endings(found)[at].astype(np.int32)
+        ending = _forms(found)[at].astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(ending), pa.array(count)], ["word", "ending", "n"])
 
 
@@ -139,8 +151,8 @@ def _token_ids(vocabulary: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], I
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            found = words(batch.column(1), lower=True)
-            token = _endings(found).astype(np.uint16)
+            found = words(batch.column(1))
+            token = _forms(found).astype(np.uint16)
             at = np.searchsorted(ordered, found.codes)
             known = (ordered[at] == found.codes) & (at < len(order))
             token[known] = order[at[known]]
@@ -248,7 +260,7 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
 
     ``log_likelihood`` sums the log probabilities (natural) of all words of the
     whole text, each given its neighbours on both sides; ``mean`` is per word.
-    Case is ignored, and so are other columns. Null texts and texts without
+    Other columns are ignored. Null texts and texts without
     words have a sum and mean of 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geosnap.llm import bpe, likelihood, packing, quality, toxicity
+from sample_tables import data_dir
 
 
 def _tokenizer(name: str) -> str:
@@ -165,6 +167,17 @@ def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, scratch):
             rows = result.checkpoint()
 
 
+def test_whole_texts_are_likelier_than_shuffled_ones(spark):
+    """Copies with their words in random order, made for this test, score below the texts they come from."""
+    documents = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").select("doc_id", "text")
+    draw = random.Random(1)
+    rows = [r for r in documents.where("doc_id % 40 = 0").collect() if len((r.text or "").split()) >= 30]
+    shuffled = [(-1 - r.doc_id, " ".join(draw.sample(r.text.split(), len(r.text.split())))) for r in rows]
+    every = documents.union(spark.createDataFrame(shuffled, "doc_id long, text string")).repartition(8)
+    found = {r.doc_id: r.log_likelihood for r in likelihood.pseudo_likelihood(every).collect()}
+    assert sum(found[r.doc_id] > found[-1 - r.doc_id] for r in rows) >= 0.95 * len(rows) > 100
+
+
 def test_tokens_with_little_memory_equal_the_library(texts, monkeypatch):
     """A worker that keeps forgetting its words, at any point of its work, still gives the library's ids."""
     encoder = bpe.ReusingEncoder(open(_tokenizer("word_bpe_49k.json"), encoding="utf-8").read())
