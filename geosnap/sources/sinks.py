@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,25 +82,10 @@ def write_batch(batch: DataFrame, batch_id: int, path: str, fmt: str = "parquet"
     )
 
 
-def fan_out(batch: DataFrame, sinks: Mapping[str, str], batch_id: int | None = None,
-            label: str = "sink") -> None:
-    """Write the same rows to every named sink.
-
-    The batch is persisted once so each sink gets the same content without
-    recomputing it; each sink row carries its sink name in ``label``. With a
-    ``batch_id`` each write is idempotent per batch (streaming); without, each
-    sink folder is replaced as a whole (batch).
-    """
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, path in sinks.items():
-            rows = batch.select(F.lit(name).alias(label), *batch.columns)
-            if batch_id is None:
-                write_table(rows, path, mode="overwrite")
-            else:
-                write_batch(rows, batch_id, path)
-    finally:
-        batch.unpersist()
+def fan_out(batch: DataFrame, sinks: Mapping[str, str], batch_id: int, label: str = "sink") -> None:
+    """Write the same rows of a micro-batch to every named sink, each row with its sink's name in ``label``."""
+    for name, path in sinks.items():
+        write_batch(batch.select(F.lit(name).alias(label), *batch.columns), batch_id, path)
 
 
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:

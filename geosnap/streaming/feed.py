@@ -42,16 +42,23 @@ def run_snapshot_log(spark: SparkSession, feed_path: str, out: str, max_files_pe
 
 def fan_out_stream(spark: SparkSession, tables_dir: str, sink_names: Sequence[str] = ("map", "viewer"),
                    out_dir: str | None = None) -> DataFrame:
-    """The relay as a stream: every parseable feed row to every sink, per batch, exactly once."""
+    """Relay every parseable feed row, unchanged, to every named sink, exactly once across restarts.
+
+    Rows that are not exactly one strict JSON value go to a rejects table.
+    Returns the sinks read back: sink, message_id, arrival_ts, value.
+    """
     out = out_dir or run_dir(spark, "fan_out_stream")
     configure(spark)
     feed = tables.stream_table(spark, tables_dir, "map_feed")
     paths = {name: f"{out}/sinks/{name}" for name in sink_names}
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        ok = strict_json(F.col("value"))
-        sinks.write_batch(batch.where(~ok), batch_id, f"{out}/rejects")
-        sinks.fan_out(batch.where(ok).select("message_id", "arrival_ts", "value"), paths, batch_id)
+        checked = batch.withColumn("_ok", strict_json(F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sinks.write_batch(checked.where(~F.col("_ok")).drop("_ok"), batch_id, f"{out}/rejects")
+            sinks.fan_out(checked.where("_ok").select("message_id", "arrival_ts", "value"), paths, batch_id)
+        finally:
+            checked.unpersist()
 
     run_available_now(feed.writeStream.foreachBatch(relay), f"{out}/checkpoints/relay")
     schema = "sink string, message_id bigint, arrival_ts timestamp, value string, batch_id bigint"
