@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.llm.common import table
-from geosnap.llm.graph import cells, connected_components, first_of_component, in_blocks
+from geosnap.llm.graph import cells, first_of_component, in_blocks
 from geosnap.llm.hashing import U64, mix
+from geosnap.operators.components import connected_components
 
 #: Least cosine of two linked vectors.
 THRESHOLD = 0.98

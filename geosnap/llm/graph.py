@@ -1,4 +1,4 @@
-"""Links between similar rows: comparing groups of any size, and joining links into components."""
+"""Links between similar rows: comparing groups of any size."""
 
 from __future__ import annotations
 
@@ -10,34 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(id, component): the smallest id that each id of ``edges`` (a, b) can reach.
-
-    Each round points every id at the smallest neighbour of its smallest
-    neighbour and contracts the links accordingly, until none is left between
-    different ids. Links stay in tables; each round is checkpointed.
-    """
-    edges = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).checkpoint()
-    labels = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        parent = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("up"))
-        above = parent.select(F.col("id").alias("up"), F.col("up").alias("component"))
-        pointers = parent.join(above, "up").select("id", "component").checkpoint()
-        if labels is None:
-            labels = pointers
-        else:
-            renamed = pointers.select(F.col("id").alias("component"), F.col("component").alias("next"))
-            labels = labels.join(renamed, "component", "left").select(
-                "id", F.coalesce("next", "component").alias("component")
-            )
-        for end in ("a", "b"):
-            edges = edges.join(pointers.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("component", end)
-        edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-        if edges.isEmpty():
-            return labels
-
-
 def in_blocks(rows: DataFrame, group: str, weight: str, most: int, bin_weight: int) -> DataFrame:
     """Deal the rows of each ``group`` out so that every two of a group meet in some task of bounded size.
 

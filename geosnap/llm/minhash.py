@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosnap.llm.common import slices, table
-from geosnap.llm.graph import cells, connected_components, first_of_component, in_blocks
+from geosnap.llm.graph import cells, first_of_component, in_blocks
 from geosnap.llm.hashing import U64, Words, mix, rolling, words
+from geosnap.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 #: Least similarity of two linked documents, in hundredths.
