@@ -36,3 +36,8 @@ def window_start(ts: Column | str, length_ms: int, offset_ms: int = 0) -> Column
 def window_end(start: Column | str, length_ms: int) -> Column:
     """End (excluded) of the window starting at ``start``."""
     return F.timestamp_micros(F.unix_micros(col_of(start)) + F.lit(length_ms * 1000))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC day of ``ts`` as a date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))

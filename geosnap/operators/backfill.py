@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geosnap.functions.windows import utc_day
+
 _EPOCH = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
 
 
@@ -71,8 +73,7 @@ SNAPSHOTS_SCHEMA = "window_start timestamp, window_end timestamp, geojson string
 
 def with_day(snapshots: DataFrame) -> DataFrame:
     """Add ``day``, the UTC day of the window, by which a snapshots table is partitioned."""
-    days = F.floor(F.unix_micros("window_start") / F.lit(86_400_000_000)).cast("int")
-    return snapshots.withColumn("day", F.date_from_unix_date(days))
+    return snapshots.withColumn("day", utc_day("window_start"))
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -122,12 +122,13 @@ def snapshots_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None
 def publish_snapshots(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Publish each typed snapshot as one message to ``folder`` and read the folder back.
 
-    A rerun adds only the snapshots of windows that the folder does not hold yet.
+    A rerun adds only the snapshots of windows that the folder does not hold yet,
+    and reads only the days it has snapshots of.
     """
     out = run_dir(spark, "publish_snapshots")
     target = folder or f"{out}/published"
     _snapshot_job(spark, tables_dir, TYPED, out, log=False, published=target)
-    return spark.read.schema("window_start timestamp, value string").parquet(target)
+    return sinks.read_published(spark, target)
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

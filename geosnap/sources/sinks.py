@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geosnap.functions.windows import utc_day
+
 BATCH_ID = "batch_id"
 
 
@@ -34,18 +36,25 @@ def write_table(
 
 
 def publish(messages: DataFrame, folder: str, key: str = "window_start", value: str = "value") -> str:
-    """Publish one message per row (``key``, ``value`` text) to ``folder``.
+    """Publish one message per row (``key``, a time, and ``value``, a text) to ``folder``, by UTC day.
 
     Messages whose key the folder already holds are not written again, so after
     a rerun, or a restart of a stopped run, a consumer that follows the folder
-    has seen each message once.
+    has seen each message once. Only days that ``messages`` touches are read.
     """
-    messages = messages.select(key, value)
+    messages = messages.select(key, value, utc_day(key).alias("day"))
     try:
         published = messages.sparkSession.read.schema(messages.schema).parquet(folder)
     except AnalysisException:  # nothing published yet
-        return write_table(messages, folder, mode="append")
-    return write_table(messages.join(published.select(key), key, "left_anti"), folder, mode="append")
+        return write_table(messages, folder, mode="append", partition_by=["day"])
+    days = [r.day for r in messages.select("day").distinct().collect()]
+    published = published.where(F.col("day").isin(days)).select(key)
+    return write_table(messages.join(published, key, "left_anti"), folder, mode="append", partition_by=["day"])
+
+
+def read_published(spark: SparkSession, folder: str, key: str = "window_start", value: str = "value") -> DataFrame:
+    """The messages of a folder written by :func:`publish`."""
+    return spark.read.schema(f"{key} timestamp, {value} string, day date").parquet(folder).select(key, value)
 
 
 def message_sink(fmt: str, options: Mapping[str, str], key: str = "window_start") -> Callable[[DataFrame], None]:

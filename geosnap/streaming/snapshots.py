@@ -31,7 +31,7 @@ from geosnap.functions.parsing import LENIENT, TYPED
 from geosnap.functions.windows import LENIENT_BUFFER_MS, TYPED_WINDOW_MS
 from geosnap.operators import readings
 from geosnap.operators.dedup import keep_first
-from geosnap.operators.snapshots import reading_feature
+from geosnap.operators.snapshots import reading_feature, shard_of
 from geosnap.session import run_dir
 from geosnap.sources import sinks, tables
 from geosnap.streaming.common import (
@@ -402,28 +402,34 @@ def read_messages_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def arrival_buffers_live(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         buffer_ms: int = LENIENT_BUFFER_MS, max_files_per_trigger: int | None = None) -> DataFrame:
+                         buffer_ms: int = LENIENT_BUFFER_MS, max_files_per_trigger: int | None = None,
+                         largest: int = 10_000) -> DataFrame:
     """Lenient snapshots cut by processing time: one snapshot per non-empty micro-batch.
 
     This is the live form of the arrival buffers: the trigger fires every
     ``buffer_ms`` and each micro-batch is one buffer. Its content depends on
     batch timing; for repeatable buffers use the stored arrival time
-    (``snapshots_lenient``). Returns: batch_id, emitted_at, geojson.
+    (``snapshots_lenient``). A buffer of more than ``largest`` devices, such as a
+    backlog read at the start, is dealt by name into shards of about that size,
+    each a snapshot of its own. Returns: batch_id, shard, emitted_at, geojson.
     """
     out = out_dir or run_dir(spark, "arrival_buffers_live")
     raw = tables.stream_table(spark, tables_dir, "device_messages", max_files_per_trigger)
     accepted = readings.accepted_readings(raw, LENIENT)
 
     def snapshot_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = keep_first(batch, ["nombre"], ["arrival_ts", "message_id"])
+        kept = keep_first(batch, ["nombre"], ["arrival_ts", "message_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        shard = shard_of("nombre", max(1, -(-kept.count() // largest))).alias("shard")
         item = F.struct("arrival_ts", "message_id", reading_feature(False).alias("feature"))
-        items = kept.agg(F.sort_array(F.collect_list(item)).alias("_items"))
-        # An empty buffer aggregates to an empty array and publishes nothing.
-        snap = items.where(F.size("_items") > 0).select(
+        # An empty buffer has no shard and publishes nothing.
+        items = kept.groupBy(shard).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+        snap = items.select(
+            "shard",
             F.current_timestamp().alias("emitted_at"),
             geojson.to_geojson(geojson.feature_collection(F.col("_items.feature"))).alias("geojson"),
         )
         sinks.write_batch(snap, batch_id, f"{out}/buffers")
+        kept.unpersist()
 
     writer = (
         accepted.writeStream.foreachBatch(snapshot_batch)
@@ -435,5 +441,5 @@ def arrival_buffers_live(spark: SparkSession, tables_dir: str, out_dir: str | No
         query.processAllAvailable()
     finally:
         query.stop()
-    schema = "emitted_at timestamp, geojson string, batch_id bigint"
-    return spark.read.schema(schema).parquet(f"{out}/buffers").select("batch_id", "emitted_at", "geojson")
+    schema = "shard int, emitted_at timestamp, geojson string, batch_id bigint"
+    return spark.read.schema(schema).parquet(f"{out}/buffers").select("batch_id", "shard", "emitted_at", "geojson")

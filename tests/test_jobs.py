@@ -128,3 +128,11 @@ def test_live_buffers_hold_each_name_once(spark, odd, scratch):
     expected = [brute.feature(r["longitud"], r["latitud"], r["nombre"], r["aceleracion"], False)
                 for _, r in sorted(first.values(), key=lambda x: x[0])]
     assert json.loads(buffer.geojson)["features"] == expected
+
+
+def test_a_large_live_buffer_is_dealt_into_shards(spark, odd, scratch):
+    shards = streaming.arrival_buffers_live(spark, odd, out_dir=scratch, largest=20).collect()
+    names = [[f["properties"].get("nombre") for f in json.loads(r.geojson)["features"]] for r in shards]
+    everyone = {r["nombre"] for r in _accepted(odd, "lenient")}
+    assert len(shards) > 1 and max(map(len, names)) < len(everyone) / 2
+    assert sorted(sum(names, []), key=repr) == sorted(everyone, key=repr)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import brute
 from geosnap.operators import snapshots as snap_ops
 from geosnap.plans import messages, readings
+from geosnap.sources import sinks
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -339,3 +340,18 @@ def test_publishing_again_adds_nothing(spark, odd, scratch):
     again = messages.publish_snapshots(spark, odd, f"{scratch}/feed")
     assert again.count() == rows == again.select("window_start").distinct().count()
     assert files <= set(again.inputFiles())
+
+
+def test_publishing_reads_only_the_days_it_touches(spark, scratch):
+    def publish(*hours):
+        rows = [(brute.from_micros(h * 3_600_000_000), str(h)) for h in hours]
+        sinks.publish(spark.createDataFrame(rows, "window_start timestamp, value string"), f"{scratch}/feed")
+
+    publish(1, 23, 25)
+    # A file deliberately broken for this test: reading the first day would now fail.
+    with open(f"{scratch}/feed/day=1970-01-01/broken.parquet", "w") as broken:
+        broken.write("not a table")
+    publish(25, 26, 49)
+    later = spark.read.schema("value string, day date").parquet(f"{scratch}/feed").where("day > '1970-01-01'")
+    assert sorted(r.value for r in later.collect()) == ["25", "26", "49"]
+    publish()
