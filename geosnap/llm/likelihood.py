@@ -5,10 +5,11 @@ predicts it. A document's score is the sum, over all its words, of the log
 probability of the word given its neighbours.
 
 The network predicts token classes. A frequent word is a class of its own; a
-rarer one shares a class with words of the same form: whether they begin with a
-capital, whether they close a sentence or a clause, and how they end. Its
-probability is that of the class times the word's share of the class in the
-whole corpus.
+rarer one shares a class with words of the same form: whether they close a
+sentence or a clause, and how they end. Its probability is that of the class
+times the word's share of the class in the whole corpus. A word is the same
+with or without capitals; whether it begins with one only helps to predict its
+neighbours.
 
 The corpus itself is the training text. Word counts over all documents give the
 vocabulary and the shares; they stay in a table, which grows with the corpus. Then, in each training round, every partition starts from the
@@ -31,12 +32,14 @@ from geosnap.llm.hashing import LOWER_CODES, U64, Words, mix, rolling, words
 
 #: Token classes: the most frequent words each have one, all others share one by their form.
 FREQUENT, ENDINGS = 768, 256
+CLASSES = FREQUENT + ENDINGS
 #: The output layer first picks one of GROUPS groups, then a member of it.
 GROUPS = 32
-MEMBERS = (FREQUENT + ENDINGS) // GROUPS
+MEMBERS = CLASSES // GROUPS
 WIDTH = 16
 NEIGHBOURS = (-2, -1, 1, 2)
-OUTSIDE = FREQUENT + ENDINGS
+#: A neighbour is its class, plus CLASSES if it begins with a capital, or OUTSIDE beyond the text.
+OUTSIDE = 2 * CLASSES
 #: Training rounds; every word is predicted in one of them.
 ROUNDS = 3
 BATCH, RATE = 8192, 0.1
@@ -105,10 +108,12 @@ class WindowNetwork:
                 if learn:
                     back[some] += inner_back
         if learn:
-            slope = (back * (1 - hidden**2))[:, :WIDTH] / len(target)
+            slope = (back * (1 - hidden**2))[:, :WIDTH]
             for i in range(len(NEIGHBOURS)):
                 token = around[order, i]
                 gradient = np.stack([np.bincount(token, slope[:, d], OUTSIDE + 1) for d in range(WIDTH)], 1)
+                # The mean over the token's own places: over the whole batch, rare neighbours would hardly learn.
+                gradient /= np.maximum(np.bincount(token, minlength=OUTSIDE + 1), 1)[:, None]
                 self._step("inputs", gradient.astype(np.float32), i)
         out = np.empty(len(target), np.float32)
         out[order] = found
@@ -122,17 +127,15 @@ CLOSES[list(b".!?")] = 2
 
 
 def _forms(found: Words) -> np.ndarray:
-    """Token class by form of each word: its first letter's case, what it closes, and its last letters in lower case."""
-    first = found.raw[found.starts]
-    form = 3 * ((first >= ord("A")) & (first <= ord("Z"))) + CLOSES[found.raw[found.ends - 1]]
-    each = ENDINGS // 6
+    """Token class by form of each word: what it closes, and its last letters; like the word's code, it ignores case."""
+    each = ENDINGS // 3
     ending = rolling(LOWER_CODES[found.raw], np.maximum(found.starts, found.ends - 3), found.ends) % U64(each)
-    return FREQUENT + form * each + ending.astype(np.int64)
+    return FREQUENT + CLOSES[found.raw[found.ends - 1]] * each + ending.astype(np.int64)
 
 
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        found = words(batch.column(0))
+        found = words(batch.column(0), lower=True)
         code, at, count = np.unique(found.codes, return_index=True, return_counts=True)
         ending = _forms(found)[at].astype(np.int32)
         yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(ending), pa.array(count)], ["word", "ending", "n"])
@@ -142,7 +145,7 @@ _TOKENS = "doc_id long, row long, tokens binary, rare array<long>"
 
 
 def _token_ids(vocabulary: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Token classes of each text, two bytes each, and the codes of its words outside ``vocabulary``.
+    """Tokens of each text (class and capital), two bytes each, and the codes of its words outside ``vocabulary``.
 
     ``vocabulary`` lists word codes from frequent to rare.
     """
@@ -151,11 +154,13 @@ def _token_ids(vocabulary: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], I
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            found = words(batch.column(1))
+            found = words(batch.column(1), lower=True)
             token = _forms(found).astype(np.uint16)
             at = np.searchsorted(ordered, found.codes)
             known = (ordered[at] == found.codes) & (at < len(order))
             token[known] = order[at[known]]
+            first = found.raw[found.starts]
+            token[(first >= ord("A")) & (first <= ord("Z"))] += CLASSES
             raw = token.tobytes()
             texts = [raw[2 * s : 2 * e] for s, e in zip(found.first, found.first[1:])]
             offsets = np.append(0, np.cumsum(~known))[found.first]
@@ -168,7 +173,7 @@ def _token_ids(vocabulary: np.ndarray) -> Callable[[Iterable[pa.RecordBatch]], I
 
 
 def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens, their neighbours and their text's number, for all texts of a column in bounded pieces."""
+    """Token classes, the tokens around them and their text's number, for all texts of a column in bounded pieces."""
     texts = [np.frombuffer(t, np.uint16) for t in column.to_pylist()]
     margin = np.full(2, OUTSIDE, np.uint16)
     joined = np.concatenate([margin, *(part for text in texts for part in (text, margin))])
@@ -176,7 +181,7 @@ def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     for start in range(0, len(place), 1 << 18):
         some = place[start : start + (1 << 18)]
-        yield joined[some].astype(np.int64), joined[some[:, None] + np.array(NEIGHBOURS)].astype(np.int64), owner[start : start + (1 << 18)]
+        yield joined[some].astype(np.int64) % CLASSES, joined[some[:, None] + np.array(NEIGHBOURS)].astype(np.int64), owner[start : start + (1 << 18)]
 
 
 _WEIGHTS = "task int, n long, weights binary"
@@ -260,8 +265,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
 
     ``log_likelihood`` sums the log probabilities (natural) of all words of the
     whole text, each given its neighbours on both sides; ``mean`` is per word.
-    Other columns are ignored. Null texts and texts without
-    words have a sum and mean of 0.
+    Words that differ only in case are the same word. Other columns are ignored.
+    Null texts and texts without words have a sum and mean of 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     counts = docs.select("text").mapInArrow(_counts, "word long, ending int, n long")

@@ -121,6 +121,16 @@ def test_network_learns_both_sides():
     assert network.run(around, token).mean() > -0.5 > before
 
 
+def test_network_learns_from_rare_neighbours():
+    """Each of 800 neighbours stands in about 10 of 8,192 places and settles which of two words follows."""
+    network = likelihood.WindowNetwork()
+    before = np.random.default_rng(0).integers(0, 800, 8192)
+    around = np.stack([before * 0 + likelihood.OUTSIDE, before, before * 0, before * 0], 1)
+    for _ in range(30):
+        network.run(around, before % 2, learn=True)
+    assert network.run(around, before % 2).mean() > -0.1
+
+
 def test_every_word_is_a_training_target_once(monkeypatch):
     targets = []
     monkeypatch.setattr(likelihood.WindowNetwork, "run", lambda self, around, target, learn: targets.extend(target.tolist()))
