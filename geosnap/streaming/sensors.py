heartbeat_readings_stream: apply a session's events with arrays instead of data frames

Symptom: Turning sensor events into heartbeats as a stream spent most of its CPU time in Python, although most sessions have only a few hundred events.
Evidence: A profile of the per-session function showed about 19 ms per call, nearly all of it fixed cost of pandas operations (building, casting, filtering and sorting small frames), paid for every session in every batch.
Fix: The function sorts, deduplicates and carries values forward on NumPy arrays and builds one data frame, its output. The stored state keeps its form, so existing checkpoints still work.
Effect: at 1 GB of input CPU 1380 -> 917 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5613 -> 3152 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.78 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1796 -> 1596 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 157 -> 198 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -201,28 +201,29 @@ _PENDING_DTYPES = {
 }
 
 
-def _pending_frame(s: dict) -> pd.DataFrame:
-    """The buffered, not yet applied events of a session state as a typed frame."""
-    data = {c: pd.Series(list(s[n] or []), dtype=_PENDING_DTYPES[c]) for c, n in zip(_PENDING, _PENDING_STATE)}
-    return pd.DataFrame(data)
+def _not_applied(s: dict, pdfs: Iterator[pd.DataFrame]) -> dict[str, np.ndarray]:
+    """The buffered and new events of a session that are not applied yet, each once, by ``(ts, seq)``: an array per column."""
+    frames = [p for p in pdfs if len(p)]
+    events = {}
+    for c, n in zip(_PENDING, _PENDING_STATE):
+        dtype = _PENDING_DTYPES[c]
+        events[c] = np.concatenate([np.array(s[n] or [], dtype), *[p[c].astype(dtype).to_numpy() for p in frames]])
+    open_rows = np.flatnonzero(events["ts_us"] > s["applied_us"])
+    _, first = np.unique(events["seq"][open_rows], return_index=True)
+    by_seq = open_rows[first]
+    order = by_seq[np.argsort(events["ts_us"][by_seq], kind="stable")]
+    return {c: values[order] for c, values in events.items()}
 
 
-def _save_pending(s: dict, rest: pd.DataFrame) -> None:
-    """Store the still-pending events in the state as plain Python lists."""
-    for c, n in zip(_PENDING, _PENDING_STATE):
-        if _PENDING_DTYPES[c] == "int64":
-            s[n] = [int(v) for v in rest[c].tolist()]
-        elif _PENDING_DTYPES[c] == "float64":
-            s[n] = [None if pd.isna(v) else float(v) for v in rest[c].tolist()]
-        else:
-            s[n] = [None if v is None or (isinstance(v, float) and np.isnan(v)) else str(v) for v in rest[c].tolist()]
+def _held(values: np.ndarray, start) -> np.ndarray:
+    """The last non-null value before the first and after each of ``values``, starting from ``start``."""
+    seeded = np.concatenate([np.array([start], values.dtype), values])
+    return seeded[np.maximum.accumulate(np.where(pd.isna(seeded), 0, np.arange(len(seeded))))]
 
 
-def _ffill(values: pd.Series, start) -> list:
-    """Running last non-null value of ``values``, starting from ``start`` (vectorized)."""
-    seeded = np.array([start, *values], dtype=object)
-    latest = np.maximum.accumulate(np.append(0, np.where(values.notna(), np.arange(1, len(seeded)), 0)))
-    return [None if pd.isna(v) else v for v in seeded[latest[1:]]]
+def _with_none(values: np.ndarray) -> list:
+    """The values as plain Python objects, null as None."""
+    return np.where(pd.isna(values), None, values).tolist()
 
 
 def heartbeat_step(period_ms: int):
@@ -230,6 +231,8 @@ def heartbeat_step(period_ms: int):
 
     A session's state is small once its events are applied (connect time, last
     values, next tick) and is kept, so a session may fall silent for any time.
+    Most sessions have few events in a batch, so the function works on arrays:
+    a data frame operation costs more than the work on so few rows.
     """
     period = period_ms * 1000
 
@@ -240,54 +243,47 @@ def heartbeat_step(period_ms: int):
         else:
             s = {n: None for n in STATE_SCHEMA.names}
             s.update(applied_us=_MIN_US, max_us=_MIN_US, next_k=1)
-            for n in _PENDING_STATE:
-                s[n] = []
-        pending = _pending_frame(s)
-        frames = [pending] + [p[_PENDING].astype(_PENDING_DTYPES) for p in pdfs if len(p)]
-        events = pd.concat(frames, ignore_index=True) if len(frames) > 1 else pending
-        if len(events):
-            events = events[events["ts_us"] > s["applied_us"]]
-            events = events.drop_duplicates("seq").sort_values(["ts_us", "seq"], kind="stable")
-            s["max_us"] = max(s["max_us"], int(events["ts_us"].max()) if len(events) else s["max_us"])
+        events = _not_applied(s, pdfs)
+        if len(events["ts_us"]):
+            s["max_us"] = max(s["max_us"], int(events["ts_us"][-1]))
 
         horizon = state.getCurrentWatermarkMs() * 1000
-        ready = events[events["ts_us"] <= horizon]
-        rest = events[events["ts_us"] > horizon]
-
-        # Field values after each ready event, continuing the saved state.
-        after = {f: _ffill(ready[f"u_{f}"], s[f]) for f in STATE_FIELDS}
-        ready_ts = ready["ts_us"].to_numpy(dtype=np.int64)
-        if s["connect_us"] is None:
-            connects = ready[ready["kind"] == CONNECT]
-            if len(connects):
-                s["connect_us"] = int(connects["ts_us"].iloc[0])
-        ends = ready.loc[ready["kind"] == END, "ts_us"]
+        n_ready = np.searchsorted(events["ts_us"], horizon, side="right")
+        ready = {c: values[:n_ready] for c, values in events.items()}
+        rest = {c: values[n_ready:] for c, values in events.items()}
+
+        # Field values before the first and after each ready event, continuing the saved state.
+        held = {f: _held(ready[f"u_{f}"], s[f]) for f in STATE_FIELDS}
+        for f in STATE_FIELDS:
+            (s[f],) = _with_none(held[f][-1:])
+        connects = ready["ts_us"][ready["kind"] == CONNECT]
+        if s["connect_us"] is None and len(connects):
+            s["connect_us"] = int(connects[0])
+        ends = ready["ts_us"][ready["kind"] == END]
         if len(ends):
-            s["end_us"] = int(ends.iloc[-1])
+            s["end_us"] = int(ends[-1])
 
-        first_tick = last_tick = None
+        lows = highs = np.array([], np.int64)
         if s["connect_us"] is not None:
             c = s["connect_us"]
             # Ticks c + k*P that are final (<= horizon) and before the latest event seen.
             limit = min(horizon, s["max_us"] - 1)
             first_tick, last_tick = int(s["next_k"]), (limit - c) // period if limit >= c + period else 0
             s["next_k"] = max(first_tick, last_tick + 1)
-        before = {f: s[f] for f in STATE_FIELDS}
-        for f in STATE_FIELDS:
-            if len(ready):
-                v = after[f][-1]
-                s[f] = None if v is None or (isinstance(v, float) and np.isnan(v)) else v
+            # The saved state holds up to the first applied event, and each event's state up to the next one.
+            edges = np.clip(-((c - ready["ts_us"]) // period), first_tick, last_tick + 1)
+            lows, highs = np.append(first_tick, edges), np.append(edges, last_tick + 1) - 1
         s["applied_us"] = max(s["applied_us"], horizon)
-        _save_pending(s, rest)
+        s.update({n: _with_none(rest[c]) for c, n in zip(_PENDING, _PENDING_STATE)})
 
         # Wake up when the next tick or event becomes final, or the session is over; else only new events matter.
-        wake = [int(rest["ts_us"].iloc[0])] if len(rest) else []
+        wake = [int(rest["ts_us"][0])] if len(rest["ts_us"]) else []
         next_us = None
         if s["connect_us"] is not None:
             next_us = s["connect_us"] + period * s["next_k"]
             if next_us < s["max_us"]:
                 wake.append(next_us)
-            elif s["end_us"] is not None and not len(rest):
+            elif s["end_us"] is not None and not len(rest["ts_us"]):
                 if horizon >= s["end_us"] + AFTER_END_US:
                     next_us = None
                 else:
@@ -296,25 +292,19 @@ def heartbeat_step(period_ms: int):
         if wake:
             state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
 
-        # The saved state holds up to the first applied event, and each event's state up to the next one.
-        edges = np.array([], np.int64)
-        if first_tick is not None:
-            edges = np.clip(-((c - ready_ts) // period), first_tick, last_tick + 1)
-        lows = np.append(first_tick or 0, edges)
-        highs = np.append(edges, (last_tick or 0) + 1) - 1
-        some = np.flatnonzero(lows <= highs) if first_tick is not None else np.array([], np.int64)
-        cols = {f: [*(before[f] if i == 0 else after[f][i - 1] for i in some), None] for f in STATE_FIELDS}
-        cols |= {
+        some = np.flatnonzero(lows <= highs)
+        nothing = [None] * len(some)
+        cols = {
             "session_id": session_id,
+            **{f: [*_with_none(held[f][some]), None] for f in STATE_FIELDS},
             "_c": s["connect_us"],
             "_k_lo": [*lows[some].tolist(), None],
             "_k_hi": [*highs[some].tolist(), None],
-            "next_us": [None] * len(some) + [next_us],
-            "watermark_us": [None] * len(some) + [horizon],
+            "next_us": [*nothing, next_us],
+            "watermark_us": [*nothing, horizon],
         }
-        out = pd.DataFrame(cols)
-        kinds = {T.LongType(): "Int64", T.DoubleType(): "float64", T.StringType(): object}
-        yield out.astype({f.name: kinds[f.dataType] for f in SPAN_SCHEMA})[SPAN_SCHEMA.names]
+        # Plain objects keep whole numbers exact next to nulls.
+        yield pd.DataFrame(cols, dtype=object)
 
     return step
 

@@ -264,6 +264,36 @@ def test_sessions_survive_a_long_silence(spark, scratch):
     assert found == {"a": (6, "ana", 25.0), "b": (7, "bo", 9.0)}
 
 
+def test_heartbeats_of_sparse_and_repeated_events(spark, scratch):
+    # Made-up events: values that are missing, rows stored twice, equal times, and sessions that never connect or say no more.
+    import datetime as dt
+
+    from geosnap.operators import sensors as sensor_ops
+
+    schema = ("session_id string, seq bigint, ts timestamp, kind string, nombre string, latitud double, "
+              "longitud double, x double, y double, z double")
+    start = dt.datetime(2026, 5, 4, 18, tzinfo=dt.timezone.utc)
+
+    def event(session, seq, second, kind, nombre=None, latitud=None, longitud=None, x=None):
+        return (session, seq, start + dt.timedelta(seconds=second), kind, nombre, latitud, longitud, x, x, None)
+
+    twice = event("a", 3, 0.2, "gps", latitud=4.5)
+    files = [
+        [event("a", 1, 0, "connect"), event("a", 2, 0.1, "motion"), twice, event("b", 4, 0, "motion", x=1.0)],
+        [twice, event("a", 6, 0.4, "connect", "ana"), event("a", 5, 0.4, "motion", x=3.0), event("c", 7, 0.4, "connect", "")],
+        [event("a", 8, 0.3, "gps", longitud=-74.0), event("b", 9, 2, "end"), event("a", 10, 1, "end"), event("a", 11, 1.5, "other")],
+    ]
+    inbox = f"{scratch}/events"
+    for rows in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+    expected = sensor_ops.resample_heartbeat(spark.read.schema(schema).parquet(inbox))
+    for limit in (1, None):
+        beats = streaming.heartbeat_readings_stream(spark, "", out_dir=f"{scratch}/beats-{limit}", events_path=inbox,
+                                                    max_files_per_trigger=limit, flush=True)
+        assert beats.count() == 19
+        assert beats.exceptAll(expected).count() == 0 and expected.exceptAll(beats).count() == 0
+
+
 def test_device_states_stay_in_few_folders(spark, odd, scratch):
     from geosnap.sources import tables
     from geosnap.streaming.common import run_available_now
